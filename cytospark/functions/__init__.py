@@ -1,6 +1,6 @@
 """Column expressions: scatter gate, researcher list splitting and point geometry."""
 
-from cytospark.functions.gate import gate_reason, is_valid_scatter
+from cytospark.functions.gate import gate_reason, is_valid_scatter, valid_scatter_filter
 from cytospark.functions.geometry import (
     all_finite,
     euclidean_distance,
@@ -21,4 +21,5 @@ __all__ = [
     "nearest_centroid",
     "split_researchers",
     "squared_distance",
+    "valid_scatter_filter",
 ]

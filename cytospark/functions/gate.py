@@ -11,6 +11,15 @@ def _in_range(c: Column, bounds) -> Column:
     return (c >= F.lit(lo)) & (c <= F.lit(hi))
 
 
+def valid_scatter_filter(fsc: str = "fsc_a", ssc: str = "ssc_a", bounds=BOUNDS) -> Column:
+    """The gate as a filter: both channels inside ``bounds``; null channels fail.
+
+    A plain conjunction of range comparisons, so Spark pushes it into the
+    Parquet scan and skips row groups whose statistics lie outside the range.
+    """
+    return _in_range(F.col(fsc), bounds) & _in_range(F.col(ssc), bounds)
+
+
 def is_valid_scatter(fsc: str = "fsc_a", ssc: str = "ssc_a", bounds=BOUNDS) -> Column:
     """True when both scatter channels are non-null and inside ``bounds``, ends included.
 

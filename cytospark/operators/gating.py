@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytospark.functions.gate import gate_reason, is_valid_scatter
+from cytospark.functions.gate import gate_reason, is_valid_scatter, valid_scatter_filter
 from cytospark.functions.geometry import all_finite
 from cytospark.schemas import BOUNDS, CLUSTER_FEATURES
 
@@ -15,7 +15,7 @@ def valid_events(measurements: DataFrame, bounds=BOUNDS) -> DataFrame:
 
     Markers are not checked; every column is kept and repeats stay.
     """
-    return measurements.where(is_valid_scatter(bounds=bounds))
+    return measurements.where(valid_scatter_filter(bounds=bounds))
 
 
 def gate_rejects(measurements: DataFrame, bounds=BOUNDS) -> DataFrame:

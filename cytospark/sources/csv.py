@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cytospark.functions.gate import is_valid_scatter
+from cytospark.functions.gate import valid_scatter_filter
 from cytospark.schemas import (
     EXPERIMENT_SCHEMA,
     MEASUREMENT_SCHEMA,
@@ -152,7 +152,7 @@ def scan_text_lines(
         _int_field(fields, 1).alias("fsc_a"),
         _int_field(fields, 2).alias("ssc_a"),
     )
-    return parsed.where(is_valid_scatter(bounds=bounds)).select(
+    return parsed.where(valid_scatter_filter(bounds=bounds)).select(
         "sample_id",
         F.col("fsc_a").cast("double").alias("fsc_a"),
         F.col("ssc_a").cast("double").alias("ssc_a"),

@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytospark.functions.gate import is_valid_scatter
+from cytospark.functions.gate import valid_scatter_filter
 from cytospark.operators.kmeans import collect_centres, label_column
 from cytospark.operators.summary import researcher_sample_pairs
 from cytospark.schemas import BOUNDS, CLUSTER_FEATURES, MEASUREMENT_SCHEMA
@@ -107,7 +107,7 @@ def valid_counts(spark: SparkSession, input_dir: str, target_dir: str, checkpoin
     """Running count of valid events per sample."""
     stream = read_measurement_stream(spark, input_dir, max_files_per_trigger)
     counts = (
-        stream.where(is_valid_scatter(bounds=bounds))
+        stream.where(valid_scatter_filter(bounds=bounds))
         .groupBy("sample_id")
         .agg(F.count(F.lit(1)).alias("n_measurements"))
     )
@@ -131,7 +131,7 @@ def researcher_totals(
     stream = read_measurement_stream(spark, input_dir, max_files_per_trigger)
     pairs = researcher_sample_pairs(experiments)
     totals = (
-        stream.where(is_valid_scatter(bounds=bounds))
+        stream.where(valid_scatter_filter(bounds=bounds))
         .select("sample_id")
         .join(pairs, "sample_id", "inner")
         .groupBy("researcher")
@@ -152,7 +152,7 @@ def label_events(
     """Label each arriving valid event with its nearest saved centroid and append it."""
     centres = collect_centres(centroids, CLUSTER_FEATURES)
     stream = read_measurement_stream(spark, input_dir, max_files_per_trigger)
-    labelled = stream.where(is_valid_scatter(bounds=bounds)).select(
+    labelled = stream.where(valid_scatter_filter(bounds=bounds)).select(
         "sample_id", "event_no", "acquired_at", label_column(CLUSTER_FEATURES, centres).alias("cluster_id")
     )
     append_to_table(labelled, target_dir, checkpoint_dir)
@@ -175,7 +175,7 @@ def hourly_counts_with_watermark(
     """
     stream = read_measurement_stream(spark, input_dir, max_files_per_trigger)
     counts = (
-        stream.where(is_valid_scatter(bounds=bounds))
+        stream.where(valid_scatter_filter(bounds=bounds))
         .withColumn("_event_time", wall_clock_instant("acquired_at"))
         .withWatermark("_event_time", delay)
         .groupBy(
