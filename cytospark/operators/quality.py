@@ -3,7 +3,7 @@
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,3 +124,40 @@ def researcher_name_variants(experiments: DataFrame) -> DataFrame:
     return spellings.join(shared, "canonical", "inner").select(
         "canonical", "variant", "occurrences"
     )
+
+
+def late_arrivals(
+    arrivals: DataFrame, delay_seconds: int = 3600, block_rows: int = 1 << 20
+) -> DataFrame:
+    """Events that arrived after events acquired more than ``delay_seconds`` later.
+
+    ``arrivals`` holds measurement rows with their arrival position
+    (``_file_time``, ``_file``, ``_row``). For each row, the newest acquisition
+    time among all rows that arrived before it is found with a blockwise
+    running maximum: the rows are cut into blocks of ``block_rows`` arrivals,
+    each block's maximum is aggregated in parallel, a prefix maximum runs over
+    the small table of blocks, and a window inside each block finishes the
+    job. No task ever holds more than one block.
+    """
+    order = ["_file_time", "_file", "_block"]
+    rows = arrivals.withColumn("_block", F.floor(F.col("_row") / F.lit(int(block_rows))))
+    blocks = rows.groupBy(*order).agg(F.max("acquired_at").alias("_block_max"))
+    before_block = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.max("_block_max").over(before_block)).drop("_block_max")
+    in_block = Window.partitionBy(*order).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    newest = F.greatest(F.col("_before"), F.max("acquired_at").over(in_block))
+    scored = rows.join(blocks, order, "inner").withColumn("newest_seen", newest)
+    delay = F.timestamp_diff("MICROSECOND", F.col("acquired_at"), F.col("newest_seen"))
+    return (
+        scored.withColumn("_delay", delay)
+        .where(F.col("_delay") > F.lit(int(delay_seconds) * 1000000))
+        .withColumn("delay_seconds", F.col("_delay") / F.lit(1e6))
+        .select(
+            "sample_id",
+            "event_no",
+            "acquired_at",
+            F.col("_row").alias("arrival_row"),
+            "newest_seen",
+            "delay_seconds",
+        )
+    )

@@ -349,6 +349,11 @@ def researcher_name_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.researcher_name_variants(tables.experiments(spark, sf_dir))
 
 
+def late_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Events that arrived more than an hour after newer events of the export."""
+    return quality.late_arrivals(tables.measurements_in_arrival_order(spark, sf_dir))
+
+
 def daily_bead_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stats.daily_bead_summary(_measurements(spark, sf_dir))
 

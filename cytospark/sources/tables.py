@@ -4,6 +4,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,6 +16,20 @@ def measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "measurements")
 
 
+def measurements_in_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements with their arrival position: ``_file`` and ``_row`` (row index in the file).
+
+    Files are ordered by modification time, then path; rows by their index.
+    """
+    df = spark.read.parquet(os.path.join(data_dir, "measurements.parquet"))
+    return df.select(
+        "*",
+        F.col("_metadata.file_modification_time").alias("_file_time"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
+    )
+
+
 def experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "experiments")
 

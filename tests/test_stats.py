@@ -113,3 +113,22 @@ def test_stats_of_duplicates_partition_the_table(spark):
     assert sum(r["copies"] for r in dup) - len(dup) == m.count() - distinct
     rejects = queries.gate_rejects(spark, d).count()
     assert rejects + queries.valid_events(spark, d).count() == m.count()
+
+
+@pytest.mark.parametrize("block_rows", [1 << 20, 1000])
+def test_late_arrivals_brute_force(spark, block_rows):
+    from cytospark.operators import quality
+
+    d = data_dir("odd")
+    a = tables.measurements_in_arrival_order(spark, d)
+    rows = sorted(a.select("_row", "sample_id", "event_no", "acquired_at").collect(), key=lambda r: r["_row"])
+    want, newest = Counter(), None
+    for r in rows:
+        if newest is not None and (newest - r["acquired_at"]).total_seconds() > 3600:
+            want[(r["sample_id"], r["event_no"], r["_row"])] += 1
+        newest = r["acquired_at"] if newest is None else max(newest, r["acquired_at"])
+    got = Counter(
+        (r["sample_id"], r["event_no"], r["arrival_row"])
+        for r in quality.late_arrivals(a, block_rows=block_rows).collect()
+    )
+    assert got == want and want
