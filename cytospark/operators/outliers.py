@@ -212,6 +212,14 @@ def smallest_residual_lists(trimmed: DataFrame, key: str = "cluster_id", value:
     )
 
 
+def explode_residuals(lists: DataFrame, key: str = "cluster_id", value: str = "residuals") -> DataFrame:
+    """Unnest per-group residual lists into one ``(key, residual)`` row per element.
+
+    Repeated values stay repeated.
+    """
+    return lists.select(key, F.explode(value).alias("residual"))
+
+
 def legacy_trim_join_back(
     scored: DataFrame,
     keep: float = DEFAULT_KEEP,

@@ -197,6 +197,9 @@ def cluster_means(labelled: DataFrame, features: Sequence[str] = CLUSTER_FEATURE
     )
 
 
+update_centroids = cluster_means
+
+
 def saved_cluster_sizes(labelled: DataFrame) -> DataFrame:
     """Rows per cluster id of a labelled table, -1 included."""
     return labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n_measurements"))

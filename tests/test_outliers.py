@@ -134,3 +134,12 @@ def test_nearest_to_centroid_ranks(spark):
     df = scored(spark, one_cluster([5, 1, 3, 2, 4, 6, 1]))
     got = [(r["rank"], r["residual"]) for r in outliers.nearest_to_centroid(df, n=3).orderBy("rank").collect()]
     assert got == [(1, 1.0), (2, 1.0), (3, 2.0)]
+
+
+def test_lists_unnest_to_the_kept_values(spark):
+    df = scored(spark, one_cluster([3, 1, 2, 2, 5, 4, 9, 8, 7, 6, 10, 11]))
+    trimmed = outliers.trim_outliers(df)
+    lists = outliers.smallest_residual_lists(trimmed)
+    assert lists.first()["residuals"] == [1.0, 2.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 9.0, 10.0]
+    back = Counter(tuple(r) for r in outliers.explode_residuals(lists).collect())
+    assert back == Counter(tuple(r) for r in trimmed.select("cluster_id", "residual").collect())
