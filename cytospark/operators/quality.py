@@ -102,19 +102,53 @@ def canonical_name(names: pd.Series) -> pd.Series:
     )
 
 
+def canonical_spellings(experiments: DataFrame) -> DataFrame:
+    """Each distinct researcher spelling with its canonical form and occurrences."""
+    return (
+        researcher_sample_pairs(experiments)
+        .groupBy(F.col("researcher").alias("variant"))
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .withColumn("canonical", canonical_name("variant"))
+    )
+
+
+def researcher_totals_canonical(measurements: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Researcher totals with spellings folded to their canonical form.
+
+    Like the exact-string totals, every listed name adds its sample's valid
+    count, but names equal up to case, Unicode composition and outer white
+    space count together. ``n_spellings`` tells how many spellings were
+    merged. Empty canonical names are left out.
+    """
+    from cytospark.operators.summary import valid_counts_per_sample
+
+    names = canonical_spellings(experiments).where(F.col("canonical") != F.lit("")).select(
+        F.col("variant").alias("researcher"), "canonical"
+    )
+    counts = valid_counts_per_sample(measurements)
+    per_spelling = (
+        researcher_sample_pairs(experiments)
+        .join(counts, "sample_id", "inner")
+        .groupBy("researcher")
+        .agg(F.sum("n_measurements").alias("n_measurements"))
+    )
+    return (
+        per_spelling.join(names, "researcher", "inner")
+        .groupBy(F.col("canonical").alias("researcher"))
+        .agg(
+            F.sum("n_measurements").alias("n_measurements"),
+            F.count(F.lit(1)).alias("n_spellings"),
+        )
+    )
+
+
 def researcher_name_variants(experiments: DataFrame) -> DataFrame:
     """Researcher spellings that differ only in case, Unicode form or outer spaces.
 
     Spellings are counted first, so the canonical form is computed once per
     distinct spelling, never per occurrence.
     """
-    spellings = (
-        researcher_sample_pairs(experiments)
-        .groupBy(F.col("researcher").alias("variant"))
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .withColumn("canonical", canonical_name("variant"))
-        .where(F.col("canonical") != F.lit(""))
-    )
+    spellings = canonical_spellings(experiments).where(F.col("canonical") != F.lit(""))
     shared = (
         spellings.groupBy("canonical")
         .agg(F.count(F.lit(1)).alias("_n"))

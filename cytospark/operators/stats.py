@@ -141,6 +141,22 @@ def daily_bead_summary(measurements: DataFrame, bead_well: str = "QC", bounds=BO
     )
 
 
+def bead_cluster_drift(measurements: DataFrame, centroids: DataFrame, bead_well: str = "QC", bounds=BOUNDS) -> DataFrame:
+    """Daily share of the calibration bead events falling into each saved cluster.
+
+    Beads should land in the same cluster every day; a share moving between
+    clusters shows the instrument drifting in the space the clusters live in.
+    """
+    beads = valid_events(measurements, bounds).where(F.col("well") == F.lit(bead_well))
+    counts = (
+        label_with_centroids(beads, centroids)
+        .groupBy(F.to_date("acquired_at").alias("day"), "cluster_id")
+        .agg(F.count(F.lit(1)).alias("n_events"))
+    )
+    total = F.sum("n_events").over(Window.partitionBy("day"))
+    return counts.withColumn("fraction", F.col("n_events") / total)
+
+
 def hourly_event_counts(measurements: DataFrame, bounds=BOUNDS) -> DataFrame:
     """Valid events per sample per one-hour tumbling window of acquisition time."""
     return (

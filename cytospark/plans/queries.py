@@ -354,6 +354,14 @@ def late_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.late_arrivals(tables.measurements_in_arrival_order(spark, sf_dir))
 
 
+def researcher_totals_canonical(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.researcher_totals_canonical(_measurements(spark, sf_dir), tables.experiments(spark, sf_dir))
+
+
+def bead_cluster_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return stats.bead_cluster_drift(_measurements(spark, sf_dir), tables.fitted_centroids(spark, sf_dir))
+
+
 def daily_bead_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stats.daily_bead_summary(_measurements(spark, sf_dir))
 

@@ -156,3 +156,21 @@ def test_arguments_are_checked(spark):
         kmeans.seed_centroids(spark, 0)
     with pytest.raises(ValueError):
         kmeans.kmeans_fit(points(spark, [(0, 0, 0)]), {None: [(1, (0.0, 0.0, 0.0))]}, rounds=0)
+
+
+def test_per_tissue_reports_equal_separate_reports(spark):
+    from cytospark.operators import gating
+    from cytospark.plans import queries
+
+    d = data_dir("sf0.001")
+    got = {(r["tissue"], r["cluster_id"]): tuple(r)[2:] for r in queries.kmeans_per_tissue(spark, d).collect()}
+    tissues = tables.experiments(spark, d).where("tissue is not null").select("sample_id", "tissue").distinct()
+    init = kmeans.starting_centroids(tables.initial_centroids(spark, d), "k5_a")
+    names = sorted({t for t, _ in got})
+    assert names
+    for t in names:
+        samples = tissues.where(F.col("tissue") == t).select("sample_id")
+        pts = gating.valid_events(tables.measurements(spark, d)).join(samples, "sample_id").select(*FEATURES)
+        alone = kmeans.cluster_report(pts, init).report.collect()
+        want = {(t, r["cluster_id"]): tuple(r)[1:] for r in alone}
+        assert {k: v for k, v in got.items() if k[0] == t} == want

@@ -90,3 +90,23 @@ def test_text_line_scan(spark, scratch):
     path = write_text(scratch, "raw.txt", lines)
     got = sorted(tuple(r) for r in scan_text_lines(spark, path).collect())
     assert got == [("S1", 10.0, 20.0), ("S1", 10.0, 20.0), ("S3", 5.0, 7.0), ("S6", 150000.0, 1.0)]
+
+
+def test_day_partitioned_rewrite_replaces_only_present_days(spark, scratch):
+    import datetime
+
+    from cytospark.sources.export import read_day_partitioned, write_day_partitioned
+    from cytospark.schemas import MEASUREMENT_SCHEMA
+
+    def row(sample, day, fsc):
+        t = datetime.datetime(2025, 1, day, 10, 0, 0)
+        return (sample, fsc, 5, 1, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, "A01", 0, t)
+
+    out = os.path.join(scratch, "by-day")
+    first = spark.createDataFrame([row("S1", 1, 10), row("S1", 2, 20), row("S2", 3, 30)], MEASUREMENT_SCHEMA)
+    write_day_partitioned(first, out)
+    assert sorted(p for p in os.listdir(out) if p.startswith("day=")) == ["day=2025-01-01", "day=2025-01-02", "day=2025-01-03"]
+    second = spark.createDataFrame([row("S9", 2, 99)], MEASUREMENT_SCHEMA)
+    write_day_partitioned(second, out)
+    got = sorted((r["sample_id"], r["fsc_a"], str(r["day"])) for r in read_day_partitioned(spark, out).collect())
+    assert got == [("S1", 10, "2025-01-01"), ("S2", 30, "2025-01-03"), ("S9", 99, "2025-01-02")]

@@ -132,3 +132,28 @@ def test_late_arrivals_brute_force(spark, block_rows):
         for r in quality.late_arrivals(a, block_rows=block_rows).collect()
     )
     assert got == want and want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_canonical_totals_brute_force(spark, folder):
+    d = data_dir(folder)
+    counts = {r["sample_id"]: r["n_measurements"] for r in queries.valid_counts_per_sample(spark, d).collect()}
+    totals, spellings = Counter(), defaultdict(set)
+    for r in queries.researcher_sample_pairs(spark, d).collect():
+        c = unicodedata.normalize("NFC", r["researcher"]).strip().lower()
+        if c and r["sample_id"] in counts:
+            totals[c] += counts[r["sample_id"]]
+            spellings[c].add(r["researcher"])
+    got = {r["researcher"]: (r["n_measurements"], r["n_spellings"]) for r in queries.researcher_totals_canonical(spark, d).collect()}
+    assert got == {c: (n, len(spellings[c])) for c, n in totals.items()}
+
+
+def test_bead_drift_shares_sum_to_one(spark):
+    d = data_dir("odd")
+    per_day = defaultdict(float)
+    rows = queries.bead_cluster_drift(spark, d).collect()
+    for r in rows:
+        per_day[r["day"]] += r["fraction"]
+    assert rows and all(abs(v - 1.0) < 1e-9 for v in per_day.values())
+    n = sum(r["n_events"] for r in rows)
+    assert n == sum(r["n_events"] for r in queries.daily_bead_summary(spark, d).collect())
