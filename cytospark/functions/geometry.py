@@ -5,6 +5,7 @@ so the expressions stay small, need no join and no shuffle, and run inside
 whole-stage code generation on every executor.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -57,12 +58,14 @@ def legacy_residual(point: Sequence, centre: Sequence) -> Column:
     return euclidean_distance(point, [centre[1]] + centre[1:])
 
 
-def nearest_centroid(features: Sequence, centroids: Sequence) -> Column:
+def nearest_centroid(features: Sequence, centroids: Sequence, checked: bool = True) -> Column:
     """Id of the centroid nearest to the point in ``features``.
 
     ``centroids`` is a sequence of ``(cluster_id, coordinates)``. Equal
     distances go to the lowest id, a NaN distance never wins, and a point with a
     null, NaN or infinite coordinate, or with no numeric distance, gets -1.
+    ``checked=False`` drops those checks, for points already known to be
+    finite and centroids with finite coordinates.
     """
     if not centroids:
         return F.lit(NOISE_ID)
@@ -74,6 +77,11 @@ def nearest_centroid(features: Sequence, centroids: Sequence) -> Column:
         for cid, coords in sorted(centroids, key=lambda c: int(c[0]))
     ]
     best = candidates[0] if len(candidates) == 1 else F.least(*candidates)
+    if not checked:
+        return best["id"]
+    if all(math.isfinite(float(v)) for _, coords in centroids for v in coords):
+        # Finite points and finite centroids always have a numeric distance.
+        return F.when(all_finite(features), best["id"]).otherwise(F.lit(NOISE_ID))
     return F.when(
         all_finite(features) & ~F.isnan(best["d"]), best["id"]
     ).otherwise(F.lit(NOISE_ID))

@@ -80,15 +80,18 @@ def centres_frame(
 
 
 def label_column(
-    features: Sequence[str], centres: CentreSets, group: str | None = None
+    features: Sequence[str], centres: CentreSets, group: str | None = None, checked: bool = True
 ) -> Column:
-    """Nearest-centroid id of each point, choosing the fit by ``group``."""
+    """Nearest-centroid id of each point, choosing the fit by ``group``.
+
+    ``checked=False`` is for points already filtered to finite features.
+    """
     if group is None:
-        return nearest_centroid(features, centres.get(None, []))
+        return nearest_centroid(features, centres.get(None, []), checked)
     expr = None
     for key, cs in centres.items():
         cond = F.col(group) == F.lit(key)
-        e = nearest_centroid(features, cs)
+        e = nearest_centroid(features, cs, checked)
         expr = F.when(cond, e) if expr is None else expr.when(cond, e)
     return F.lit(NOISE_ID) if expr is None else expr.otherwise(F.lit(NOISE_ID))
 
@@ -154,6 +157,13 @@ def _round_codegen(spark: SparkSession):
         spark.conf.set(key, before)
 
 
+def needs_checks(centres: CentreSets) -> bool:
+    """True unless some centroid has a non-finite coordinate (then labels need checks)."""
+    import math
+
+    return not all(math.isfinite(v) for cs in centres.values() for _, coords in cs for v in coords)
+
+
 class KMeansFit:
     """Result of a fit: final centroids per group and the rounds that were run."""
 
@@ -187,11 +197,11 @@ def kmeans_fit(
     done = 0
     try:
         for _ in range(int(rounds)):
-            label = label_column(features, centres, group)
+            label = label_column(features, centres, group, checked=needs_checks(centres))
             aggs = [F.count(F.lit(1)).alias("_n")]
             aggs += [F.sum(f).alias(f"_s{i}") for i, f in enumerate(features)]
             if until_stable and previous is not None:
-                moved = label != label_column(features, previous, group)
+                moved = label != label_column(features, previous, group, checked=needs_checks(previous))
                 aggs.append(F.sum(moved.cast("long")).alias("_moved"))
             with _round_codegen(pts.sparkSession):
                 rows = (
@@ -288,19 +298,41 @@ def cluster_report(
     ``points`` holds the feature columns (and ``group``, if given); points
     with non-finite features are labelled -1 and left out of fit and report.
     The report lists each final centroid that labels at least one point, with
-    its size and its final coordinates.
+    its size and its final coordinates. The finite points stay cached from the
+    first round to the final count, which is one more aggregate of at most k
+    rows per task; ``labelled`` is left lazy for callers that save it.
     """
     spark = points.sparkSession
     start = collect_centres(init, features, group)
-    fit = kmeans_fit(points, start, rounds, features, group)
+    keys = [group] if group else []
+    finite = points.where(all_finite(features)).select(*keys, *features)
+    finite = finite.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fit = kmeans_fit(finite, start, rounds, features, group, persist=False)
+        label = label_column(features, fit.centres, group, checked=needs_checks(fit.centres))
+        with _round_codegen(spark):
+            sizes = (
+                finite.groupBy(*keys, label.alias("cluster_id"))
+                .agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("cluster_id") != NOISE_ID)
+                .collect()
+            )
+    finally:
+        finite.unpersist()
     group_type = points.schema[group].dataType if group else T.StringType()
     centroids = centres_frame(spark, fit.centres, features, group, group_type)
-    labelled = kmeans_label(points, fit.centres, features, group)
-    keys = [group] if group else []
-    labelled = labelled.select(*keys, "cluster_id", *features)
-    report = join_sizes_centroids(cluster_sizes(labelled, group), centroids, features, group)
+    coords = {(k, cid): c for k, cs in fit.centres.items() for cid, c in cs}
+    fields = [T.StructField(group, group_type)] if group else []
+    fields += [T.StructField("cluster_id", T.IntegerType()), T.StructField("n_measurements", T.LongType())]
+    fields += [T.StructField(f, T.DoubleType()) for f in features]
+    rows = []
+    for r in sizes:
+        key = r[group] if group else None
+        rows.append(([key] if group else []) + [int(r["cluster_id"]), int(r["n"]), *coords[(key, int(r["cluster_id"]))]])
+    report = spark.createDataFrame(rows, T.StructType(fields))
     if group is None:
         report = sort_by_cluster_id(report, legacy_order)
+    labelled = kmeans_label(points, fit.centres, features, group).select(*keys, "cluster_id", *features)
     return ClusterResult(report, labelled, centroids, fit)
 
 

@@ -8,8 +8,7 @@ write under a fresh folder in the session's shared folder and return what
 they wrote, read back.
 """
 
-import os
-
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,19 +134,28 @@ def kmeans_until_stable(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _fit_sets(spark, sf_dir, sets):
-    """Fit every starting set in ``sets`` on the same points, sharing each scan."""
+    """Fit every starting set in ``sets`` on the same points, sharing each scan.
+
+    The points are cached once; each round replicates them per set on the fly,
+    so the cache holds one copy whatever the number of sets.
+    """
     initial = tables.initial_centroids(spark, sf_dir).where(F.col("init_set").isin(list(sets)))
     start = kmeans.collect_centres(initial, group="init_set")
     start = {s: start.get(s, []) for s in sets}
-    points = kmeans.replicate_per_set(_points(spark, sf_dir), sets)
-    fit = kmeans.kmeans_fit(points, start, group="init_set")
-    cost = kmeans.fit_cost(points, fit.centres, group="init_set")
-    return points, fit, cost
+    base = _points(spark, sf_dir).where(all_finite(CLUSTER_FEATURES)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        points = kmeans.replicate_per_set(base, sets)
+        fit = kmeans.kmeans_fit(points, start, group="init_set", persist=False)
+        costs = kmeans.fit_cost(points, fit.centres, group="init_set").collect()
+    finally:
+        base.unpersist()
+    cost = spark.createDataFrame([(r["init_set"], r["sse"]) for r in costs], "init_set string, sse double")
+    return fit, cost
 
 
 def kmeans_cost_by_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     sets = ["k5_a", "k8", "k12"]
-    _, fit, cost = _fit_sets(spark, sf_dir, sets)
+    fit, cost = _fit_sets(spark, sf_dir, sets)
     sizes = spark.createDataFrame(
         [(s, len(fit.centres.get(s, []))) for s in sets], "init_set string, n_centroids int"
     )
@@ -158,7 +166,7 @@ def kmeans_cost_by_k(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def kmeans_multi_start(spark: SparkSession, sf_dir: str) -> DataFrame:
     sets = ["k5_a", "k5_b"]
-    points, fit, cost = _fit_sets(spark, sf_dir, sets)
+    fit, cost = _fit_sets(spark, sf_dir, sets)
     costs = {r["init_set"]: r["sse"] for r in cost.collect()}
     best = min(sets, key=lambda s: (costs.get(s, 0.0), sets.index(s)))
     chosen = {None: fit.centres.get(best, [])}

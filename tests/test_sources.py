@@ -110,3 +110,18 @@ def test_day_partitioned_rewrite_replaces_only_present_days(spark, scratch):
     write_day_partitioned(second, out)
     got = sorted((r["sample_id"], r["fsc_a"], str(r["day"])) for r in read_day_partitioned(spark, out).collect())
     assert got == [("S1", 10, "2025-01-01"), ("S2", 30, "2025-01-03"), ("S9", 99, "2025-01-02")]
+
+
+def test_day_partitioned_export_with_writers_per_day(spark, scratch):
+    from cytospark.sources.export import read_day_partitioned, write_day_partitioned
+    from conftest import data_dir
+    from cytospark.sources import tables
+    from compare import assert_same_rows, rows_of
+
+    out = os.path.join(scratch, "by-day-salted")
+    m = tables.measurements(spark, data_dir("sf0.001"))
+    write_day_partitioned(m, out, files_per_day=2)
+    back = read_day_partitioned(spark, out).drop("day")
+    assert_same_rows(rows_of(back), rows_of(m))
+    day = sorted(p for p in os.listdir(out) if p.startswith("day="))[0]
+    assert len([f for f in os.listdir(os.path.join(out, day)) if f.endswith(".parquet")]) <= 2
