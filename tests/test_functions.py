@@ -15,6 +15,7 @@ from cytospark.functions import (
     split_researchers,
 )
 
+# Researcher lists below are made up for the test.
 SPLIT_CASES = [
     ("A; B", ["A", "B"]),
     ("A;B", ["A", "B"]),

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from cytospark.operators import layout, ranking
 
+# Small key/value rows made up for the test.
 PAIRS = [(1, 2), (1, 3), (1, 5), (2, 7), (2, 9), (2, 10)]
 
 

@@ -36,6 +36,7 @@ def read_lines(folder):
 
 
 def test_masked_measurement_read(spark, scratch):
+    # Export lines in this file are made up for the test.
     path = write_text(scratch, "m.csv", [HEADER, "S1,10,20,x,1.5,x,2.5,3.5,x,x,x,x,x,x,x,x,x"])
     got = read_measurements_csv(spark, path, mask=MEASUREMENT_CLUSTER_MASK).collect()
     assert [tuple(r) for r in got] == [("S1", 10, 20, 1.5, 2.5, 3.5)]
@@ -52,6 +53,7 @@ def test_full_measurement_read_types_and_special_values(spark, scratch):
 
 
 def test_malformed_number_fails_the_read(spark, scratch):
+    # A deliberately malformed export line, made up for the test.
     path = write_text(scratch, "m.csv", [HEADER, "S1,1.5,20,x,1.5,x,2.5,3.5,x,x,x,x,x,x,x,x,x"])
     with pytest.raises(Exception):
         read_measurements_csv(spark, path, mask=MEASUREMENT_CLUSTER_MASK).collect()
@@ -86,6 +88,7 @@ def test_sorted_tsv_report(spark, scratch):
 
 
 def test_text_line_scan(spark, scratch):
+    # Raw lines, some deliberately unparsable, made up for the test.
     lines = [HEADER, "S1,10,20,x", "S2,0,20", "S3,+5,7", "S4,1.5,3", "S5,,3", "S6,150000,1", "S1,10,20,x"]
     path = write_text(scratch, "raw.txt", lines)
     got = sorted(tuple(r) for r in scan_text_lines(spark, path).collect())

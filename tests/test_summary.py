@@ -16,6 +16,7 @@ def experiments(spark, rows):
 
 
 def test_researcher_totals_hand_worked(spark):
+    # Samples and researcher names are made up for the test.
     m = measurements(
         spark,
         [
