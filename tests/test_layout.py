@@ -1,5 +1,6 @@
 """Per-group rankings and physical placement."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from cytospark.operators import layout, ranking
@@ -49,3 +50,31 @@ def test_modulo_partition_places_rows_by_remainder(spark):
     placed = layout.partition_by_modulo(df, 4, "key").withColumn("_actual", F.spark_partition_id()).collect()
     assert all(r["partition_id"] == r["_actual"] for r in placed)
     assert {r["key"]: r["partition_id"] for r in placed} == {1: 1, 5: 1, 6: 2, 3: 3, -1: 3}
+
+
+@pytest.mark.parametrize("large_group_rows", [1_000_000, 40, 3])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_quota_downsample_matches_brute_force(spark, folder, large_group_rows):
+    from collections import Counter
+
+    from conftest import data_dir
+    from cytospark.sources import tables
+
+    d = data_dir(folder)
+    m = tables.measurements(spark, d)
+    quotas = tables.sample_quotas(spark, d)
+    best = {}
+    for r in quotas.collect():
+        if r["last_index"] is not None:
+            best[r["sample_id"]] = max(best.get(r["sample_id"], r["last_index"]), r["last_index"])
+    groups = {}
+    for r in m.select("sample_id", "event_no", "acquired_at").collect():
+        groups.setdefault(r["sample_id"], []).append((r["event_no"], r["acquired_at"]))
+    want = Counter()
+    for sid, evs in groups.items():
+        if sid in best:
+            for e, t in sorted(evs)[: max(best[sid] + 1, 0)]:
+                want[(sid, e, t)] += 1
+    kept = ranking.quota_per_group(m, quotas, large_group_rows=large_group_rows, grid=50, accuracy=1000)
+    got = Counter(tuple(r) for r in kept.select("sample_id", "event_no", "acquired_at").collect())
+    assert got == want
