@@ -87,7 +87,7 @@ def valid_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 def gate_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rejected rows, written to a quarantine table and read back."""
     out = tables.fresh_output_dir(spark, "quarantine")
-    gating.gate_rejects(_measurements(spark, sf_dir)).write.mode("overwrite").parquet(out)
+    gating.gate_rejects(_measurements(spark, sf_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -345,7 +345,7 @@ def duplicate_event_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def distinct_measurements(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The deduplicated table, written under the shared folder and read back."""
     out = tables.fresh_output_dir(spark, "distinct-measurements")
-    quality.distinct_measurements(_measurements(spark, sf_dir)).write.mode("overwrite").parquet(out)
+    quality.distinct_measurements(_measurements(spark, sf_dir)).write.parquet(out)
     return spark.read.schema(MEASUREMENT_SCHEMA).parquet(out)
 
 
@@ -396,12 +396,13 @@ def approx_distinct_samples_per_researcher(spark: SparkSession, sf_dir: str) ->
 def labelled_points_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the saved labelled points as one headerless CSV file, twice, and read it back.
 
-    The second write overwrites the first, so the folder holds one copy.
+    The second write overwrites the first in the folder this query made, so
+    the folder holds one copy.
     """
     out = tables.fresh_output_dir(spark, "labelled-points-csv")
     labelled = tables.labelled_points(spark, sf_dir).select("cluster_id", *CLUSTER_FEATURES)
     write_csv(labelled, out, single_file=True)
-    write_csv(labelled, out, single_file=True)
+    write_csv(labelled, out, single_file=True, mode="overwrite")
     return read_points_csv(spark, out)
 
 

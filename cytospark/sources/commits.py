@@ -1,0 +1,49 @@
+"""Append-only commit logs for tables that grow by whole folders.
+
+A writer puts each new piece of a table into a fresh folder and then appends
+one record naming it. Readers use only committed folders, so a write that
+fails before its commit leaves nothing visible, a retried write simply adds
+another folder, and nothing ever has to be deleted or overwritten. Records
+are small JSON rows written through Spark, so the log works on any file
+system the cluster uses.
+"""
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("version", T.LongType()),
+        T.StructField("folder", T.StringType()),
+    ]
+)
+
+
+class CommitLog:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def records(self) -> list:
+        """Every commit record so far; the log is tiny, one row per committed folder."""
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).json(self.path).collect()
+        except Exception as e:
+            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+                return []
+            raise
+
+    def commit(self, name: str, version: int, folder: str) -> None:
+        record = self.spark.createDataFrame([(name, int(version), folder)], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").json(self.path)
+
+
+def write_new_folder(df: DataFrame, base: str, label: str) -> str:
+    """Write ``df`` as Parquet into a fresh folder under ``base`` and return its path."""
+    folder = os.path.join(base, f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(folder)
+    return folder

@@ -4,7 +4,8 @@ Readers apply a fixed schema by position and never infer anything: the header
 line is skipped unread, quotes are ordinary characters, an empty field is
 null, and a non-empty field that is not a number of its column's type fails
 the whole read instead of dropping the row. Writers produce raw, headerless
-lines with no quoting and numbers that read back to the same double.
+lines with no quoting and numbers that read back to the same double; they
+write new folders and replace an existing one only when asked to.
 """
 
 from collections.abc import Sequence
@@ -160,26 +161,32 @@ def scan_text_lines(
 
 
 def write_csv(
-    df: DataFrame, path: str, sep: str = ",", single_file: bool = False
+    df: DataFrame,
+    path: str,
+    sep: str = ",",
+    single_file: bool = False,
+    mode: str = "errorifexists",
 ) -> None:
-    """Overwrite ``path`` with headerless, unquoted, ``\\n``-terminated lines.
+    """Write headerless, unquoted, ``\\n``-terminated lines to a new folder ``path``.
 
-    The write is parallel unless ``single_file`` asks for one output file,
-    which funnels every row through one task and suits only small outputs.
+    ``mode="overwrite"`` replaces an existing folder instead; callers pass it
+    only for folders they own. The write is parallel unless ``single_file``
+    asks for one output file, which funnels every row through one task and
+    suits only small outputs.
     """
     if single_file:
         df = df.coalesce(1)
-    df.write.mode("overwrite").options(sep=sep, **_WRITE_OPTIONS).csv(path)
+    df.write.mode(mode).options(sep=sep, **_WRITE_OPTIONS).csv(path)
 
 
 def write_sorted_tsv(
-    df: DataFrame, path: str, order: Sequence[Column | str]
+    df: DataFrame, path: str, order: Sequence[Column | str], mode: str = "errorifexists"
 ) -> None:
-    """Overwrite ``path`` with a headerless tab-separated report sorted by ``order``.
+    """Write a headerless tab-separated report sorted by ``order`` to a new folder ``path``.
 
     The global sort range-partitions the rows, so the part files, read in name
     order, list the report in order.
     """
-    df.orderBy(*order).write.mode("overwrite").options(
+    df.orderBy(*order).write.mode(mode).options(
         sep="\t", **_WRITE_OPTIONS
     ).csv(path)

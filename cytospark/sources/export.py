@@ -9,22 +9,25 @@ from cytospark.schemas import MEASUREMENT_SCHEMA
 DAY_SCHEMA = T.StructType(list(MEASUREMENT_SCHEMA.fields) + [T.StructField("day", T.DateType())])
 
 
-def write_day_partitioned(events: DataFrame, path: str, files_per_day: int | None = None) -> None:
+def write_day_partitioned(
+    events: DataFrame, path: str, files_per_day: int | None = None, mode: str = "errorifexists"
+) -> None:
     """Write events under ``path/day=YYYY-MM-DD/``, one sub-folder per acquisition day.
 
     By default there is no shuffle: every task writes one file per day it
     holds. On a large cluster that means tasks times days small files, so
     ``files_per_day`` instead shuffles rows to ``files_per_day`` writers per
     day, picked by a hash of the row (deterministic, so a retried task writes
-    the same rows). Rewriting replaces only the days present in the new
-    data; other days already in the folder stay as they are.
+    the same rows). The folder must be new unless ``mode="overwrite"``, which
+    replaces only the days present in the new data and leaves the other days
+    in the folder as they are.
     """
     with_day = events.withColumn("day", F.to_date("acquired_at"))
     if files_per_day:
         salt = F.pmod(F.xxhash64(*events.columns), F.lit(int(files_per_day)))
         with_day = with_day.repartition("day", salt)
     (
-        with_day.write.mode("overwrite")
+        with_day.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(path)

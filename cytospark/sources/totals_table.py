@@ -1,11 +1,11 @@
 """A researcher totals table maintained by merging batches, each batch once.
 
-The table lives in one folder: ``snapshots/<version>/`` holds each version's
-totals and ``commits/`` one small record per merged batch, naming the batch
-and the version it produced. A merge writes the next snapshot first and
-commits it afterwards, so a merge interrupted before its commit is simply
-redone, and a batch that was already committed is skipped. All I/O goes
-through Spark, so the folder may live on any file system the cluster reads.
+The table lives in one folder: ``snapshots/`` holds one folder per version of
+the totals and ``commits/`` one record per merged batch, naming the batch,
+the version it produced and that version's folder. A merge writes the next
+snapshot into a fresh folder and commits it afterwards, so a merge
+interrupted before its commit is simply redone, a batch already committed is
+skipped, and nothing is ever overwritten or deleted.
 """
 
 import os
@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cytospark.sources.commits import CommitLog, write_new_folder
+
 TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("researcher", T.StringType()),
         T.StructField("n_measurements", T.LongType()),
     ]
 )
-_COMMIT_SCHEMA = T.StructType(
-    [T.StructField("version", T.LongType()), T.StructField("batch_id", T.StringType())]
-)
 
 
 class TotalsTable:
@@ -31,33 +30,30 @@ class TotalsTable:
         self.path = path
         self.key = key
         self.value = value
+        self.log = CommitLog(spark, os.path.join(path, "commits"))
 
-    def _commits(self) -> list:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(os.path.join(self.path, "commits")).collect()
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return []
-            raise
+    def _latest(self):
+        records = self.log.records()
+        return max(records, key=lambda r: r["version"]) if records else None
 
     def version(self) -> int:
-        commits = self._commits()
-        return max((c["version"] for c in commits), default=0)
+        latest = self._latest()
+        return 0 if latest is None else latest["version"]
 
     def merged_batches(self) -> set:
-        return {c["batch_id"] for c in self._commits()}
+        return {r["name"] for r in self.log.records()}
 
     def read(self) -> DataFrame:
-        v = self.version()
-        if v == 0:
+        latest = self._latest()
+        if latest is None:
             return self.spark.createDataFrame([], TOTALS_SCHEMA)
-        return self.spark.read.parquet(os.path.join(self.path, "snapshots", str(v)))
+        return self.spark.read.parquet(latest["folder"])
 
     def merge(self, batch_id: str, batch: DataFrame) -> bool:
         """Add a batch's per-researcher totals; returns False if it was merged before.
 
         Existing researchers get the batch's total added, new ones are
-        inserted. The batch's own totals should already be aggregated by key.
+        inserted.
         """
         if batch_id in self.merged_batches():
             return False
@@ -67,12 +63,9 @@ class TotalsTable:
         if v == 0:
             merged = incoming.select(k, F.col("_new").cast("long").alias(val))
         else:
-            current = self.read()
-            merged = current.join(incoming, k, "full_outer").select(
+            merged = self.read().join(incoming, k, "full_outer").select(
                 k, (F.coalesce(F.col(val), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0))).cast("long").alias(val)
             )
-        merged.write.mode("overwrite").parquet(os.path.join(self.path, "snapshots", str(v + 1)))
-        self.spark.createDataFrame([(v + 1, batch_id)], _COMMIT_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).json(os.path.join(self.path, "commits"))
+        folder = write_new_folder(merged, os.path.join(self.path, "snapshots"), f"v{v + 1}")
+        self.log.commit(batch_id, v + 1, folder)
         return True

@@ -9,11 +9,13 @@ twice.
 
 Append-only outputs go to Spark's file sink, whose commit log makes them
 exactly-once. Running aggregates emit only the keys a micro-batch changed
-(update mode) and write them under ``batch_id=<n>``; a replayed batch
-overwrites its own folder, and readers take each key's row from its latest
-batch.
+(update mode); each micro-batch is written to a fresh folder and then
+committed in a small log. A replayed batch adds an identical folder under
+the same batch id, readers use one committed folder per batch id and take
+each key's row from its latest batch, and nothing is overwritten.
 """
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,7 @@ from cytospark.functions.gate import valid_scatter_filter
 from cytospark.operators.kmeans import collect_centres, label_column
 from cytospark.operators.summary import researcher_sample_pairs
 from cytospark.schemas import BOUNDS, CLUSTER_FEATURES, MEASUREMENT_SCHEMA
+from cytospark.sources.commits import CommitLog, write_new_folder
 
 
 def read_measurement_stream(
@@ -72,13 +75,10 @@ def append_to_table(stream: DataFrame, target_dir: str, checkpoint_dir: str) ->
 
 def _upsert_batches(target_dir: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(int(batch_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(target_dir)
-        )
+        spark = batch.sparkSession
+        rows = batch.withColumn("batch_id", F.lit(int(batch_id)))
+        folder = write_new_folder(rows, os.path.join(target_dir, "batches"), f"batch-{int(batch_id)}")
+        CommitLog(spark, os.path.join(target_dir, "commits")).commit(str(batch_id), int(batch_id), folder)
 
     return write
 
@@ -93,8 +93,11 @@ def update_table(stream: DataFrame, target_dir: str, checkpoint_dir: str) -> Non
 
 
 def read_latest(spark: SparkSession, target_dir: str, key: str, value: str) -> DataFrame:
-    """Each key's value from the latest micro-batch that changed it."""
-    rows = spark.read.parquet(target_dir)
+    """Each key's value from the latest committed micro-batch that changed it."""
+    folders = {}
+    for r in CommitLog(spark, os.path.join(target_dir, "commits")).records():
+        folders[r["version"]] = max(folders.get(r["version"], r["folder"]), r["folder"])
+    rows = spark.read.parquet(*sorted(folders.values()))
     return rows.groupBy(key).agg(F.max_by(value, "batch_id").alias(value))
 
 

@@ -42,7 +42,7 @@ def exports(spark, tmp_path_factory):
 
 def test_summarize_job_writes_both_outputs(spark, exports):
     base, m, e, exp = exports
-    totals_out, report_out = os.path.join(base, "totals"), os.path.join(base, "report")
+    totals_out, report_out = os.path.join(base, "totals"), os.path.join(base, "totals_report")
     jobs.summarize(spark, m, e, totals_out, report_out)
     want = queries.summary.researcher_totals(tables.measurements(spark, data_dir("sf0.001")), exp)
     schema = T.StructType([T.StructField("researcher", T.StringType()), T.StructField("n_measurements", T.LongType())])

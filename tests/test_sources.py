@@ -70,7 +70,7 @@ def test_points_round_trip_is_bit_exact_and_overwrites(spark, scratch):
     df = spark.createDataFrame(rows, "cluster_id int, ly6c double, cd11b double, sca1 double")
     out = os.path.join(scratch, "points")
     write_csv(df, out, single_file=True)
-    write_csv(df, out, single_file=True)
+    write_csv(df, out, single_file=True, mode="overwrite")
     assert len([p for p in os.listdir(out) if p.startswith("part-")]) == 1
     back = read_points_csv(spark, out).collect()
 
@@ -110,7 +110,9 @@ def test_day_partitioned_rewrite_replaces_only_present_days(spark, scratch):
     write_day_partitioned(first, out)
     assert sorted(p for p in os.listdir(out) if p.startswith("day=")) == ["day=2025-01-01", "day=2025-01-02", "day=2025-01-03"]
     second = spark.createDataFrame([row("S9", 2, 99)], MEASUREMENT_SCHEMA)
-    write_day_partitioned(second, out)
+    with pytest.raises(Exception):
+        write_day_partitioned(second, out)
+    write_day_partitioned(second, out, mode="overwrite")
     got = sorted((r["sample_id"], r["fsc_a"], str(r["day"])) for r in read_day_partitioned(spark, out).collect())
     assert got == [("S1", 10, "2025-01-01"), ("S2", 30, "2025-01-03"), ("S9", 99, "2025-01-02")]
 
@@ -128,3 +130,19 @@ def test_day_partitioned_export_with_writers_per_day(spark, scratch):
     assert_same_rows(rows_of(back), rows_of(m))
     day = sorted(p for p in os.listdir(out) if p.startswith("day="))[0]
     assert len([f for f in os.listdir(os.path.join(out, day)) if f.endswith(".parquet")]) <= 2
+
+
+def test_totals_table_merges_each_batch_once(spark, scratch):
+    from cytospark.sources.commits import write_new_folder
+    from cytospark.sources.totals_table import TotalsTable
+
+    schema = "researcher string, n_measurements long"
+    table = TotalsTable(spark, os.path.join(scratch, "totals"))
+    assert table.read().count() == 0
+    assert table.merge("b1", spark.createDataFrame([("Ann", 2), ("Bo", 3)], schema))
+    # A snapshot written without its commit, as after a crash, stays invisible.
+    write_new_folder(spark.createDataFrame([("Ann", 100)], schema), os.path.join(scratch, "totals", "snapshots"), "v2")
+    assert table.merge("b2", spark.createDataFrame([("Bo", 1), ("Cy", 4)], schema))
+    assert not table.merge("b2", spark.createDataFrame([("Bo", 1), ("Cy", 4)], schema))
+    assert sorted(tuple(r) for r in table.read().collect()) == [("Ann", 2), ("Bo", 4), ("Cy", 4)]
+    assert table.merged_batches() == {"b1", "b2"}
