@@ -139,22 +139,33 @@ def seed_centroids(
     return ids.select(*cols)
 
 
+_ROUND_SETTINGS = {
+    # The centroids are literals, so every round generates new code. Fused
+    # (whole-stage) code for k distance terms takes several times longer to
+    # compile than per-expression code, and both run equally fast on this one
+    # projection and partial aggregate.
+    "spark.sql.codegen.wholeStage": "false",
+    # The map side leaves at most k rows per task, so one reducer suffices at
+    # any scale and there is nothing for adaptive execution to re-plan.
+    "spark.sql.shuffle.partitions": "1",
+    "spark.sql.adaptive.enabled": "false",
+}
+
+
 @contextmanager
 def _round_codegen(spark: SparkSession):
-    """Compile each round's labelling expression on its own, not as a fused stage.
-
-    The centroids are literals, so every round generates new code. Fused
-    (whole-stage) code for k distance terms takes several times longer to
-    compile than the per-expression code, while both run equally fast on this
-    one projection and partial aggregate.
-    """
-    key = "spark.sql.codegen.wholeStage"
-    before = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
+    """Session settings for the tiny per-round aggregates, restored afterwards."""
+    before = {k: spark.conf.get(k, None) for k in _ROUND_SETTINGS}
+    for k, v in _ROUND_SETTINGS.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def needs_checks(centres: CentreSets) -> bool:
