@@ -159,3 +159,24 @@ def test_marker_points_are_the_valid_markers(spark):
         for r in queries.valid_events(spark, d).select("ly6c", "cd11b", "sca1").collect()
     )
     assert got == want
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from cytospark.operators import kmeans, outliers, summary
+
+    d = data_dir("odd")
+    m, e = tables.measurements(spark, d), tables.experiments(spark, d)
+    lp, fc = tables.labelled_points(spark, d), tables.fitted_centroids(spark, d)
+    base = rows_of(summary.researcher_totals(m, e))
+    assert_same_rows(rows_of(summary.researcher_totals(m.repartition(7), e.repartition(3))), base)
+    trim = rows_of(outliers.trim_outliers(outliers.euclidean_residuals(lp, fc)))
+    again = rows_of(outliers.trim_outliers(outliers.euclidean_residuals(lp.repartition(5, "ly6c"), fc)))
+    assert_same_rows(again, trim)
+    init = kmeans.starting_centroids(tables.initial_centroids(spark, d), "k5_a")
+    pts = queries.jobs.cluster_points(m)
+    one = kmeans.cluster_report(pts, init, rounds=3).report.collect()
+    two = kmeans.cluster_report(pts.repartition(6), init, rounds=3).report.collect()
+    assert [r["cluster_id"] for r in one] == [r["cluster_id"] for r in two]
+    assert [r["n_measurements"] for r in one] == [r["n_measurements"] for r in two]
+    for a, b in zip(one, two):
+        assert np.allclose(tuple(a)[2:], tuple(b)[2:], rtol=1e-12)
