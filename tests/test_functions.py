@@ -2,9 +2,6 @@
 
 import math
 
-import pytest
-from pyspark.sql import functions as F
-
 from cytospark.functions import (
     euclidean_distance,
     gate_reason,

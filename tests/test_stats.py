@@ -5,11 +5,9 @@ import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from conftest import data_dir
-from cytospark.functions.researchers import split_researchers
 from cytospark.plans import queries
 from cytospark.sources import tables
 

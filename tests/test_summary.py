@@ -1,7 +1,5 @@
 """The summarize job's dataflow on hand-worked rows."""
 
-from pyspark.sql import functions as F
-
 from cytospark.operators import summary
 from cytospark.schemas import EXPERIMENT_SCHEMA
 
