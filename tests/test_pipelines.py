@@ -180,3 +180,18 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert [r["n_measurements"] for r in one] == [r["n_measurements"] for r in two]
     for a, b in zip(one, two):
         assert np.allclose(tuple(a)[2:], tuple(b)[2:], rtol=1e-12)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["hourly_event_counts", "daily_bead_summary", "researcher_totals_by_month", "late_arrivals", "sample_qc_summary"],
+)
+def test_time_queries_do_not_depend_on_the_session_time_zone(spark, name):
+    d = data_dir("odd")
+    utc = rows_of(getattr(queries, name)(spark, d))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = rows_of(getattr(queries, name)(spark, d))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(other, utc)
