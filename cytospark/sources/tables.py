@@ -63,6 +63,9 @@ def shared_dir(spark: SparkSession) -> str:
     the system's temporary directory; a cluster session must name one.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if path and not spark.sparkContext.getCheckpointDir():
+        # Set on the session after the context started: make checkpoint() use it too.
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
