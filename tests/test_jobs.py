@@ -82,3 +82,14 @@ def test_job_arguments_are_checked(spark, exports):
     base, m, _, _ = exports
     with pytest.raises(ValueError):
         jobs.cluster(spark, m, *[os.path.join(base, f"bad{k}") for k in range(4)], k=0)
+
+
+def test_command_line_entry_point(spark, exports):
+    base, m, e, _ = exports
+    totals_out, report_out = os.path.join(base, "cli_totals"), os.path.join(base, "cli_report")
+    jobs.main(["summarize", m, e, totals_out, report_out])
+    report = [tuple(l.split("\t")) for l in lines(report_out)]
+    counts = [int(n) for _, n in report]
+    assert report and counts == sorted(counts, reverse=True)
+    with pytest.raises(SystemExit):
+        jobs.main(["cluster", m])
