@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytospark.llm.components import connected_components
-from cytospark.llm.tables import by_text_size, read_table, saved
+from cytospark.llm.tables import by_text_size, read_table, saved, texts_of
 from cytospark.llm.words import NON_SPACE, hash_words, mix, rolling
 
 SIGNATURE = 64
@@ -150,7 +150,7 @@ def near_duplicates(
     a row without an id, whose ``component_id`` is null and which is kept. Rows that repeat an id
     and its text are returned as often as they come. Further columns of ``docs`` are not read.
     """
-    sketch = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_sketch(words), _SKETCH), "sketches")
+    sketch = saved(texts_of(docs).mapInArrow(_sketch(words), _SKETCH), "sketches")
     same_set = ["n_shingles", "set_sum", "set_xor"]
     usable = sketch.where("doc_id is not null and n_shingles > 0")
     # Equal sets share one representative, so that copies are compared once.
@@ -165,7 +165,7 @@ def near_duplicates(
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
     members = groups.join(parts, "component").select(F.col("node").alias("doc_id"), "component", "parts", part.alias("part"))
     # Every two parts of a group meet in one task.
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
+    texts = texts_of(docs).join(members, "doc_id")
     pairs = texts.select("doc_id", "text", "component", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
     pairs = pairs.select("doc_id", "text", "component", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"))
     confirmed = pairs.groupBy("component", "p", "q").applyInArrow(_confirmed(words, percent), "a long, b long")

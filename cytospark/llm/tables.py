@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cytospark.llm.words import slices
 from cytospark.sources.tables import fresh_output_dir, read_table
 
-__all__ = ["by_text_size", "read_table", "saved"]
+__all__ = ["by_text_size", "read_table", "saved", "texts_of"]
+
+
+def texts_of(docs: DataFrame) -> DataFrame:
+    """Only ``doc_id`` (as a long) and ``text``, so that other columns are neither read nor in the way."""
+    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"])
 
 
 def saved(df: DataFrame, label: str) -> DataFrame:
