@@ -14,17 +14,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cytospark.llm.tables import by_text_size, read_table, texts_of
+from cytospark.llm.labelled import labelled_texts, score_texts, sigmoid
+from cytospark.llm.tables import read_table
 from cytospark.llm.words import ALPHANUMERIC, text_bytes
 
 BUCKETS = 1 << 17
 PIECE_BYTES = (3, 4, 5, 7, 9)
 DIMENSIONS = 8
 PASSAGE_WORDS = 3
-#: Labelled texts of each class that are used for training, at most.
-TRAINING_TEXTS = 1500
 
 #: Weights of a text's strongest passage, of its share of toxic passages, and the constant.
 PRIOR = np.array([0.5, 0.5, 0.0])
@@ -103,15 +101,11 @@ class ToxicityModel:
             first = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
             count = np.diff(np.append(first, len(owner)))
             out[owner[first], 0] = np.maximum.reduceat(odds, first)
-            out[owner[first], 1] = np.log(np.add.reduceat(_sigmoid(odds), first) / count + 1e-4)
+            out[owner[first], 1] = np.log(np.add.reduceat(sigmoid(odds), first) / count + 1e-4)
         return np.clip(out, -10, 10)
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        return _sigmoid(self.features(texts) @ self.weights)
-
-
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+        return sigmoid(self.features(texts) @ self.weights)
 
 
 def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 8, seed: int = 7) -> ToxicityModel:
@@ -147,7 +141,7 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 8, seed: int = 7) ->
             ids, n = ids[order], size[part]
             mean = np.add.reduceat(vectors[ids], np.cumsum(n) - n) / n[:, None]
             logits = mean @ softmax + bias
-            chance = _sigmoid(logits[:, 1] - logits[:, 0])
+            chance = sigmoid(logits[:, 1] - logits[:, 0])
             error = ((chance - label[part]) * weight[part] / len(part)).astype(np.float32)
             both = np.stack((-error, error), 1)
             back = np.repeat((both @ softmax.T) / n[:, None], n, axis=0)
@@ -167,41 +161,18 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Logistic regression by Newton steps, held near ``PRIOR`` for want of rows."""
     weights = PRIOR
     for _ in range(30):
-        p = _sigmoid(x @ weights)
+        p = sigmoid(x @ weights)
         slope = x.T @ (y - p) - 0.1 * (weights - PRIOR)
         curve = (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(weights))
         weights = weights + np.clip(np.linalg.solve(curve, slope), -1, 1)
     return weights
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int) -> tuple[pa.Array, np.ndarray]:
-    """Training texts and labels: up to ``most`` texts of each class, drawn by a hash of the id.
-
-    A fifth of all ids is held out for measuring: those with ``crc32(id) % 5 = 0``.
-    """
-    known = labels.select(labels["doc_id"].cast("long").alias("doc_id"), labels[label].alias("label"))
-    known = known.where((F.crc32(F.col("doc_id").cast("string")) % 5 != 0) & F.col("label").isin(0, 1))
-    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
-    drawn = [known.where(F.col("label") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for c in (0, 1)]
-    rows = texts_of(docs).join(drawn[0].union(drawn[1]), "doc_id").select("doc_id", "text", "label").toArrow()
-    rows = rows.sort_by("doc_id")
-    return pa.array(rows["text"].to_pylist(), pa.string()), rows["label"].to_numpy()
-
-
-def score_texts(docs: DataFrame, score, threshold: float) -> DataFrame:
-    """``doc_id, held_out, score, predicted`` for each row, with ``score`` run on Arrow columns of texts."""
-
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score(batch.column("text")))], ["doc_id", "score"])
-
-    out = texts_of(docs).mapInArrow(by_text_size(work), "doc_id long, score double")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    return out.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
-
-
-def toxicity_scores(docs: DataFrame, labels: DataFrame, training_texts: int = TRAINING_TEXTS) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, training_texts: int = 1500) -> DataFrame:
     """Score every text of ``docs`` by a model trained on those with a ``toxic`` label.
 
+    Up to ``training_texts`` texts of each class are used for training, whatever the table's size.
+
     Returns a row for each row of ``docs``: ``doc_id``, ``held_out`` (never used for training),
     ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5). A null, empty or wordless text
     scores as one without a toxic passage. Labels other than 0 and 1 are ignored, of two labels

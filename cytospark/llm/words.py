@@ -91,8 +91,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the index of each text's first word (one more at the end)."""
+def locate_words(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``hash_words`` returns, and the first byte of each word in ``text_bytes(texts)``."""
     data, text_at = text_bytes(texts)
     hashes, starts = [], []
     values = _byte_values()
@@ -113,8 +113,14 @@ def hash_words(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.
         hashes.append(mix((total[end] - total[begin]) * inverse[begin]))
         starts.append(begin + lo)
     if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(len(text_at), np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), text_at)
+        return np.zeros(0, np.uint64), np.zeros(len(text_at), np.int64), np.zeros(0, np.int64)
+    starts = np.concatenate(starts)
+    return np.concatenate(hashes), np.searchsorted(starts, text_at), starts
+
+
+def hash_words(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the index of each text's first word (one more at the end)."""
+    return locate_words(texts, word_bytes)[:2]
 
 
 def rolling(hashes: np.ndarray, n: int) -> np.ndarray:
