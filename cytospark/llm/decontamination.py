@@ -131,6 +131,12 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return out.withColumn("contaminated", F.expr("n_hit > 0 and 20 * n_hit >= n_words"))
 
 
+def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id has no text that ``benchmark_overlap`` marks, unchanged."""
+    bad = benchmark_overlap(docs, benchmark).where("contaminated").select(F.col("doc_id").alias("_bad")).distinct()
+    return docs.join(bad, docs["doc_id"].cast("long").eqNullSafe(F.col("_bad")), "left_anti")
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlap of every document with the benchmark, its items given by number and digest."""
     out = benchmark_overlap(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -4,10 +4,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytospark.llm.tables import by_text_size, texts_of
+from cytospark.llm.words import slices
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -37,3 +38,14 @@ def score_texts(docs: DataFrame, score: Callable[[pa.Array], np.ndarray], thresh
     out = texts_of(docs).mapInArrow(by_text_size(work), "doc_id long, score double")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     return out.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def score_column(score: Callable[[pa.Array], np.ndarray]) -> Callable[[str], Column]:
+    """``score`` as a function of a text column, to filter rows without parting with their other columns."""
+
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        parts = [score(texts.slice(lo, hi - lo)) for lo, hi in slices(texts)]
+        return pa.array(np.concatenate([*parts, np.zeros(0)]))
+
+    return scored

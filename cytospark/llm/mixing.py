@@ -10,6 +10,7 @@ worked out, on the driver; every block finds its slot by its place in the period
 """
 
 import heapq
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,13 +55,18 @@ def one_period(parts: dict[str, int]) -> list[tuple[str, int, int]]:
     return out
 
 
-def _with_blocks(docs: DataFrame, block_chars: int) -> DataFrame:
-    """``docs`` with ``_source``, ``_block`` and ``_begin``, the characters of the source before it.
+def _with_blocks(docs: DataFrame, block_chars: int, keep: Sequence[str]) -> DataFrame:
+    """Each document's source, block and ``begin``, the characters of the source before it.
 
     Positions are summed within parts of a source and moved by the total of the parts before.
     """
     source = F.coalesce(docs["source"].cast("string"), F.lit(""))
-    keyed = docs.select(docs["doc_id"].cast("long").alias("doc_id"), source.alias("source"), F.coalesce(F.length("text"), F.lit(0)).alias("chars"))
+    keyed = docs.select(
+        docs["doc_id"].cast("long").alias("doc_id"),
+        source.alias("source"),
+        F.coalesce(F.length("text"), F.lit(0)).alias("chars"),
+        F.struct(*[docs[c] for c in keep], F.lit(None).cast("int").alias("_none")).alias("kept"),
+    )
     keyed = keyed.withColumn("part", F.pmod(F.xxhash64("doc_id", "chars"), F.lit(PARTS)))
     order = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     totals = keyed.groupBy("source", "part").agg(F.sum("chars").alias("total"))
@@ -68,10 +74,16 @@ def _with_blocks(docs: DataFrame, block_chars: int) -> DataFrame:
     within = Window.partitionBy("source", "part").orderBy(F.xxhash64("doc_id"), "doc_id", "chars").rowsBetween(Window.unboundedPreceding, -1)
     placed = keyed.withColumn("within", F.coalesce(F.sum("chars").over(within), F.lit(0))).join(before, ["source", "part"])
     begin = F.col("before") + F.col("within")
-    return placed.select("doc_id", "source", "chars", begin.alias("begin"), F.floor(begin / block_chars).alias("block"))
+    return placed.select("doc_id", "source", "kept", begin.alias("begin"), F.floor(begin / block_chars).alias("block"))
 
 
-def mixed(docs: DataFrame, weights: dict[str, float], block_chars: int = BLOCK_CHARS, period: int = PERIOD) -> DataFrame:
+def mixed(
+    docs: DataFrame,
+    weights: dict[str, float],
+    block_chars: int = BLOCK_CHARS,
+    period: int = PERIOD,
+    keep: Sequence[str] = (),
+) -> DataFrame:
     """Give every document its place in a stream that follows the weights of its source.
 
     Returns a row for each row of ``docs``: ``doc_id, source, block`` (of ``block_chars`` characters
@@ -79,10 +91,13 @@ def mixed(docs: DataFrame, weights: dict[str, float], block_chars: int = BLOCK_C
     by ``slot, offset, doc_id`` gives the stream. A document belongs to the block where it begins.
     Nothing is left out or repeated: when a source has ended, its slots stay free and the others go
     on at their own pace. A null source counts as the source ``""`` and a null text as empty.
-    Sources without a weight raise an error. Other columns are not read.
+    Sources without a weight raise an error. Columns named in
+    ``keep`` come along, unless their name is one of those above; others are not read.
     """
     parts = whole_parts(weights, period) if weights else {}
-    blocks = _with_blocks(docs, block_chars)
+    result = ("doc_id", "source", "block", "slot", "offset")
+    keep = [c for c in keep if c not in result]
+    blocks = _with_blocks(docs, block_chars, keep)
     spark = docs.sparkSession
     schedule = spark.createDataFrame(one_period(parts), "source string, nth int, slot_in_period int")
     shares = spark.createDataFrame(list(parts.items()), "source string, known_share int")
@@ -90,7 +105,8 @@ def mixed(docs: DataFrame, weights: dict[str, float], block_chars: int = BLOCK_C
     blocks = blocks.join(shares, "source", "left").withColumn("share", F.coalesce("known_share", missing))
     out = blocks.withColumn("nth", (F.col("block") % F.col("share")).cast("int")).join(schedule, ["source", "nth"])
     slot = F.floor(F.col("block") / F.col("share")) * period + F.col("slot_in_period")
-    return out.select("doc_id", "source", "block", slot.alias("slot"), (F.col("begin") % block_chars).alias("offset"))
+    offset = F.col("begin") % block_chars
+    return out.select("doc_id", "source", "block", slot.alias("slot"), offset.alias("offset"), *[F.col("kept")[c].alias(c) for c in keep])
 
 
 def balanced_weights(docs: DataFrame, power: float = 0.5) -> dict[str, float]:

@@ -179,6 +179,17 @@ def near_duplicates(
     return out.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of ``docs``, unchanged, for each group of near-duplicates: that with the smallest id.
+
+    Of rows that repeat both id and text, one stays.
+    """
+    groups = near_duplicates(docs, words, percent)
+    dropped = groups.where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
+    out = docs.join(dropped, docs["doc_id"].cast("long") == F.col("_dropped"), "left_anti")
+    return out.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of ``documents`` on four-word shingles."""
     return near_duplicates(read_table(spark, data_dir, "documents"), words=4)

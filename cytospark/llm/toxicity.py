@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cytospark.llm.labelled import labelled_texts, score_texts, sigmoid
+from cytospark.llm.labelled import labelled_texts, score_column, score_texts, sigmoid
 from cytospark.llm.tables import read_table
 from cytospark.llm.words import ALPHANUMERIC, text_bytes
 
@@ -183,6 +184,12 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, training_texts: int = 15
     return score_texts(docs, model.score, 0.5)
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, training_texts: int = 1500) -> DataFrame:
+    """The rows of ``docs`` whose text ``toxicity_scores`` would not predict to be toxic, unchanged."""
+    score = score_column(train(*labelled_texts(docs, labels, "toxic", training_texts)).score)
+    return docs.where(score(F.col("text").cast("string")) < 0.5)
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document."""
     return toxicity_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
