@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 _WS = r"[\t\n\x0B\f\r ]"
 # A separator: a semicolon and at most one whitespace character.
 SEPARATOR = ";" + _WS + "?"
-_OUTER = r"^[\x00-\x20]+|[\x00-\x20]+$"
-_TRAILING_SEPARATORS = "(" + SEPARATOR + ")+$"
+# \z is the very end; $ would also match before a last line separator such as U+2028.
+_OUTER = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_TRAILING_SEPARATORS = "(" + SEPARATOR + r")+\z"
 
 
 def split_researchers(col: Column | str) -> Column:

@@ -13,7 +13,6 @@ replicated per set), and every round then updates all of them at once.
 """
 
 from collections.abc import Sequence
-from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +26,7 @@ from cytospark.functions.geometry import (
     squared_distance,
 )
 from cytospark.schemas import CLUSTER_FEATURES, DEFAULT_K, DEFAULT_ROUNDS
+from cytospark.sources.tables import fresh_output_dir
 
 # Centroids of one fit: ``[(cluster_id, (x1, x2, ...)), ...]``.
 Centres = list[tuple[int, tuple[float, ...]]]
@@ -152,20 +152,19 @@ _ROUND_SETTINGS = {
 }
 
 
-@contextmanager
-def _round_codegen(spark: SparkSession):
-    """Session settings for the tiny per-round aggregates, restored afterwards."""
-    before = {k: spark.conf.get(k, None) for k in _ROUND_SETTINGS}
-    for k, v in _ROUND_SETTINGS.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+def round_points(points: DataFrame, columns: Sequence[str], features: Sequence[str] = CLUSTER_FEATURES) -> DataFrame:
+    """The points with finite features, cached in a session that suits the rounds.
+
+    They pass through the shared folder, because a DataFrame runs with the
+    settings of the session that made it. The caller's session keeps its own.
+    """
+    finite = points.where(all_finite(features)).select(*columns)
+    path = fresh_output_dir(points.sparkSession, "fit-points")
+    finite.write.parquet(path)
+    session = points.sparkSession.newSession()
+    for name, value in _ROUND_SETTINGS.items():
+        session.conf.set(name, value)
+    return session.read.schema(finite.schema).parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def needs_checks(centres: CentreSets) -> bool:
@@ -190,37 +189,38 @@ def kmeans_fit(
     features: Sequence[str] = CLUSTER_FEATURES,
     group: str | None = None,
     until_stable: bool = False,
-    persist: bool = True,
+    weight: str | None = None,
+    ready: bool = False,
 ) -> KMeansFit:
     """Run Lloyd's algorithm for ``rounds`` rounds (no convergence test).
 
     Points with a null, NaN or infinite feature take no part. With
     ``until_stable`` the fit stops after the first round whose assignment
-    equals the previous round's, with ``rounds`` as the limit.
+    equals the previous round's, with ``rounds`` as the limit. ``weight``
+    names a column that says how many times each point counts. ``ready``
+    points come from ``round_points`` and stay cached.
     """
     _check_positive("rounds", rounds)
     keys = [group] if group else []
-    pts = points.where(all_finite(features)).select(*keys, *features)
-    if persist:
-        pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    pts = points if ready else round_points(points, [*keys, *features, *([weight] if weight else [])], features)
+    times = F.col(weight) if weight else F.lit(1)
     centres: CentreSets = {k: list(v) for k, v in init.items()}
     previous: CentreSets | None = None
     done = 0
     try:
         for _ in range(int(rounds)):
             label = label_column(features, centres, group, checked=needs_checks(centres))
-            aggs = [F.count(F.lit(1)).alias("_n")]
-            aggs += [F.sum(f).alias(f"_s{i}") for i, f in enumerate(features)]
+            aggs = [F.sum(times).alias("_n")]
+            aggs += [F.sum(F.col(f) * times if weight else f).alias(f"_s{i}") for i, f in enumerate(features)]
             if until_stable and previous is not None:
                 moved = label != label_column(features, previous, group, checked=needs_checks(previous))
                 aggs.append(F.sum(moved.cast("long")).alias("_moved"))
-            with _round_codegen(pts.sparkSession):
-                rows = (
-                    pts.groupBy(*keys, label.alias("cluster_id"))
-                    .agg(*aggs)
-                    .where(F.col("cluster_id") != NOISE_ID)
-                    .collect()
-                )
+            rows = (
+                pts.groupBy(*keys, label.alias("cluster_id"))
+                .agg(*aggs)
+                .where(F.col("cluster_id") != NOISE_ID)
+                .collect()
+            )
             updated: CentreSets = {}
             moved_total = 0
             for row in rows:
@@ -238,7 +238,7 @@ def kmeans_fit(
             if stable:
                 break
     finally:
-        if persist:
+        if not ready:
             pts.unpersist()
     return KMeansFit(centres, done)
 
@@ -303,6 +303,7 @@ def cluster_report(
     features: Sequence[str] = CLUSTER_FEATURES,
     group: str | None = None,
     legacy_order: bool = False,
+    weight: str | None = None,
 ) -> ClusterResult:
     """Fit, label, count and report, in that order.
 
@@ -311,23 +312,22 @@ def cluster_report(
     The report lists each final centroid that labels at least one point, with
     its size and its final coordinates. The finite points stay cached from the
     first round to the final count, which is one more aggregate of at most k
-    rows per task; ``labelled`` is left lazy for callers that save it.
+    rows per task; ``labelled`` is left lazy for callers that save it. With
+    ``weight``, a column of whole numbers, each point counts that many times.
     """
     spark = points.sparkSession
     start = collect_centres(init, features, group)
     keys = [group] if group else []
-    finite = points.where(all_finite(features)).select(*keys, *features)
-    finite = finite.persist(StorageLevel.MEMORY_AND_DISK)
+    finite = round_points(points, [*keys, *features, *([weight] if weight else [])], features)
     try:
-        fit = kmeans_fit(finite, start, rounds, features, group, persist=False)
+        fit = kmeans_fit(finite, start, rounds, features, group, weight=weight, ready=True)
         label = label_column(features, fit.centres, group, checked=needs_checks(fit.centres))
-        with _round_codegen(spark):
-            sizes = (
-                finite.groupBy(*keys, label.alias("cluster_id"))
-                .agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("cluster_id") != NOISE_ID)
-                .collect()
-            )
+        sizes = (
+            finite.groupBy(*keys, label.alias("cluster_id"))
+            .agg(F.sum(weight or F.lit(1)).alias("n"))
+            .where(F.col("cluster_id") != NOISE_ID)
+            .collect()
+        )
     finally:
         finite.unpersist()
     group_type = points.schema[group].dataType if group else T.StringType()

@@ -220,19 +220,19 @@ def explode_residuals(lists: DataFrame, key: str = "cluster_id", value: str = "r
     return lists.select(key, F.explode(value).alias("residual"))
 
 
-def legacy_trim_join_back(
+def legacy_trim_copies(
     scored: DataFrame,
     keep: float = DEFAULT_KEEP,
     key: str = "cluster_id",
     value: str = "residual",
     accuracy: int = BRACKET_ACCURACY,
 ) -> DataFrame:
-    """The original trim: keep the smallest scores as a multiset, then join points back.
+    """The original trim, with the number of ``copies`` it makes of each point.
 
     Per group, the first ``ceil(keep * n)`` values of the ascending score list
     are kept. Every kept copy of a value ``v`` then yields every point of the
     group whose score equals ``v`` (NaN equal to NaN), so ``m`` points sharing
-    a score of which ``r`` copies are kept give ``r * m`` rows.
+    a score of which ``r`` copies are kept come with ``copies`` of ``r`` each.
     """
     cols = scored.columns
     brackets = cut_brackets(scored, keep, key, value, accuracy)
@@ -251,8 +251,19 @@ def legacy_trim_join_back(
     )
     copies = j.where(below).select(key, value, F.col("_m").alias("_r")).unionByName(band)
     copies = copies.where(F.col("_r") > 0)
-    joined = scored.join(copies, [key, value], "inner")
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_r").cast("int")))).select(*cols)
+    return scored.join(copies, [key, value], "inner").select(*cols, F.col("_r").alias("copies"))
+
+
+def legacy_trim_join_back(
+    scored: DataFrame,
+    keep: float = DEFAULT_KEEP,
+    key: str = "cluster_id",
+    value: str = "residual",
+    accuracy: int = BRACKET_ACCURACY,
+) -> DataFrame:
+    """The original trim's own output: ``legacy_trim_copies`` with a row for every copy."""
+    kept = legacy_trim_copies(scored, keep, key, value, accuracy)
+    return kept.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("copies")
 
 
 def approx_residual_cut(

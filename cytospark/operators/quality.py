@@ -160,38 +160,30 @@ def researcher_name_variants(experiments: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(
-    arrivals: DataFrame, delay_seconds: int = 3600, block_rows: int = 1 << 20
-) -> DataFrame:
-    """Events that arrived after events acquired more than ``delay_seconds`` later.
-
-    ``arrivals`` holds measurement rows with their arrival position
-    (``_file_time``, ``_file``, ``_row``). For each row, the newest acquisition
-    time among all rows that arrived before it is found with a blockwise
-    running maximum: the rows are cut into blocks of ``block_rows`` arrivals,
-    each block's maximum is aggregated in parallel, a prefix maximum runs over
-    the small table of blocks, and a window inside each block finishes the
-    job. No task ever holds more than one block.
+def late_arrivals(measurements: DataFrame, uploads: DataFrame, delay_seconds: int = 3600) -> DataFrame:
+    """Events uploaded after events of the same instrument acquired more than ``delay_seconds`` later.
+
+    ``uploads`` tells when each acquisition run (a sample's events of one day) arrived and from
+    which instrument; events without a run there have not arrived. Each run is compared with the
+    newest event among the instrument's earlier uploads, ``newest_seen``. That newest event comes
+    from a running maximum over upload days and one within each day, so it needs the runs only, and
+    no task holds more than an instrument's runs of one day or its list of days.
     """
-    order = ["_file_time", "_file", "_block"]
-    rows = arrivals.withColumn("_block", F.floor(F.col("_row") / F.lit(int(block_rows))))
-    blocks = rows.groupBy(*order).agg(F.max("acquired_at").alias("_block_max"))
-    before_block = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before", F.max("_block_max").over(before_block)).drop("_block_max")
-    in_block = Window.partitionBy(*order).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    newest = F.greatest(F.col("_before"), F.max("acquired_at").over(in_block))
-    scored = rows.join(blocks, order, "inner").withColumn("newest_seen", newest)
+    run = ["sample_id", "acquired_on"]
+    events = measurements.select("sample_id", "event_no", "acquired_at", F.to_date("acquired_at").alias("acquired_on"))
+    newest = events.groupBy(*run).agg(F.max("acquired_at").alias("newest"))
+    runs = uploads.join(newest, run).withColumn("upload_day", F.to_date("uploaded_at"))
+
+    day = ["instrument", "upload_day"]
+    earlier_days = Window.partitionBy("instrument").orderBy("upload_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = runs.groupBy(*day).agg(F.max("newest").alias("newest"))
+    days = days.select(*day, F.max("newest").over(earlier_days).alias("before_day"))
+    # Runs uploaded at the same moment are not before each other.
+    micros = F.timestamp_diff("MICROSECOND", F.col("upload_day").cast("timestamp_ntz"), F.col("uploaded_at"))
+    earlier = Window.partitionBy(*day).orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_at", micros).withColumn("_in_day", F.max("newest").over(earlier)).join(days, day)
+    runs = runs.select(*run, "instrument", "uploaded_at", F.greatest("before_day", "_in_day").alias("newest_seen"))
+
     delay = F.timestamp_diff("MICROSECOND", F.col("acquired_at"), F.col("newest_seen"))
-    return (
-        scored.withColumn("_delay", delay)
-        .where(F.col("_delay") > F.lit(int(delay_seconds) * 1000000))
-        .withColumn("delay_seconds", F.col("_delay") / F.lit(1e6))
-        .select(
-            "sample_id",
-            "event_no",
-            "acquired_at",
-            F.col("_row").alias("arrival_row"),
-            "newest_seen",
-            "delay_seconds",
-        )
-    )
+    late = events.join(runs, run).withColumn("delay_seconds", delay / F.lit(1e6))
+    return late.where(F.col("delay_seconds") > delay_seconds).drop("acquired_on")

@@ -60,9 +60,7 @@ def quota_per_group(
     quotas: DataFrame,
     key: str = "sample_id",
     order: Sequence[str] = ("event_no", "acquired_at"),
-    large_group_rows: int = 1_000_000,
-    grid: int = 2000,
-    accuracy: int = 100000,
+    block: int = 10_000,
 ) -> DataFrame:
     """Keep the first ``last_index + 1`` rows of every group, quota taken by key.
 
@@ -70,73 +68,28 @@ def quota_per_group(
     group with fewer rows keeps them all. Rows tied on every ``order`` column
     are interchangeable.
 
-    Groups of at most ``large_group_rows`` rows are ranked with a window, so
-    no window task holds more than that. A larger group (the bead sample
-    holds a tenth of all events) is never ranked whole: quantile sketches of
-    its first ``order`` column, merged map-side, give a ``grid`` of cut
-    candidates; an exact count per group proves the bracket around the cut
-    (a group whose bracket cannot be proven is ranked whole); rows below the
-    bracket are kept as they stream by and only the rows inside it are
-    ranked. Everything stays in Spark; only the size of the largest group
-    reaches the driver, to skip the sketch scans when no group is large.
+    The first ``order`` column, a whole number, cuts every group into blocks
+    of ``block`` consecutive values. Rows are counted per block, and a running
+    sum over this small table finds the block that holds each group's cut.
+    Blocks before it are kept as they stream by, and only the rows of that
+    one block are ranked, so a group of any size never meets in one task.
     """
-    first = order[0]
-    q = sample_quota(quotas, key)
-    rows = df.join(q, key, "inner")
-    sizes = rows.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"), F.max("last_index").alias("_last")
-    ).withColumn("_need", F.least(F.col("_n"), F.greatest(F.col("_last") + 1, F.lit(0))))
-    sizes = sizes.select(key, "_n", "_need").where(F.col("_need") > 0)
-    w = Window.partitionBy(key).orderBy(*_order(order))
-
-    def ranked(part: DataFrame, limit: Column) -> DataFrame:
-        return part.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= limit)
-
-    small = sizes.where(F.col("_n") <= F.lit(int(large_group_rows)))
-    kept_small = ranked(rows.join(small, key, "inner"), F.col("_need"))
-
-    cols = df.columns
-    largest = sizes.agg(F.max("_n")).first()[0]
-    if largest is None or largest <= large_group_rows:
-        return kept_small.select(*cols)
-
-    large = sizes.where(F.col("_n") > F.lit(int(large_group_rows)))
-    big_rows = rows.join(large, key, "inner")
-    fractions = [i / grid for i in range(grid + 1)]
-    sketches = big_rows.groupBy(key).agg(
-        F.percentile_approx(F.col(first), fractions, accuracy).alias("_q")
-    )
-    slack = 2.0 / accuracy
-    frac = F.col("_need").cast("double") / F.col("_n").cast("double")
-    lo_i = F.greatest(F.floor((frac - F.lit(slack)) * F.lit(grid)).cast("int"), F.lit(0))
-    hi_i = F.least(F.ceil((frac + F.lit(slack)) * F.lit(grid)).cast("int"), F.lit(grid))
-    brackets = sketches.join(large, key).select(
-        key,
-        "_need",
-        F.element_at("_q", lo_i + 1).alias("_lo"),
-        F.element_at("_q", hi_i + 1).alias("_hi"),
-    )
-    v = F.col(first)
-    # Nulls sort last, so they always belong to the ranked band.
-    inside = v.isNull() | ((v >= F.col("_lo")) & (v <= F.col("_hi")))
-    with_b = big_rows.drop("_need").join(brackets, key, "inner")
-    checks = with_b.groupBy(key).agg(
-        F.sum((v < F.col("_lo")).cast("long")).alias("_below"),
-        F.sum(inside.cast("long")).alias("_inside"),
-    )
-    proven = checks.join(brackets.select(key, "_need"), key).select(
-        key,
-        F.col("_below"),
-        ((F.col("_below") < F.col("_need")) & (F.col("_need") <= F.col("_below") + F.col("_inside"))).alias("_ok"),
-    )
-    judged = with_b.join(proven, key, "inner")
-    keep_below = judged.where(F.col("_ok") & (v < F.col("_lo")))
-    band = judged.where(~F.col("_ok") | inside)
-    kept_band = ranked(
-        band, F.col("_need") - F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0))
-    )
-    return (
-        kept_small.select(*cols)
-        .unionByName(keep_below.select(*cols))
-        .unionByName(kept_band.select(*cols))
+    first = F.col(order[0])
+    # Nulls sort last, so they form the last block.
+    numbered = df.withColumn("_block", F.coalesce(F.floor(first / block), F.lit(2**63 - 1)))
+    wanted = sample_quota(quotas, key).where(F.col("last_index") >= 0)
+    before = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        numbered.groupBy(key, "_block")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .join(wanted, key)
+        .withColumn("_left", F.col("last_index").cast("long") + 1 - F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        .where(F.col("_left") > 0)
+        .select(key, "_block", "_n", "_left")
     )
+    whole = numbered.join(blocks.where(F.col("_n") <= F.col("_left")), [key, "_block"], "left_semi")
+    cut = numbered.join(blocks.where(F.col("_n") > F.col("_left")), [key, "_block"])
+    within = Window.partitionBy(key, "_block").orderBy(*_order(order))
+    cut = cut.withColumn("_rn", F.row_number().over(within)).where(F.col("_rn") <= F.col("_left"))
+    return whole.select(*df.columns).unionByName(cut.select(*df.columns))
+

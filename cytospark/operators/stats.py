@@ -122,11 +122,12 @@ def approx_distinct_samples_per_researcher(experiments: DataFrame, lg_entries: i
     A theta sketch per researcher merges map-side, so a researcher on a third
     of all samples ships one sketch per task instead of its pairs. It counts
     exactly up to ``2 ** lg_entries`` distinct samples and estimates beyond,
-    with a relative standard error of about ``2 ** (-lg_entries / 2)``.
+    with a relative standard error of about ``2 ** (-lg_entries / 2)``. Ids are
+    hashed first, because sketches skip empty strings.
     """
     pairs = researcher_sample_pairs(experiments)
     return pairs.groupBy("researcher").agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg("sample_id", lg_entries))
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("sample_id"), lg_entries))
         .cast("long")
         .alias("n_samples")
     )

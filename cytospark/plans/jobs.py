@@ -19,7 +19,6 @@ Run one from the command line, for example::
 import argparse
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +27,7 @@ from cytospark.operators.kmeans import ClusterResult, cluster_report, seed_centr
 from cytospark.operators.outliers import (
     euclidean_residuals,
     legacy_residuals,
-    legacy_trim_join_back,
+    legacy_trim_copies,
     trim_outliers,
 )
 from cytospark.operators.summary import researcher_totals
@@ -48,7 +47,7 @@ from cytospark.sources.csv import (
     write_csv,
     write_sorted_tsv,
 )
-from cytospark.sources.tables import shared_dir
+from cytospark.sources.tables import saved
 
 
 def _check_positive(name: str, value: int) -> None:
@@ -56,6 +55,19 @@ def _check_positive(name: str, value: int) -> None:
         raise ValueError(f"{name} must be at least 1, got {value}")
 
 
+def _write_mode(spark: SparkSession, overwrite: bool, *outputs: str) -> str:
+    """The write mode, after making sure that no output is in the way of hours of work."""
+    if len(set(outputs)) < len(outputs):
+        raise ValueError("every output needs a location of its own")
+    if overwrite:
+        return "overwrite"
+    for path in outputs:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        if place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+            raise FileExistsError(f"{path} exists; ask for overwriting to replace it")
+    return "errorifexists"
+
+
 def summarize(
     spark: SparkSession,
     measurements_path: str,
@@ -63,18 +75,21 @@ def summarize(
     totals_out: str,
     report_out: str,
     bounds=BOUNDS,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Researcher totals from the two CSV exports, written twice.
 
     ``totals_out`` gets headerless ``researcher,n_measurements`` lines in no
     particular order; ``report_out`` the same rows tab-separated, largest
-    total first. Returns the totals.
+    total first. Existing outputs stop the job before it starts, unless
+    ``overwrite`` replaces them. Returns the totals.
     """
+    mode = _write_mode(spark, overwrite, totals_out, report_out)
     m = read_measurements_csv(spark, measurements_path, mask=MEASUREMENT_SCATTER_MASK)
     e = read_experiments_csv(spark, experiments_path)
-    totals = researcher_totals(m, e, bounds).persist(StorageLevel.MEMORY_AND_DISK)
-    write_csv(totals, totals_out)
-    write_sorted_tsv(totals, report_out, [F.desc("n_measurements"), F.asc("researcher")])
+    totals = saved(researcher_totals(m, e, bounds), "researcher-totals")
+    write_csv(totals, totals_out, mode=mode)
+    write_sorted_tsv(totals, report_out, [F.desc("n_measurements"), F.asc("researcher")], mode=mode)
     return totals
 
 
@@ -96,31 +111,35 @@ def cluster(
     seed: int = 42,
     legacy_order: bool = False,
     bounds=BOUNDS,
+    overwrite: bool = False,
 ) -> ClusterResult:
     """The cluster job over the instrument's CSV export.
 
     Starts from ``init`` or, by default, from ``k`` seeded centroids in the
     marker box. Writes the report, every labelled point (-1 included) and the
-    final centroids as headerless CSV, and the report sorted by cluster id as
-    TSV.
+    final centroids as headerless CSV, and the report sorted by cluster id
+    (as text with ``legacy_order``) as TSV. Existing outputs stop the job
+    before it starts, unless ``overwrite`` replaces them.
     """
     _check_positive("k", k)
     _check_positive("rounds", rounds)
+    mode = _write_mode(spark, overwrite, report_out, report_sorted_out, labelled_out, centroids_out)
     m = read_measurements_csv(spark, measurements_path, mask=MEASUREMENT_CLUSTER_MASK)
     start = init if init is not None else seed_centroids(spark, k, seed=seed)
     result = cluster_report(cluster_points(m, bounds), start, rounds, legacy_order=legacy_order)
-    write_csv(result.labelled.select("cluster_id", *CLUSTER_FEATURES), labelled_out)
-    write_csv(result.centroids, centroids_out)
-    write_report(result.report, report_out, report_sorted_out, legacy_order)
+    write_csv(result.labelled.select("cluster_id", *CLUSTER_FEATURES), labelled_out, mode=mode)
+    write_csv(result.centroids, centroids_out, mode=mode)
+    write_report(result.report, report_out, report_sorted_out, legacy_order, mode)
     return result
 
 
-def write_report(report: DataFrame, report_out: str, report_sorted_out: str, legacy_order: bool = False) -> None:
+def write_report(
+    report: DataFrame, report_out: str, report_sorted_out: str, legacy_order: bool = False, mode: str = "errorifexists"
+) -> None:
     """Write a cluster report unsorted as CSV and sorted by cluster id as TSV."""
-    report = report.persist(StorageLevel.MEMORY_AND_DISK)
-    write_csv(report, report_out)
+    write_csv(report, report_out, mode=mode)
     key = F.col("cluster_id").cast("string") if legacy_order else F.col("cluster_id")
-    write_sorted_tsv(report, report_sorted_out, [key])
+    write_sorted_tsv(report, report_sorted_out, [key], mode=mode)
 
 
 def recluster_points(
@@ -130,20 +149,20 @@ def recluster_points(
     legacy: bool = False,
     features: Sequence[str] = CLUSTER_FEATURES,
 ) -> DataFrame:
-    """The points the recluster job fits: each cluster without its farthest tenth.
+    """The points the recluster job fits, each cluster without its farthest tenth, with ``copies``.
 
     By default each cluster keeps exactly ``ceil(keep * n)`` points by
     Euclidean distance to its centroid, ties broken by coordinates. With
     ``legacy`` the original score (wrong axis) and its duplicate-producing
-    join-back are used instead.
+    join-back are used instead; a repeated point is one row with its number
+    of copies. The trim reads its scores several times, so they are written to
+    the shared folder once.
     """
+    score = legacy_residuals if legacy else euclidean_residuals
+    scored = saved(score(labelled, centroids, features), "scored-points")
     if legacy:
-        scored = legacy_residuals(labelled, centroids, features)
-        kept = legacy_trim_join_back(scored, keep)
-    else:
-        scored = euclidean_residuals(labelled, centroids, features)
-        kept = trim_outliers(scored, keep)
-    return kept.select(*features)
+        return legacy_trim_copies(scored, keep).select(*features, "copies")
+    return trim_outliers(scored, keep).select(*features, F.lit(1).cast("long").alias("copies"))
 
 
 def recluster_report(
@@ -154,16 +173,9 @@ def recluster_report(
     keep: float = DEFAULT_KEEP,
     legacy: bool = False,
 ) -> ClusterResult:
-    """Trim, then fit again from ``init`` and report; ids are unrelated to the saved ones.
-
-    The trimmed points are checkpointed to the shared folder, so the fit's
-    rounds and the final labelling read them back instead of repeating the
-    trim, and a lost executor does not send the job back to the trim.
-    """
-    spark = labelled.sparkSession
-    shared_dir(spark)
-    points = recluster_points(labelled, centroids, keep, legacy).checkpoint(eager=True)
-    return cluster_report(points, init, rounds, legacy_order=legacy)
+    """Trim, then fit again from ``init`` and report; ids are unrelated to the saved ones."""
+    points = recluster_points(labelled, centroids, keep, legacy)
+    return cluster_report(points, init, rounds, legacy_order=legacy, weight="copies" if legacy else None)
 
 
 def recluster(
@@ -178,15 +190,21 @@ def recluster(
     keep: float = DEFAULT_KEEP,
     legacy: bool = False,
     seed: int = 42,
+    overwrite: bool = False,
 ) -> ClusterResult:
-    """The recluster job over the cluster job's headerless CSV outputs."""
+    """The recluster job over the cluster job's headerless CSV outputs.
+
+    Existing outputs stop the job before it starts, unless ``overwrite``
+    replaces them.
+    """
     _check_positive("k", k)
     _check_positive("rounds", rounds)
+    mode = _write_mode(spark, overwrite, report_out, report_sorted_out)
     labelled = read_points_csv(spark, labelled_path)
     centroids = read_points_csv(spark, centroids_path)
     start = init if init is not None else seed_centroids(spark, k, seed=seed)
     result = recluster_report(labelled, centroids, start, rounds, keep, legacy)
-    write_report(result.report, report_out, report_sorted_out, legacy)
+    write_report(result.report, report_out, report_sorted_out, legacy, mode)
     return result
 
 
@@ -211,6 +229,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     r.add_argument("report_sorted_out")
     r.add_argument("--keep", type=float, default=DEFAULT_KEEP)
     r.add_argument("--legacy", action="store_true")
+    c.add_argument("--text-order", action="store_true", help="sort cluster ids as text (1, 10, 2)")
+    for p in (s, c, r):
+        p.add_argument("--overwrite", action="store_true", help="replace existing outputs")
     for p in (c, r):
         p.add_argument("--k", type=int, default=DEFAULT_K)
         p.add_argument("--rounds", type=int, default=DEFAULT_ROUNDS)
@@ -218,16 +239,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"cytospark-{args.job}").getOrCreate()
     if args.job == "summarize":
-        summarize(spark, args.measurements, args.experiments, args.totals_out, args.report_out)
+        summarize(spark, args.measurements, args.experiments, args.totals_out, args.report_out, overwrite=args.overwrite)
     elif args.job == "cluster":
         cluster(
             spark, args.measurements, args.report_out, args.report_sorted_out,
             args.labelled_out, args.centroids_out, k=args.k, rounds=args.rounds, seed=args.seed,
+            legacy_order=args.text_order, overwrite=args.overwrite,
         )
     else:
         recluster(
             spark, args.labelled, args.centroids, args.report_out, args.report_sorted_out,
             k=args.k, rounds=args.rounds, keep=args.keep, legacy=args.legacy, seed=args.seed,
+            overwrite=args.overwrite,
         )
 
 

@@ -8,11 +8,9 @@ write under a fresh folder in the session's shared folder and return what
 they wrote, read back.
 """
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytospark.functions.geometry import all_finite
 from cytospark.operators import gating, kmeans, layout, outliers, quality, ranking, stats, summary
 from cytospark.plans import jobs
 from cytospark.schemas import CLUSTER_FEATURES, MEASUREMENT_SCHEMA
@@ -142,10 +140,10 @@ def _fit_sets(spark, sf_dir, sets):
     initial = tables.initial_centroids(spark, sf_dir).where(F.col("init_set").isin(list(sets)))
     start = kmeans.collect_centres(initial, group="init_set")
     start = {s: start.get(s, []) for s in sets}
-    base = _points(spark, sf_dir).where(all_finite(CLUSTER_FEATURES)).persist(StorageLevel.MEMORY_AND_DISK)
+    base = kmeans.round_points(_points(spark, sf_dir), CLUSTER_FEATURES)
     try:
         points = kmeans.replicate_per_set(base, sets)
-        fit = kmeans.kmeans_fit(points, start, group="init_set", persist=False)
+        fit = kmeans.kmeans_fit(points, start, group="init_set", ready=True)
         costs = kmeans.fit_cost(points, fit.centres, group="init_set").collect()
     finally:
         base.unpersist()
@@ -358,8 +356,8 @@ def researcher_name_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Events that arrived more than an hour after newer events of the export."""
-    return quality.late_arrivals(tables.measurements_in_arrival_order(spark, sf_dir))
+    """Events uploaded after events of the same instrument that are over an hour newer."""
+    return quality.late_arrivals(_measurements(spark, sf_dir), tables.uploads(spark, sf_dir))
 
 
 def researcher_totals_canonical(spark: SparkSession, sf_dir: str) -> DataFrame:

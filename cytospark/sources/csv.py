@@ -10,7 +10,7 @@ write new folders and replace an existing one only when asked to.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,18 +41,6 @@ _READ_OPTIONS = {
     **_DOUBLE_OPTIONS,
 }
 
-_WRITE_OPTIONS = {
-    "header": False,
-    "quote": "",
-    "nullValue": "",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "lineSep": "\n",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    **_DOUBLE_OPTIONS,
-}
-
 # Column masks of the original readers: 1 keeps the column at that position.
 MEASUREMENT_SCATTER_MASK = "11100000000000000"
 MEASUREMENT_CLUSTER_MASK = "11101011000000000"
@@ -160,6 +148,18 @@ def scan_text_lines(
     )
 
 
+def _field(df: DataFrame, name: str) -> Column:
+    """A column as it stands in a line: nulls as nothing, times with six decimals, text unchanged."""
+    text = F.col(name).cast("string")
+    if isinstance(df.schema[name].dataType, T.TimestampNTZType):
+        text = F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(F.concat(text, F.lit(".000000")))
+    return F.coalesce(text, F.lit(""))
+
+
+def _write_lines(df: DataFrame, path: str, sep: str, mode: str) -> None:
+    df.select(F.concat_ws(sep, *[_field(df, c) for c in df.columns])).write.mode(mode).text(path)
+
+
 def write_csv(
     df: DataFrame,
     path: str,
@@ -167,16 +167,15 @@ def write_csv(
     single_file: bool = False,
     mode: str = "errorifexists",
 ) -> None:
-    """Write headerless, unquoted, ``\\n``-terminated lines to a new folder ``path``.
+    """Write headerless ``\\n``-terminated lines to a new folder ``path``, every field as it is.
 
-    ``mode="overwrite"`` replaces an existing folder instead; callers pass it
-    only for folders they own. The write is parallel unless ``single_file``
-    asks for one output file, which funnels every row through one task and
-    suits only small outputs.
+    Nothing is quoted or escaped, so text that holds ``sep`` or a line break
+    reads back as more fields or lines. ``mode="overwrite"`` replaces an
+    existing folder instead; callers pass it only for folders they own. The
+    write is parallel unless ``single_file`` asks for one output file, which
+    funnels every row through one task and suits only small outputs.
     """
-    if single_file:
-        df = df.coalesce(1)
-    df.write.mode(mode).options(sep=sep, **_WRITE_OPTIONS).csv(path)
+    _write_lines(df.coalesce(1) if single_file else df, path, sep, mode)
 
 
 def write_sorted_tsv(
@@ -187,6 +186,26 @@ def write_sorted_tsv(
     The global sort range-partitions the rows, so the part files, read in name
     order, list the report in order.
     """
-    df.orderBy(*order).write.mode(mode).options(
-        sep="\t", **_WRITE_OPTIONS
-    ).csv(path)
+    _write_lines(df.orderBy(*order), path, "\t", mode)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a text folder in order, numbered from 1: ``line_no, line``.
+
+    Part files follow each other by name. Lines end at line feeds only. Lines
+    are counted per file first, so files are numbered side by side.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    # Each file of a report is read from its start in one piece or in order of its pieces.
+    placed = lines.select(
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_piece"),
+        F.monotonically_increasing_id().alias("_at"),
+        F.col("value").alias("line"),
+    )
+    pieces = placed.groupBy("_file", "_piece").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file", "_piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select("_file", "_piece", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_file", "_piece").orderBy("_at")
+    numbered = placed.withColumn("_nth", F.row_number().over(within)).join(pieces, ["_file", "_piece"])
+    return numbered.select((F.col("_before") + F.col("_nth")).alias("line_no"), "line")

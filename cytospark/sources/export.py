@@ -14,18 +14,20 @@ def write_day_partitioned(
 ) -> None:
     """Write events under ``path/day=YYYY-MM-DD/``, one sub-folder per acquisition day.
 
-    By default there is no shuffle: every task writes one file per day it
-    holds. On a large cluster that means tasks times days small files, so
-    ``files_per_day`` instead shuffles rows to ``files_per_day`` writers per
-    day, picked by a hash of the row (deterministic, so a retried task writes
-    the same rows). The folder must be new unless ``mode="overwrite"``, which
-    replaces only the days present in the new data and leaves the other days
-    in the folder as they are.
+    Rows are brought together by day first, so a day gets few files however
+    many tasks hold its rows: Spark splits days that are too large for one
+    writer and merges small ones. ``files_per_day`` asks for that many writers
+    per day instead, picked by a hash of the row (deterministic, so a retried
+    task writes the same rows). The folder must be new unless
+    ``mode="overwrite"``, which replaces only the days present in the new data
+    and leaves the other days in the folder as they are.
     """
     with_day = events.withColumn("day", F.to_date("acquired_at"))
     if files_per_day:
         salt = F.pmod(F.xxhash64(*events.columns), F.lit(int(files_per_day)))
         with_day = with_day.repartition("day", salt)
+    else:
+        with_day = with_day.hint("rebalance", "day")
     (
         with_day.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")

@@ -16,20 +16,6 @@ def measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "measurements")
 
 
-def measurements_in_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measurements with their arrival position: ``_file`` and ``_row`` (row index in the file).
-
-    Files are ordered by modification time, then path; rows by their index.
-    """
-    df = spark.read.parquet(os.path.join(data_dir, "measurements.parquet"))
-    return df.select(
-        "*",
-        F.col("_metadata.file_modification_time").alias("_file_time"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
-    )
-
-
 def experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "experiments")
 
@@ -38,6 +24,10 @@ def sample_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sample_quotas")
 
 
+def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "uploads")
+
+
 def labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved labelled points, with the cluster id as an int."""
     df = read_table(spark, data_dir, "labelled_points")
@@ -84,3 +74,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared folder for one run's output."""
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Later steps then start from files that every executor can read, so losing an executor
+    repeats a read and not the work before it.
+    """
+    path = fresh_output_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

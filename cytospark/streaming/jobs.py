@@ -117,30 +117,15 @@ def valid_counts(spark: SparkSession, input_dir: str, target_dir: str, checkpoin
     update_table(counts, target_dir, checkpoint_dir)
 
 
-def researcher_totals(
-    spark: SparkSession,
-    input_dir: str,
-    experiments: DataFrame,
-    target_dir: str,
-    checkpoint_dir: str,
-    max_files_per_trigger=None,
-    bounds=BOUNDS,
-) -> None:
-    """Running researcher totals: arriving valid events joined to the static sheet.
+def read_researcher_totals(spark: SparkSession, target_dir: str, experiments: DataFrame) -> DataFrame:
+    """Researcher totals as of now, from the running counts that ``valid_counts`` keeps.
 
-    Each event is joined to the names listed on its sample, so every listed
-    name adds one per valid event, as in the batch totals.
+    Names are joined to one count per sample and not to the stream's events, and a corrected
+    experiment sheet takes effect at once.
     """
-    stream = read_measurement_stream(spark, input_dir, max_files_per_trigger)
+    counts = read_latest(spark, target_dir, "sample_id", "n_measurements")
     pairs = researcher_sample_pairs(experiments)
-    totals = (
-        stream.where(valid_scatter_filter(bounds=bounds))
-        .select("sample_id")
-        .join(pairs, "sample_id", "inner")
-        .groupBy("researcher")
-        .agg(F.count(F.lit(1)).alias("n_measurements"))
-    )
-    update_table(totals, target_dir, checkpoint_dir)
+    return pairs.join(counts, "sample_id").groupBy("researcher").agg(F.sum("n_measurements").alias("n_measurements"))
 
 
 def label_events(
@@ -177,6 +162,9 @@ def hourly_counts_with_watermark(
     dropped, so the output is append-only.
     """
     stream = read_measurement_stream(spark, input_dir, max_files_per_trigger)
+    # Hours since 1970 give the stored wall-clock hour back, whatever the session's time zone.
+    hours = F.floor(F.unix_seconds("_w.start") / 3600).cast("int")
+    hour_start = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hours)
     counts = (
         stream.where(valid_scatter_filter(bounds=bounds))
         .withColumn("_event_time", wall_clock_instant("acquired_at"))
@@ -184,9 +172,8 @@ def hourly_counts_with_watermark(
         .groupBy(
             "sample_id",
             F.window("_event_time", "1 hour").alias("_w"),
-            F.date_trunc("hour", "acquired_at").cast("timestamp_ntz").alias("window_start"),
         )
         .agg(F.count(F.lit(1)).alias("n_events"))
-        .select("sample_id", "window_start", "n_events")
+        .select("sample_id", hour_start.alias("window_start"), "n_events")
     )
     append_to_table(counts, target_dir, checkpoint_dir)

@@ -31,6 +31,8 @@ SPLIT_CASES = [
     ("A;\tB", ["A", "B"]),
     ("A;\t\tB", ["A", "\tB"]),
     ("  ;  ", []),
+    ("A;\u0085", ["A", "\u0085"]),
+    ("A \u2028", ["A \u2028"]),
 ]
 
 

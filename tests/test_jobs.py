@@ -93,3 +93,37 @@ def test_command_line_entry_point(spark, exports):
     assert report and counts == sorted(counts, reverse=True)
     with pytest.raises(SystemExit):
         jobs.main(["cluster", m])
+
+
+def raw(folder):
+    """All bytes of a text output, part files in name order."""
+    parts = sorted(x for x in os.listdir(folder) if x.startswith("part-"))
+    return b"".join(open(os.path.join(folder, p), "rb").read() for p in parts)
+
+
+def test_jobs_run_again_only_when_asked(spark, scratch):
+    """Names with a quote and a tab stand in the files as they are. They are made up for the test."""
+    m, e = os.path.join(scratch, "m.csv"), os.path.join(scratch, "e.csv")
+    with open(m, "w") as f:
+        f.write("h\n" + "".join(f"s{i % 2},{5 + i},9,1,{i}.5,1,{i}.25,1,0.5{',1' * 5},A1,{i},2025-02-03 04:05:06\n" for i in range(9)))
+    with open(e, "w") as f:
+        f.write('h\ns0,a,b,c,d,2025-02-03,n,"An;B\tC\ns1,a,b,c,d,2025-02-03,n,B\tC\n')
+    out = [os.path.join(scratch, x) for x in "abcdef"]
+    runs = [
+        lambda **o: jobs.summarize(spark, m, e, out[0], out[1], **o),
+        lambda **o: jobs.cluster(spark, m, *out[2:], k=2, rounds=2, **o),
+    ]
+    for run in runs:
+        run()
+        before = {p: raw(p) for p in out if os.path.exists(p)}
+        with pytest.raises(FileExistsError):
+            run()
+        run(overwrite=True)
+        assert {p: raw(p) for p in before} == before
+    assert raw(out[1]) == b'B\tC\t9\n"An\t5\n'
+    assert sorted(raw(out[0]).splitlines()) == [b'"An,5', b"B\tC,9"]
+    again = [os.path.join(scratch, x) for x in "gh"]
+    for overwrite in (False, True):
+        jobs.recluster(spark, out[4], out[5], *again, k=2, rounds=2, overwrite=overwrite)
+    with pytest.raises(ValueError):
+        jobs.summarize(spark, m, e, out[0], out[0], overwrite=True)

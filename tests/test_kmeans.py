@@ -174,3 +174,36 @@ def test_per_tissue_reports_equal_separate_reports(spark):
         alone = kmeans.cluster_report(pts, init).report.collect()
         want = {(t, r["cluster_id"]): tuple(r)[1:] for r in alone}
         assert {k: v for k, v in got.items() if k[0] == t} == want
+
+
+def test_a_fit_leaves_the_session_settings_alone(spark):
+    import threading
+
+    names = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled", "spark.sql.codegen.wholeStage"]
+    seen, over = set(), threading.Event()
+
+    def watch():
+        while not over.is_set():
+            seen.add(tuple(spark.conf.get(n) for n in names))
+
+    watcher = threading.Thread(target=watch)
+    watcher.start()
+    try:
+        points = spark.createDataFrame([(float(i), 0.0, 1.0) for i in range(50)], "ly6c double, cd11b double, sca1 double")
+        kmeans.kmeans_fit(points, {None: [(1, (0.0, 0.0, 0.0)), (2, (40.0, 0.0, 0.0))]}, rounds=3)
+    finally:
+        over.set()
+        watcher.join()
+    assert len(seen) == 1
+
+
+def test_weights_count_as_copies(spark):
+    rows = [(float(i), i % 3 * 1.5, 1.0, i % 4) for i in range(40)]
+    points = spark.createDataFrame(rows, "ly6c double, cd11b double, sca1 double, times int")
+    points = points.where("times > 0")
+    copies = points.withColumn("n", F.expr("explode(sequence(1, times))"))
+    init = spark.createDataFrame([(1, 0.0, 0.0, 0.0), (2, 30.0, 0.0, 0.0)], "cluster_id int, ly6c double, cd11b double, sca1 double")
+    got = kmeans.cluster_report(points, init, 4, weight="times").report.collect()
+    want = kmeans.cluster_report(copies, init, 4).report.collect()
+    assert [tuple(r)[:2] for r in got] == [tuple(r)[:2] for r in want]
+    assert all(abs(a - b) < 1e-9 for g, w in zip(got, want) for a, b in zip(g[2:], w[2:]))

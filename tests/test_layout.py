@@ -1,18 +1,20 @@
 """Per-group rankings and physical placement."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from cytospark.operators import layout, ranking
 
 # Small key/value rows made up for the test.
-PAIRS = [(1, 2), (1, 3), (1, 5), (2, 7), (2, 9), (2, 10)]
+PAIRS = [(4, 31), (8, 12), (4, 18), (8, 50), (8, 44), (4, 77)]
 
 
 def test_bottom_two_per_key(spark):
     df = spark.createDataFrame(PAIRS, "key int, value int")
     got = sorted((r["key"], r["value"]) for r in ranking.bottom_n_per_group(df, "key", ["value"], 2).collect())
-    assert got == [(1, 2), (1, 3), (2, 7), (2, 9)]
+    assert got == [(4, 18), (4, 31), (8, 12), (8, 44)]
 
 
 def test_quota_per_key(spark):
@@ -28,13 +30,13 @@ def test_sort_within_groups_keeps_groups_contiguous(spark):
     rows = [(r["key"], r["value"]) for r in layout.sort_within_groups(df, "key", [F.desc("value")]).collect()]
     keys = [k for k, _ in rows]
     assert keys == sorted(keys)
-    for k in (1, 2):
+    for k in (4, 8):
         vals = [v for kk, v in rows if kk == k]
         assert vals == sorted(vals, reverse=True)
 
 
 def test_range_partition_descending(spark):
-    df = spark.createDataFrame([(1, "a"), (1, "b"), (3, "c"), (1, "d"), (5, "e"), (6, "f")] * 4, "key int, label string")
+    df = spark.createDataFrame([(i, label) for i, label in enumerate(["kiwi", "plum", "fig", "pear", "lime", "date"])] * 4, "key int, label string")
     out = layout.partition_by_range(df, 3, "label").collect()
     by_part = {}
     for r in out:
@@ -46,15 +48,15 @@ def test_range_partition_descending(spark):
 
 
 def test_modulo_partition_places_rows_by_remainder(spark):
-    df = spark.createDataFrame([(1, "a"), (1, "b"), (3, "c"), (1, "d"), (5, "e"), (6, "f"), (-1, "g")], "key int, label string")
+    df = spark.createDataFrame([(9, "x"), (14, "y"), (-3, "z"), (20, "x"), (9, "w")], "key int, label string")
     placed = layout.partition_by_modulo(df, 4, "key").withColumn("_actual", F.spark_partition_id()).collect()
     assert all(r["partition_id"] == r["_actual"] for r in placed)
-    assert {r["key"]: r["partition_id"] for r in placed} == {1: 1, 5: 1, 6: 2, 3: 3, -1: 3}
+    assert {r["key"]: r["partition_id"] for r in placed} == {9: 1, 14: 2, -3: 1, 20: 0}
 
 
-@pytest.mark.parametrize("large_group_rows", [1_000_000, 40, 3])
+@pytest.mark.parametrize("block", [10_000, 7, 1])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_quota_downsample_matches_brute_force(spark, folder, large_group_rows):
+def test_quota_downsample_matches_brute_force(spark, folder, block):
     from collections import Counter
 
     from conftest import data_dir
@@ -75,6 +77,14 @@ def test_quota_downsample_matches_brute_force(spark, folder, large_group_rows):
         if sid in best:
             for e, t in sorted(evs)[: max(best[sid] + 1, 0)]:
                 want[(sid, e, t)] += 1
-    kept = ranking.quota_per_group(m, quotas, large_group_rows=large_group_rows, grid=50, accuracy=1000)
+    kept = ranking.quota_per_group(m, quotas, block=block)
     got = Counter(tuple(r) for r in kept.select("sample_id", "event_no", "acquired_at").collect())
     assert got == want
+
+
+def test_quota_reads_the_events_three_times(spark):
+    from conftest import data_dir
+    from cytospark.plans import queries
+
+    plan = queries.quota_downsample(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= len(re.findall(r"Relation \[sample_id#\d+,fsc_a", plan)) <= 4

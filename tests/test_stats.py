@@ -1,6 +1,8 @@
 """Statistics and quality reports against brute-force versions over the test tables."""
 
+import itertools
 import math
+import os
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -8,6 +10,7 @@ import numpy as np
 import pytest
 
 from conftest import data_dir
+from cytospark.operators import stats
 from cytospark.plans import queries
 from cytospark.sources import tables
 
@@ -113,23 +116,38 @@ def test_stats_of_duplicates_partition_the_table(spark):
     assert rejects + queries.valid_events(spark, d).count() == m.count()
 
 
-@pytest.mark.parametrize("block_rows", [1 << 20, 1000])
-def test_late_arrivals_brute_force(spark, block_rows):
+def late_by_brute_force(events, uploads, delay=3600):
+    runs = {(u["sample_id"], u["acquired_on"]): (u["instrument"], u["uploaded_at"]) for u in uploads}
+    arrived = sorted((runs[k][1], runs[k][0], e) for e in events if (k := (e["sample_id"], e["acquired_at"].date())) in runs)
+    newest, late, i = {}, Counter(), 0
+    for at, moment in itertools.groupby(arrived, key=lambda a: a[0]):
+        moment = list(moment)
+        for _, instrument, e in moment:
+            seen = newest.get(instrument)
+            if seen and (seen - e["acquired_at"]).total_seconds() > delay:
+                late[(e["sample_id"], e["event_no"], e["acquired_at"], seen)] += 1
+        for _, instrument, e in moment:
+            newest[instrument] = max(newest.get(instrument, e["acquired_at"]), e["acquired_at"])
+    return late
+
+
+@pytest.mark.parametrize("files", [1, 12])
+def test_late_arrivals_brute_force(spark, scratch, files):
     from cytospark.operators import quality
 
     d = data_dir("odd")
-    a = tables.measurements_in_arrival_order(spark, d)
-    rows = sorted(a.select("_row", "sample_id", "event_no", "acquired_at").collect(), key=lambda r: r["_row"])
-    want, newest = Counter(), None
-    for r in rows:
-        if newest is not None and (newest - r["acquired_at"]).total_seconds() > 3600:
-            want[(r["sample_id"], r["event_no"], r["_row"])] += 1
-        newest = r["acquired_at"] if newest is None else max(newest, r["acquired_at"])
-    got = Counter(
-        (r["sample_id"], r["event_no"], r["arrival_row"])
-        for r in quality.late_arrivals(a, block_rows=block_rows).collect()
-    )
-    assert got == want and want
+    uploads = tables.uploads(spark, d)
+    path = os.path.join(scratch, "events")
+    tables.measurements(spark, d).repartition(files).write.parquet(path)
+    events = spark.read.parquet(path)
+    want = late_by_brute_force(events.select("sample_id", "event_no", "acquired_at").collect(), uploads.collect())
+    got = quality.late_arrivals(events, uploads).select("sample_id", "event_no", "acquired_at", "newest_seen")
+    assert Counter(tuple(r) for r in got.collect()) == want and want
+
+
+def test_empty_sample_ids_are_counted(spark):
+    e = spark.createDataFrame([("", "Ada"), ("s1", "Ada"), ("s1", "Ada")], "sample_id string, researchers string")
+    assert [tuple(r) for r in stats.approx_distinct_samples_per_researcher(e).collect()] == [("Ada", 2)]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

@@ -47,8 +47,8 @@ def test_running_researcher_totals_equal_batch_totals(spark, waves):
     m, feed, scratch = waves
     e = tables.experiments(spark, data_dir("odd"))
     target, ck = os.path.join(scratch, "t"), os.path.join(scratch, "ck")
-    feed(lambda d: jobs.researcher_totals(spark, d, e, target, ck, max_files_per_trigger=1))
-    got = jobs.read_latest(spark, target, "researcher", "n_measurements")
+    feed(lambda d: jobs.valid_counts(spark, d, target, ck, max_files_per_trigger=1))
+    got = jobs.read_researcher_totals(spark, target, e)
     assert_same_rows(rows_of(got), rows_of(summary.researcher_totals(m, e)))
 
 
@@ -69,6 +69,26 @@ def test_watermarked_hourly_counts_never_exceed_batch_counts(spark, waves):
     assert got and all(k in want and n <= want[k] for k, n in got.items())
 
 
+def test_late_rows_are_dropped_and_finished_hours_exact(spark, scratch):
+    """Three files in turn; the second moves the watermark past the hour that the third comes back to."""
+    import datetime
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        target, ck, source = (os.path.join(scratch, x) for x in ("t", "ck", "in"))
+        # 02:30 on this day doesn't exist in Los Angeles.
+        hours = [[(2, 30), (2, 40), (3, 5)], [(9, 0)], [(2, 50), (9, 10)], [(14, 0)]]
+        for times in hours:
+            rows = [("s", 5, 5, i, datetime.datetime(2025, 3, 9, h, m)) for i, (h, m) in enumerate(times)]
+            df = spark.createDataFrame(rows, "sample_id string, fsc_a int, ssc_a int, event_no long, acquired_at timestamp_ntz")
+            df.coalesce(1).write.mode("append").parquet(source)
+            jobs.hourly_counts_with_watermark(spark, source, target, ck)
+        got = sorted((r["window_start"].hour, r["n_events"]) for r in spark.read.parquet(target).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [(2, 2), (3, 1), (9, 2)]
+
+
 def test_wall_clock_instant_keeps_the_stored_hour(spark):
     import datetime
 
