@@ -220,3 +220,67 @@ update_centroids = cluster_means
 def saved_cluster_sizes(labelled: DataFrame) -> DataFrame:
     """Rows per cluster id of a labelled table, -1 included."""
     return labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n_measurements"))
+
+
+def bead_corrected_events(measurements: DataFrame, bead_well: str = "QC", bounds=BOUNDS) -> DataFrame:
+    """Cell events with their clustering markers corrected for instrument drift.
+
+    A day's level of a marker is its mean over the day's calibration beads, and
+    an event is moved by how far the latest level up to its day lies from the
+    mean over all beads. Events before the first level take the first one.
+    Markers that are not finite, or that no bead has, stay as they are. Levels
+    are carried forward over a table with one row per calendar day.
+    """
+    valid = valid_events(measurements, bounds).withColumn("_day", F.to_date("acquired_at"))
+    is_bead = F.coalesce(F.col("well") == bead_well, F.lit(False))
+    beads = valid.where(is_bead)
+    base = beads.agg(*[F.avg(_finite(m)).alias(f"_base_{m}") for m in CLUSTER_FEATURES])
+    levels = valid.groupBy("_day").agg(*[F.avg(F.when(is_bead, _finite(m))).alias(f"_level_{m}") for m in CLUSTER_FEATURES])
+    so_far = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
+    from_here = Window.orderBy("_day").rowsBetween(0, Window.unboundedFollowing)
+    carried = {
+        f"_level_{m}": F.coalesce(
+            F.last(f"_level_{m}", ignorenulls=True).over(so_far), F.first(f"_level_{m}", ignorenulls=True).over(from_here)
+        )
+        for m in CLUSTER_FEATURES
+    }
+    moved = levels.withColumns(carried).join(base)  # the base is a single row
+    shifts = moved.select("_day", *[(F.col(f"_level_{m}") - F.col(f"_base_{m}")).alias(f"_shift_{m}") for m in CLUSTER_FEATURES])
+    corrected = [
+        F.when(is_finite(m) & F.col(f"_shift_{m}").isNotNull(), F.col(m) - F.col(f"_shift_{m}")).otherwise(F.col(m)).alias(m)
+        for m in CLUSTER_FEATURES
+    ]
+    return valid.where(~is_bead).join(shifts, "_day", "left").select("sample_id", "event_no", "acquired_at", *corrected)
+
+
+def population_response_by_treatment(
+    measurements: DataFrame, experiments: DataFrame, centroids: DataFrame, control: str = "vehicle", bounds=BOUNDS
+) -> DataFrame:
+    """Mean share of each saved cluster under every treatment, beside the control arm's.
+
+    Shares are taken per sample over its valid events with finite markers, 0
+    for a cluster without any, and averaged over samples, so each sample counts
+    the same. A sample counts once in every tissue and treatment that its
+    registrations name.
+    """
+    labelled = label_with_centroids(valid_events(measurements, bounds).where(all_finite(CLUSTER_FEATURES)), centroids)
+    counts = labelled.groupBy("sample_id", "cluster_id").agg(F.count(F.lit(1)).alias("_n"))
+    totals = counts.groupBy("sample_id").agg(F.sum("_n").alias("_total"))
+    arms = experiments.where("tissue is not null and treatment is not null").select("sample_id", "tissue", "treatment").distinct()
+    arms = arms.join(totals, "sample_id")
+    sizes = arms.groupBy("tissue", "treatment").agg(F.count(F.lit(1)).alias("n_samples"))
+    shares = arms.join(counts, "sample_id").groupBy("tissue", "treatment", "cluster_id").agg(F.sum(F.col("_n") / F.col("_total")).alias("_sum"))
+    # Every arm has a row for every cluster, of which there are as many as saved centroids.
+    every = sizes.withColumn("cluster_id", F.explode(F.array(*[F.lit(c) for c, _ in collect_centres(centroids)[None]])))
+    means = every.join(shares, ["tissue", "treatment", "cluster_id"], "left").withColumn(
+        "mean_fraction", F.coalesce("_sum", F.lit(0.0)) / F.col("n_samples")
+    )
+    same = Window.partitionBy("tissue", "cluster_id")
+    return means.select(
+        "tissue",
+        "treatment",
+        F.col("cluster_id").cast("int").alias("cluster_id"),
+        "n_samples",
+        "mean_fraction",
+        F.max(F.when(F.col("treatment") == control, F.col("mean_fraction"))).over(same).alias("vehicle_fraction"),
+    )

@@ -128,3 +128,21 @@ def researcher_top_samples(
         .where(F.col("rank") <= n)
         .select("researcher", "rank", "sample_id", "n_measurements")
     )
+
+
+def researcher_collaborations(measurements: DataFrame, experiments: DataFrame, bounds=BOUNDS) -> DataFrame:
+    """Samples and valid events that two researchers have in common.
+
+    Two different names share a sample when both are listed on it, in one
+    registration or in several; repeats and empty names don't count. Names
+    compare exactly, and the smaller one in code point order comes first. A
+    sample lists a few dozen names at most, so its pairs stay few.
+    """
+    listed = researcher_sample_pairs(experiments).where(F.col("researcher") != "").distinct()
+    counted = listed.join(valid_counts_per_sample(measurements, bounds), "sample_id")
+    a = counted.withColumnRenamed("researcher", "researcher_a")
+    b = listed.withColumnRenamed("researcher", "researcher_b")
+    pairs = a.join(b, "sample_id").where(F.col("researcher_a") < F.col("researcher_b"))
+    return pairs.groupBy("researcher_a", "researcher_b").agg(
+        F.count(F.lit(1)).alias("n_samples"), F.sum("n_measurements").alias("n_measurements")
+    )

@@ -87,7 +87,12 @@ def summarize(
     mode = _write_mode(spark, overwrite, totals_out, report_out)
     m = read_measurements_csv(spark, measurements_path, mask=MEASUREMENT_SCATTER_MASK)
     e = read_experiments_csv(spark, experiments_path)
-    totals = saved(researcher_totals(m, e, bounds), "researcher-totals")
+    return write_totals(researcher_totals(m, e, bounds), totals_out, report_out, mode)
+
+
+def write_totals(totals: DataFrame, totals_out: str, report_out: str, mode: str = "errorifexists") -> DataFrame:
+    """Write researcher totals unsorted as CSV and sorted as TSV, computing them once."""
+    totals = saved(totals, "researcher-totals")
     write_csv(totals, totals_out, mode=mode)
     write_sorted_tsv(totals, report_out, [F.desc("n_measurements"), F.asc("researcher")], mode=mode)
     return totals
@@ -127,12 +132,17 @@ def cluster(
     m = read_measurements_csv(spark, measurements_path, mask=MEASUREMENT_CLUSTER_MASK)
     start = init if init is not None else seed_centroids(spark, k, seed=seed)
     result = cluster_report(cluster_points(m, bounds), start, rounds, legacy_order=legacy_order)
-    write_csv(result.labelled.select("cluster_id", *CLUSTER_FEATURES), labelled_out, mode=mode)
-    write_csv(result.centroids, centroids_out, mode=mode)
+    write_clustering(result, labelled_out, centroids_out, mode)
     write_report(result.report, report_out, report_sorted_out, legacy_order, mode)
     return result
 
 
+def write_clustering(result: ClusterResult, labelled_out: str, centroids_out: str, mode: str = "errorifexists") -> None:
+    """Write what the recluster job takes over: every labelled point and the final centroids."""
+    write_csv(result.labelled.select("cluster_id", *CLUSTER_FEATURES), labelled_out, mode=mode)
+    write_csv(result.centroids, centroids_out, mode=mode)
+
+
 def write_report(
     report: DataFrame, report_out: str, report_sorted_out: str, legacy_order: bool = False, mode: str = "errorifexists"
 ) -> None:

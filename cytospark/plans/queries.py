@@ -8,14 +8,15 @@ write under a fresh folder in the session's shared folder and return what
 they wrote, read back.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cytospark.operators import gating, kmeans, layout, outliers, quality, ranking, stats, summary
 from cytospark.plans import jobs
 from cytospark.schemas import CLUSTER_FEATURES, MEASUREMENT_SCHEMA
 from cytospark.sources import tables
-from cytospark.sources.csv import read_points_csv, write_csv
+from cytospark.sources.csv import read_lines, read_points_csv, write_csv
+from cytospark.sources.daily_load import load_uploads, read_ledger
 
 DEFAULT_SET = "k5_a"
 
@@ -411,3 +412,68 @@ def partitioned_event_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = tables.fresh_output_dir(spark, "events-by-day")
     write_day_partitioned(gating.valid_events(_measurements(spark, sf_dir)), out)
     return read_day_partitioned(spark, out)
+
+
+def cluster_report_sorted_file(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster job's sorted report as it stands in its file, ids in text order."""
+    result = kmeans.cluster_report(_points(spark, sf_dir), _init(spark, sf_dir, "k12"), legacy_order=True)
+    report, in_order = (tables.fresh_output_dir(spark, name) for name in ("report", "report-sorted"))
+    jobs.write_report(_report(result), report, in_order, legacy_order=True)
+    fields = F.split("line", "\t")
+    types = {"cluster_id": "int", "n_measurements": "bigint"} | dict.fromkeys(CLUSTER_FEATURES, "double")
+    return read_lines(spark, in_order).select("line_no", "line", *[fields[i].cast(t).alias(c) for i, (c, t) in enumerate(types.items())])
+
+
+def recluster_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The recluster job run on the files that the cluster job left."""
+    init = _init(spark, sf_dir)
+    points, centroids, report, in_order = (tables.fresh_output_dir(spark, n) for n in ("points", "centroids", "report", "report-sorted"))
+    result = kmeans.cluster_report(_points(spark, sf_dir), init)
+    jobs.write_clustering(result, points, centroids, mode="overwrite")
+    jobs.write_report(_report(result), report, in_order, mode="overwrite")
+    return _report(jobs.recluster(spark, points, centroids, report, in_order, init=init, overwrite=True))
+
+
+def researcher_totals_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The summarize job run for the events up to 2025 and again for all: its sorted report's lines."""
+    totals, report = (tables.fresh_output_dir(spark, n) for n in ("totals", "totals-sorted"))
+    m, e = _measurements(spark, sf_dir), tables.experiments(spark, sf_dir)
+    for part in (m.where(F.col("acquired_at") < F.lit("2026-01-01").cast("timestamp_ntz")), m):
+        jobs.write_totals(summary.researcher_totals(part, e), totals, report, mode="overwrite")
+    return read_lines(spark, report)
+
+
+def daily_upload_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ledger after loading all uploaded runs, and the first day once more."""
+    path = tables.fresh_output_dir(spark, "daily-load")
+    m, uploads = _measurements(spark, sf_dir), tables.uploads(spark, sf_dir)
+    load_uploads(m, uploads, path)
+    first = read_ledger(spark, path).agg(F.min("load_day")).first()[0]
+    if first is not None:
+        load_uploads(m, uploads, path, day=first)
+    return read_ledger(spark, path)
+
+
+def population_response_by_treatment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    args = (f(spark, sf_dir) for f in (tables.measurements, tables.experiments, tables.fitted_centroids))
+    return stats.population_response_by_treatment(*args)
+
+
+def bead_corrected_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return stats.bead_corrected_events(_measurements(spark, sf_dir))
+
+
+def researcher_collaborations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return summary.researcher_collaborations(_measurements(spark, sf_dir), tables.experiments(spark, sf_dir))
+
+
+def recluster_population_map(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the points of each saved cluster spread over the recluster job's clusters."""
+    labelled, centroids = _saved(spark, sf_dir)
+    scored = tables.saved(outliers.euclidean_residuals(labelled, centroids), "scored-points")
+    kept = tables.saved(outliers.trim_outliers(scored).select(F.col("cluster_id").alias("saved_cluster_id"), *CLUSTER_FEATURES), "trimmed-points")
+    fit = kmeans.kmeans_fit(kept, kmeans.collect_centres(_init(spark, sf_dir)))
+    moved = kmeans.kmeans_label(kept, fit.centres).where(F.col("cluster_id") != -1)
+    counts = moved.groupBy("saved_cluster_id", F.col("cluster_id").cast("int").alias("new_cluster_id")).agg(F.count(F.lit(1)).alias("n_points"))
+    whole = F.sum("n_points").over(Window.partitionBy("saved_cluster_id"))
+    return counts.withColumn("fraction", F.col("n_points") / whole)

@@ -10,6 +10,7 @@ system the cluster uses.
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -23,13 +24,26 @@ COMMIT_SCHEMA = T.StructType(
 )
 
 
+#: Pieces after which ``summarised`` puts them together.
+MOST_PIECES = 50
+
+
 class CommitLog:
+    """The committed pieces of a table.
+
+    A piece has a name, such as its batch id, and counts once however often it
+    was committed. A summary is a folder that stands for several pieces: it has
+    a record with a version above 0 for each of them. Readers use the latest
+    summary and the pieces it doesn't cover, so writers that overlap can't
+    lose or double each other's pieces.
+    """
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
     def records(self) -> list:
-        """Every commit record so far; the log is tiny, one row per committed folder."""
+        """Every commit record so far: one small row per piece, and one more for each summary of it."""
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).json(self.path).collect()
         except Exception as e:
@@ -37,9 +51,35 @@ class CommitLog:
                 return []
             raise
 
-    def commit(self, name: str, version: int, folder: str) -> None:
-        record = self.spark.createDataFrame([(name, int(version), folder)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self.path)
+    def names(self) -> set[str]:
+        return {r["name"] for r in self.records()}
+
+    def folders(self) -> list[str]:
+        """The folders that make up the table now: each piece once, by itself or in the summary."""
+        records = self.records()
+        latest = max(((r["version"], r["folder"]) for r in records if r["version"]), default=None)
+        covered = {r["name"] for r in records if (r["version"], r["folder"]) == latest}
+        own: dict[str, str] = {}
+        for r in records:
+            if not r["version"] and r["name"] not in covered:
+                own[r["name"]] = min(own.get(r["name"], r["folder"]), r["folder"])
+        return ([latest[1]] if latest else []) + sorted(own.values())
+
+    def commit(self, name: str, folder: str) -> None:
+        self._append([(name, 0, folder)])
+
+    def summarise(self, write: Callable[[list[str]], str]) -> None:
+        """Have ``write`` put the folders of a long table into one, and commit it for their pieces."""
+        records, folders = self.records(), self.folders()
+        if len(folders) <= MOST_PIECES:
+            return
+        used = {r["name"] for r in records if r["folder"] in folders}
+        version = max(r["version"] for r in records) + 1
+        folder = write(folders)
+        self._append([(name, version, folder) for name in sorted(used)])
+
+    def _append(self, rows: list[tuple[str, int, str]]) -> None:
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.path)
 
 
 def write_new_folder(df: DataFrame, base: str, label: str) -> str:

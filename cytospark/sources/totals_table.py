@@ -1,11 +1,11 @@
 """A researcher totals table maintained by merging batches, each batch once.
 
-The table lives in one folder: ``snapshots/`` holds one folder per version of
-the totals and ``commits/`` one record per merged batch, naming the batch,
-the version it produced and that version's folder. A merge writes the next
-snapshot into a fresh folder and commits it afterwards, so a merge
-interrupted before its commit is simply redone, a batch already committed is
-skipped, and nothing is ever overwritten or deleted.
+The table lives in one folder. Every batch's totals are a folder of their own,
+and a commit record names it; reading adds the committed folders up. Addition
+needs no order, so merges may overlap: none builds on what another one is
+about to replace. A merge interrupted before its commit is simply redone, a
+batch already committed is skipped, and nothing is overwritten or deleted.
+After many batches a merge also writes their sum, which readers then use.
 """
 
 import os
@@ -16,13 +16,6 @@ from pyspark.sql import types as T
 
 from cytospark.sources.commits import CommitLog, write_new_folder
 
-TOTALS_SCHEMA = T.StructType(
-    [
-        T.StructField("researcher", T.StringType()),
-        T.StructField("n_measurements", T.LongType()),
-    ]
-)
-
 
 class TotalsTable:
     def __init__(self, spark: SparkSession, path: str, key: str = "researcher", value: str = "n_measurements"):
@@ -31,23 +24,20 @@ class TotalsTable:
         self.key = key
         self.value = value
         self.log = CommitLog(spark, os.path.join(path, "commits"))
+        self.schema = T.StructType([T.StructField(key, T.StringType()), T.StructField(value, T.LongType())])
 
-    def _latest(self):
-        records = self.log.records()
-        return max(records, key=lambda r: r["version"]) if records else None
+    def merged_batches(self) -> set[str]:
+        return self.log.names()
 
-    def version(self) -> int:
-        latest = self._latest()
-        return 0 if latest is None else latest["version"]
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.key).agg(F.sum(self.value).cast("long").alias(self.value))
 
-    def merged_batches(self) -> set:
-        return {r["name"] for r in self.log.records()}
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self._summed(self.spark.read.schema(self.schema).parquet(*folders))
 
     def read(self) -> DataFrame:
-        latest = self._latest()
-        if latest is None:
-            return self.spark.createDataFrame([], TOTALS_SCHEMA)
-        return self.spark.read.parquet(latest["folder"])
+        folders = self.log.folders()
+        return self._read(folders) if folders else self.spark.createDataFrame([], self.schema)
 
     def merge(self, batch_id: str, batch: DataFrame) -> bool:
         """Add a batch's per-researcher totals; returns False if it was merged before.
@@ -57,15 +47,6 @@ class TotalsTable:
         """
         if batch_id in self.merged_batches():
             return False
-        v = self.version()
-        k, val = self.key, self.value
-        incoming = batch.groupBy(k).agg(F.sum(val).alias("_new"))
-        if v == 0:
-            merged = incoming.select(k, F.col("_new").cast("long").alias(val))
-        else:
-            merged = self.read().join(incoming, k, "full_outer").select(
-                k, (F.coalesce(F.col(val), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0))).cast("long").alias(val)
-            )
-        folder = write_new_folder(merged, os.path.join(self.path, "snapshots"), f"v{v + 1}")
-        self.log.commit(batch_id, v + 1, folder)
+        self.log.commit(batch_id, write_new_folder(self._summed(batch), os.path.join(self.path, "batches"), "batch"))
+        self.log.summarise(lambda folders: write_new_folder(self._read(folders), os.path.join(self.path, "sums"), "sum"))
         return True

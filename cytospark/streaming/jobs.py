@@ -73,32 +73,38 @@ def append_to_table(stream: DataFrame, target_dir: str, checkpoint_dir: str) ->
     )
 
 
-def _upsert_batches(target_dir: str) -> Callable[[DataFrame, int], None]:
+def _upsert_batches(target_dir: str, key: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.withColumn("batch_id", F.lit(int(batch_id)))
-        folder = write_new_folder(rows, os.path.join(target_dir, "batches"), f"batch-{int(batch_id)}")
-        CommitLog(spark, os.path.join(target_dir, "commits")).commit(str(batch_id), int(batch_id), folder)
+        log = CommitLog(spark, os.path.join(target_dir, "commits"))
+        rows = batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        log.commit(str(batch_id), write_new_folder(rows, os.path.join(target_dir, "batches"), f"batch-{int(batch_id)}"))
+        log.summarise(lambda folders: write_new_folder(_latest(spark, folders, key), os.path.join(target_dir, "latest"), "rows"))
 
     return write
 
 
-def update_table(stream: DataFrame, target_dir: str, checkpoint_dir: str) -> None:
+def _latest(spark: SparkSession, folders: list[str], key: str) -> DataFrame:
+    """Each key's row from the latest micro-batch among ``folders``."""
+    rows = spark.read.parquet(*folders)
+    value = [c for c in rows.columns if c not in (key, "batch_id")]
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*value), "batch_id").alias("_row"), F.max("batch_id").alias("batch_id"))
+    return latest.select(key, "_row.*", "batch_id")
+
+
+def update_table(stream: DataFrame, target_dir: str, checkpoint_dir: str, key: str) -> None:
     """Write a running aggregate's changed rows per micro-batch, replay-safe."""
     _run(
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_upsert_batches(target_dir))
+        .foreachBatch(_upsert_batches(target_dir, key))
     )
 
 
 def read_latest(spark: SparkSession, target_dir: str, key: str, value: str) -> DataFrame:
     """Each key's value from the latest committed micro-batch that changed it."""
-    folders = {}
-    for r in CommitLog(spark, os.path.join(target_dir, "commits")).records():
-        folders[r["version"]] = max(folders.get(r["version"], r["folder"]), r["folder"])
-    rows = spark.read.parquet(*sorted(folders.values()))
-    return rows.groupBy(key).agg(F.max_by(value, "batch_id").alias(value))
+    folders = CommitLog(spark, os.path.join(target_dir, "commits")).folders()
+    return _latest(spark, folders, key).select(key, value)
 
 
 def ingest(spark: SparkSession, input_dir: str, target_dir: str, checkpoint_dir: str, max_files_per_trigger=None) -> None:
@@ -114,7 +120,7 @@ def valid_counts(spark: SparkSession, input_dir: str, target_dir: str, checkpoin
         .groupBy("sample_id")
         .agg(F.count(F.lit(1)).alias("n_measurements"))
     )
-    update_table(counts, target_dir, checkpoint_dir)
+    update_table(counts, target_dir, checkpoint_dir, "sample_id")
 
 
 def read_researcher_totals(spark: SparkSession, target_dir: str, experiments: DataFrame) -> DataFrame:

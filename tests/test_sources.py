@@ -146,3 +146,31 @@ def test_totals_table_merges_each_batch_once(spark, scratch):
     assert not table.merge("b2", spark.createDataFrame([("Bo", 1), ("Cy", 4)], schema))
     assert sorted(tuple(r) for r in table.read().collect()) == [("Ann", 2), ("Bo", 4), ("Cy", 4)]
     assert table.merged_batches() == {"b1", "b2"}
+
+
+def test_overlapping_merges_lose_nothing(spark, scratch):
+    from cytospark.sources.totals_table import TotalsTable
+
+    schema = "researcher string, n_measurements long"
+    table, other = (TotalsTable(spark, os.path.join(scratch, "totals")) for _ in range(2))
+    commit = table.log.commit
+
+    def late(*args):  # the other merge runs from start to end before this one commits
+        other.merge("b2", spark.createDataFrame([("Ann", 10)], schema))
+        commit(*args)
+
+    table.log.commit = late
+    table.merge("b1", spark.createDataFrame([("Ann", 1)], schema))
+    assert [tuple(r) for r in table.read().collect()] == [("Ann", 11)]
+
+
+def test_many_batches_are_read_from_few_folders(spark, scratch, monkeypatch):
+    from cytospark.sources.totals_table import TotalsTable
+
+    monkeypatch.setattr("cytospark.sources.commits.MOST_PIECES", 2)
+    table = TotalsTable(spark, os.path.join(scratch, "totals"))
+    for i in range(6):
+        assert table.merge(f"b{i}", spark.createDataFrame([("Ann", 10**i)], "researcher string, n_measurements long"))
+        assert len(table.log.folders()) <= 3
+    assert [tuple(r) for r in table.read().collect()] == [("Ann", 111111)]
+    assert not table.merge("b0", table.read())
