@@ -1,6 +1,8 @@
 """What the text classifiers share: drawing labelled texts, and scoring a whole table."""
 
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +17,30 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int) -> tuple[pa.Array, np.ndarray]:
-    """Training texts and labels: up to ``most`` texts of each class, drawn by a hash of the id.
+def trained(
+    train: Callable[[pa.Array, np.ndarray], Any], docs: DataFrame, labels: DataFrame, label: str, most: int
+) -> Any:
+    """The model that ``train`` makes of texts and their labels (0 or 1).
 
-    A fifth of all ids is held out for measuring: those with ``crc32(id) % 5 = 0``.
+    Up to ``most`` texts of each class are drawn by a hash of the id. A fifth of all ids is held out
+    for measuring: those with ``crc32(id) % 5 = 0``. As the sample is bounded, one task trains on
+    it, and the driver only gets the model.
     """
     known = labels.select(labels["doc_id"].cast("long").alias("doc_id"), labels[label].alias("label"))
     known = known.where((F.crc32(F.col("doc_id").cast("string")) % 5 != 0) & F.col("label").isin(0, 1))
-    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = known.groupBy("doc_id").agg(F.max("label").cast("long").alias("label"))
     drawn = [known.where(F.col("label") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for c in (0, 1)]
-    rows = texts_of(docs).join(drawn[0].union(drawn[1]), "doc_id").select("doc_id", "text", "label").toArrow()
-    rows = rows.sort_by("doc_id")
-    return pa.array(rows["text"].to_pylist(), pa.string()), rows["label"].to_numpy()
+    sample = texts_of(docs).join(drawn[0].union(drawn[1]), "doc_id").select("doc_id", "text", "label")
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("label", pa.int64())])
+        rows = pa.Table.from_batches([b.cast(schema) for b in batches], schema).sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        model = train(rows["text"].combine_chunks(), rows["label"].to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    row = sample.repartition(1).mapInArrow(work, "model binary").first()
+    # Spark starts no task for a sample that is known to be empty.
+    return pickle.loads(row["model"]) if row else train(pa.array([], pa.string()), np.zeros(0, np.int64))
 
 
 def score_texts(docs: DataFrame, score: Callable[[pa.Array], np.ndarray], threshold: float) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from cytospark.llm.labelled import labelled_texts, score_texts, sigmoid
+from cytospark.llm.labelled import score_texts, sigmoid, trained
 from cytospark.llm.tables import read_table
 from cytospark.llm.words import NON_SPACE, locate_words, mix, rolling, text_bytes
 
@@ -135,7 +135,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, training_texts: int = 100
     two labels for one id the larger counts, and without labels of both classes scores mean nothing
     but are still given. Other columns are not read.
     """
-    model = train(*labelled_texts(docs, labels, "quality", training_texts))
+    model = trained(train, docs, labels, "quality", training_texts)
     return score_texts(docs, model.score, THRESHOLD)
 
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytospark.llm.labelled import labelled_texts, score_column, score_texts, sigmoid
+from cytospark.llm.labelled import score_column, score_texts, sigmoid, trained
 from cytospark.llm.tables import read_table
 from cytospark.llm.words import ALPHANUMERIC, slices, text_bytes
 
@@ -229,13 +229,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, training_texts: int = 15
     for one id the larger counts, and without labels of both classes scores mean nothing but are
     still given. Other columns are not read.
     """
-    model = train(*labelled_texts(docs, labels, "toxic", training_texts))
+    model = trained(train, docs, labels, "toxic", training_texts)
     return score_texts(docs, model.score, 0.5)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, training_texts: int = 1500) -> DataFrame:
     """The rows of ``docs`` whose text ``toxicity_scores`` would not predict to be toxic, unchanged."""
-    score = score_column(train(*labelled_texts(docs, labels, "toxic", training_texts)).score)
+    score = score_column(trained(train, docs, labels, "toxic", training_texts).score)
     return docs.where(score(F.col("text").cast("string")) < 0.5)
 
 
