@@ -269,13 +269,9 @@ def join_sizes_centroids(
     features: Sequence[str] = CLUSTER_FEATURES,
     group: str | None = None,
 ) -> DataFrame:
-    """Attach centroid coordinates to cluster sizes; unmatched ids drop out.
-
-    ``centroids`` holds one row per cluster of each fit, so broadcasting it
-    is bounded by k times the number of fits.
-    """
+    """Attach centroid coordinates to cluster sizes; unmatched ids drop out."""
     keys = ([group] if group else []) + ["cluster_id"]
-    return sizes.join(F.broadcast(centroids), keys, "inner").select(
+    return sizes.join(centroids, keys, "inner").select(
         *keys, "n_measurements", *features
     )
 

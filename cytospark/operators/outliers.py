@@ -43,13 +43,13 @@ def points_with_centroids(
     """Pair each labelled point with its own cluster's centroid coordinates.
 
     Points whose id has no centroid (such as -1) drop out. The centroid table
-    has one row per cluster, so it is broadcast.
+    has one row per cluster.
     """
     cs = centroids.select(
         F.col("cluster_id").cast("int").alias("cluster_id"),
         *[F.col(f).alias(c) for f, c in zip(features, centre_columns(features))],
     )
-    return labelled.join(F.broadcast(cs), "cluster_id", "inner").select(
+    return labelled.join(cs, "cluster_id", "inner").select(
         "cluster_id", *features, *centre_columns(features)
     )
 
@@ -137,7 +137,7 @@ def cut_brackets(
             ]
         ),
     )
-    j = scored.join(F.broadcast(brackets), key)
+    j = scored.join(brackets, key)
     checks = j.groupBy(key).agg(
         F.sum((ov < F.col("lo")).cast("long")).alias("n_below"),
         F.sum(((ov >= F.col("lo")) & (ov <= F.col("hi"))).cast("long")).alias("n_mid"),
@@ -166,7 +166,7 @@ def cut_brackets(
 
 def _bands(scored: DataFrame, brackets: DataFrame, key: str, value: str):
     ov = _order_value(F.col(value))
-    j = scored.join(F.broadcast(brackets), key)
+    j = scored.join(brackets, key)
     below = ~F.col("whole") & (ov < F.col("lo"))
     inside = F.col("whole") | ((ov >= F.col("lo")) & (ov <= F.col("hi")))
     return j, below, inside
@@ -321,6 +321,6 @@ def within_cluster_sse(
     """
     paired = points_with_centroids(labelled, centroids, features)
     sq = squared_distance(features, centre_columns(features))
-    return paired.rollup("cluster_id").agg(
-        F.count(F.lit(1)).alias("n_points"), F.sum(sq).alias("sse")
-    )
+    per_cluster = paired.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n_points"), F.sum(sq).alias("sse"))
+    # Only the clusters' rows are added up again for the overall one.
+    return per_cluster.rollup("cluster_id").agg(F.sum("n_points").alias("n_points"), F.sum("sse").alias("sse"))

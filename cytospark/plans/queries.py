@@ -2,7 +2,7 @@
 
 Every function takes a session and the folder holding the tables
 (``measurements``, ``experiments``, ``sample_quotas``, ``labelled_points``,
-``fitted_centroids``, ``initial_centroids``) and returns a lazy DataFrame.
+``fitted_centroids``, ``initial_centroids``, ``uploads``) and returns a DataFrame.
 Queries that must write (quarantine tables, exports, deduplicated copies)
 write under a fresh folder in the session's shared folder and return what
 they wrote, read back.

@@ -86,3 +86,13 @@ def test_distance_is_computed_in_the_original_order(spark):
     got = df.select(euclidean_distance(["a", "b", "c"], c)).first()[0]
     d = [x - y for x, y in zip(p, c)]
     assert got == math.sqrt(d[0] * d[0] + d[1] * d[1] + d[2] * d[2])
+
+
+def test_packed_points_flatten_back(spark):
+    from cytospark.operators.gating import flatten_points, marker_points
+
+    rows = [(1.0, 2.0, 3.0), (None, float("inf"), 0.5)]
+    packed = marker_points(spark.createDataFrame(rows, "ly6c double, cd11b double, sca1 double"))
+    flat = flatten_points(packed.select(F.lit(7).alias("cluster_id"), "point"))
+    assert flat.columns == ["cluster_id", "ly6c", "cd11b", "sca1"]
+    assert sorted(map(tuple, flat.collect()), key=str) == sorted([(7, *r) for r in rows], key=str)
