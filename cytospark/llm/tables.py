@@ -1,12 +1,12 @@
-"""Reading the corpus tables and keeping intermediate tables in the cluster's shared folder."""
+"""Reading corpus tables and handing their texts to vectorised code."""
 
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from cytospark.llm.words import slices
-from cytospark.sources.tables import fresh_output_dir, read_table
+from cytospark.sources.tables import read_table, saved
 
 __all__ = ["by_text_size", "read_table", "saved", "texts_of"]
 
@@ -16,18 +16,6 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"])
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
-
-    Later steps then start from files that every executor can read, so losing an executor
-    repeats a read and not the work before it.
-    """
-    spark = df.sparkSession
-    path = fresh_output_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def by_text_size(
     work: Callable[[pa.RecordBatch], pa.RecordBatch], column: str = "text"
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
