@@ -4,7 +4,8 @@ Every two consecutive words of every document are joined with the places of the
 few license notices. A match at word ``d`` of a document and word ``t`` of a notice votes for the
 diagonal ``d - t``, the word where the notice would start. A complete notice puts all its votes on
 one diagonal; one with words added or left out spreads them over neighbouring diagonals, which are
-merged. What gathers enough of a notice's votes within about its length is reported.
+merged. What gathers enough of a notice's votes within about its length is compared with the notice:
+the words that tell licenses apart have to be the same.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -37,6 +38,10 @@ NOTICES = {
 ENOUGH = 0.8
 #: Words that may be missing or added between two parts of a notice.
 SHIFT = 2
+#: Words that make another license of a notice that names a version.
+VARIANTS = ["sa", "nc", "nd", "lesser", "library", "affero"]
+#: Words kept from each match on, enough for every notice that names a version.
+AHEAD = 16
 
 
 def _words(text: Column) -> Column:
@@ -50,6 +55,12 @@ def _pairs(words: Column) -> Column:
     return F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1))), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
 
 
+def _variant(words: Column) -> Column:
+    """What tells the license apart: words of ``VARIANTS``, and the last number other than 0."""
+    numbers = F.filter(words, lambda w: w.rlike("^[1-9][0-9]*$"))
+    return F.struct(F.filter(words, lambda w: w.isin(VARIANTS)).alias("names"), F.try_element_at(numbers, F.lit(-1)).alias("version"))
+
+
 def license_notices(docs: DataFrame) -> DataFrame:
     """License phrases and notices in every text of ``docs``.
 
@@ -67,24 +78,42 @@ def license_notices(docs: DataFrame) -> DataFrame:
     known = [(t, label, t in PHRASES) for t, label in (PHRASES | NOTICES).items()]
     known = spark.createDataFrame(known, "notice string, label string, exact boolean").withColumn("words", _words(F.col("notice")))
     known = known.withColumn("pairs", F.size("words") - 1)
-    places = known.select("notice", "label", "exact", "pairs", F.posexplode(_pairs(F.col("words"))).alias("t", "pair"))
+    variant = _variant(F.col("words"))
+    known = known.withColumn("variant", F.when(~F.col("exact") & variant["version"].isNotNull(), variant))
+    places = known.select("notice", "label", "exact", "pairs", "variant", F.posexplode(_pairs(F.col("words"))).alias("t", "pair"))
     places = places.where("pair is not null")
 
     worded = texts.select(key, _words(F.col("text")).alias("words"))
-    pairs = worded.select("key", F.posexplode(_pairs(F.col("words"))).alias("d", "pair"))
+    # Only places where a notice's pair stands leave a row, with the words from there on.
+    split = [n.split() for n in PHRASES | NOTICES]
+    firsts, both = ({" ".join(w[i : i + n]) for w in split for i in range(len(w) - 1)} for n in (1, 2))
+    word, after = (lambda d: F.get("words", d)), (lambda d: F.get("words", d + 1))
+    at = F.filter(F.sequence(F.lit(0), F.size("words")), lambda d: word(d).isin(firsts) & F.concat_ws(" ", word(d), after(d)).isin(both))
+    match = lambda d: F.struct(d.alias("d"), F.xxhash64(word(d), after(d)).alias("pair"), F.slice("words", d + 1, F.lit(AHEAD)).alias("ahead"))
+    pairs = worded.select("key", "words", at.alias("at")).select("key", F.inline(F.transform("at", match)))
     # The notices above are all that is broadcast.
     votes = pairs.join(F.broadcast(places), "pair").withColumn("diagonal", F.col("d") - F.col("t"))
     # Equal rows of ``docs`` vote together, so a vote counts once.
-    voted = votes.groupBy("key", "notice", "label", "exact", "pairs", "diagonal").agg(F.countDistinct("t").alias("votes"))
+    votes = votes.withColumn("ahead", F.when(F.col("variant").isNotNull(), F.col("ahead")))
+    notice = "key", "notice", "label", "exact", "pairs", "variant"
+    voted = votes.groupBy(*notice, "diagonal").agg(F.countDistinct("t").alias("votes"), F.min(F.struct("d", "ahead")).alias("first"), F.max("d").alias("d"))
     along = Window.partitionBy("key", "notice").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > F.when(F.col("exact"), 0).otherwise(SHIFT), F.lit(True))
     merged = voted.withColumn("group", F.sum(apart.cast("int")).over(along))
-    spans = merged.groupBy("key", "notice", "label", "exact", "pairs", "group").agg(
-        F.sum("votes").alias("votes"), F.min("diagonal").alias("start"), F.max("diagonal").alias("last")
+    spans = merged.groupBy(*notice, "group").agg(
+        F.sum("votes").alias("votes"),
+        F.max("votes").alias("straight"),
+        F.min("diagonal").alias("start"),
+        F.max("diagonal").alias("last"),
+        F.min("first").alias("first"),
+        F.max(F.struct("d", "diagonal")).alias("end"),
     )
     share = F.least(F.col("votes") / F.col("pairs"), F.lit(1.0))
     near = F.col("last") - F.col("start") <= F.col("pairs")
     spans = spans.withColumn("share", share).where((F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(ENOUGH)) & near)
+    # From the first match to where the notice's last word is or should be.
+    span = F.slice(F.col("first.ahead"), F.lit(1), F.greatest(F.col("end.diagonal") + F.col("pairs") + 1 - F.col("first.d"), F.lit(0)))
+    spans = spans.where(F.col("variant").isNull() | (F.col("straight") == F.col("pairs")) | (_variant(span) == F.col("variant")))
 
     base = F.col("exact")
     found = spans.groupBy("key").agg(

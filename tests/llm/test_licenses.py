@@ -50,6 +50,27 @@ def test_made_up_texts(spark):
     assert license_notices(docs.limit(0)).count() == 0
 
 
+def test_words_that_tell_licenses_apart(spark):
+    want = {
+        "licensed under the GNU General Public License version 2": "gpl,gpl-2.0",
+        "licensed under the GNU General Public License, version 3 or later": "gpl,gpl-3.0",
+        "release 1.4 under the GNU General Public License version 3": "gpl,gpl-3.0",
+        "licensed under the GNU General Public License version 4": "gpl",
+        "licensed under the GNU Lesser General Public License version 3": "lgpl",
+        "licensed under the GNU Affero General Public License version 3": "",
+        "licensed under CC BY 4.0": "cc-by,cc-by-4.0",
+        "licensed under a CC BY 4.0 license": "cc-by,cc-by-4.0",
+        "licensed under CC BY-SA 4.0": "cc-by,cc-by-sa-4.0",
+        "licensed under CC BY-NC 4.0": "cc-by,cc-by-nc-4.0",
+        "licensed under CC BY-NC-SA 4.0": "cc-by",
+        "licensed under the Apache License, Version 2 (the License)": "apache,apache-2.0",
+        "licensed under the Apache License, Version 2.1": "apache",
+        "licensed under CC BY 4.0 and, for code, licensed under the GNU General Public License version 2": "cc-by,cc-by-4.0,gpl,gpl-2.0",
+    }
+    docs = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in license_notices(docs).collect()} == dict(enumerate(want.values()))
+
+
 def test_whole_table(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     rows = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
