@@ -39,8 +39,9 @@ SCOPES = {"table", "td", "th"}
 WIDEST = 40
 
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>)""", re.S)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
-_NUMBER = re.compile(r"""(?:^|\s)(?:colspan|start)\s*=\s*["']?(\d{1,3})""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+_NUMBER = re.compile(r"\s*(\d{1,3})")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -62,6 +63,28 @@ class Element:
     rows: list[list[str]] = field(default_factory=list)  # of a table; of a row, its cells
 
 
+def _attributes(text: str) -> dict[str, str]:
+    """Values by lower-case name; of attributes with the same name the first counts."""
+    out: dict[str, str] = {}
+    for m in _ATTRIBUTE.finditer(text):
+        out.setdefault(m[1].lower(), unescape(m[2] or m[3] or m[4] or ""))
+    return out
+
+
+def _hidden(attributes: dict[str, str]) -> bool:
+    """Whether the element has the ``hidden`` attribute or a style that doesn't show it."""
+    if "hidden" in attributes:
+        return True
+    style = {}
+    for declaration in _COMMENT.sub("", attributes.get("style", "")).lower().split(";"):
+        name, _, value = declaration.partition(":")
+        value, important, _ = value.partition("!")
+        name = name.strip()
+        if important or not style.get(name, ("", ""))[1]:
+            style[name] = value.strip(), important
+    return style.get("display", ("",))[0] == "none" or style.get("visibility", ("",))[0] == "hidden"
+
+
 def _lay_out(parts: list, keep_space: bool = False) -> str:
     """Join inline text to lines and put blocks below each other."""
     out: list[str] = []
@@ -171,8 +194,9 @@ def visible_text(page: str | None) -> str:
         if tag in VOID or tag in ("html", "body"):
             continue
         top = stack[-1]
-        number = _NUMBER.search(m[3])
-        unseen = top.unseen or tag in UNSEEN or bool(_HIDDEN.search(m[3]))
+        attributes = _attributes(m[3])
+        number = _NUMBER.match(attributes.get("start" if tag == "ol" else "colspan", ""))
+        unseen = top.unseen or tag in UNSEEN or _hidden(attributes)
         stack.append(Element(tag, unseen, top.keep_space or tag == "pre", int(number[1]) if number else 1))
         if tag in RAW:  # no tags within, up to the element's own end
             close = re.compile(f"</{tag}", re.I).search(page, at)

@@ -16,6 +16,9 @@ PAGES = {
     "<table><tbody><tr><td colspan=2>x</td><td>y</td></tr><tr><td>1<td>2<td>3</tbody></table>": "x     y\n1  2  3",
     "<head><title>t</title><style>p{}</style></head><body>seen<script>var a='</p>';</script>": "seen",
     "a<span hidden>b</span><i style='display: none'>c<b>d</b></i>e<template>f</template><!-- g -->h": "aeh",
+    "<p title='the hidden truth'>a</p><p class=\"nav hidden md:flex\">b</p><p data-style='display:none'>c": "a\n\nb\n\nc",
+    "<section style='overflow: hidden !important'>a</section><i title=\"style='display:none'\">b</i>": "a\nb",
+    "a<i HIDDEN=''>b</i><i class=x hidden>c</i><i style=display:none>d</i><i style='color:red; Visibility : hidden!important'>e</i>f": "af",
     "<pre>  x\n    y</pre>z": "  x\n    y\n\nz",
     "x &amp;lt; &eacute; &#128512; 1 < 2 <": "x &lt; é \U0001f600 1 < 2 <",
     "a</b></p></nothing>b<c d='>'>e<img alt=f>g": "abeg",
