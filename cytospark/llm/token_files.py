@@ -2,8 +2,11 @@
 
 Such a file holds 16-bit token ids end to end, with an end id after each document. Tokenised corpora
 are trained on in this form, and often nothing else is left to tell how long their documents are.
-Files are read in blocks, each searched for the end id at once. A document may run over any number of
-blocks: a running maximum over the blocks of a file gives the last end before each of them.
+Spark's line reader splits a file of any size over many tasks. What it takes for lines are runs of
+bytes up to the next byte 10, so a block of them starts right after such a byte. Whether that is
+within a token shows only when the sizes of the blocks before are added up; each block is searched
+for the end id both ways. A document may run over any number of blocks: a running maximum over the
+blocks of a file gives the last end before each of them.
 """
 
 from collections.abc import Iterator
@@ -16,23 +19,48 @@ from pyspark.sql import functions as F
 BLOCK_TOKENS = 1 << 20
 
 
+#: The line reader leaves these bytes out at the start of a file.
+MARK = b"\xef\xbb\xbf"
+
+
+_BLOCK = pa.schema(
+    [("path", pa.string()), ("file_size", pa.int64()), ("split", pa.int64()), ("nth_block", pa.int64()), ("first", pa.bool_())]
+    + [("n_bytes", pa.int64()), ("even", pa.list_(pa.int64())), ("odd", pa.list_(pa.int64()))]
+)
+
+
 def _find_ends(end_id: int, block_tokens: int):
-    """Positions in the file of all end ids, a row for each block."""
+    """Tokens that are the end id, a row for each block of lines.
+
+    ``even`` counts from the block's first byte. ``odd`` is for a block that starts within a token
+    and counts from that token; at the start of a file it is for one that had ``MARK`` there.
+    """
+
+    def places(data: bytes) -> np.ndarray:
+        return np.flatnonzero(np.frombuffer(data, "<u2", len(data) // 2) == end_id)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nth, last = 0, None
         for batch in batches:
-            for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
-                data = content.as_buffer()
-                if data.size % 2:
+            lines = batch.column("line").to_pylist()
+            at = batch.column("split").to_numpy()
+            paths = batch.column("path").dictionary_encode()
+            file = paths.indices.to_numpy()
+            ends = np.cumsum([len(x) + 1 for x in lines])
+            block = (ends - 1) // (2 * block_tokens)
+            cuts = np.flatnonzero((np.diff(at) != 0) | (np.diff(file) != 0) | (np.diff(block) != 0)) + 1
+            rows = []
+            for lo, hi in zip([0, *cuts], [*cuts, len(lines)], strict=True) if lines else ():
+                path, size = paths.dictionary[int(file[lo])].as_py(), batch.column("file_size")[int(lo)].as_py()
+                if size % 2:
                     raise ValueError(f"{path} has half a token at its end")
-                tokens = np.frombuffer(data, "<u2")
-                for start in range(0, len(tokens), block_tokens):
-                    block = tokens[start : start + block_tokens]
-                    ends = pa.array([np.flatnonzero(block == end_id) + start], pa.list_(pa.int64()))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([path.as_py()]), pa.array([start]), pa.array([start + len(block)]), ends],
-                        ["path", "begin", "until", "ends"],
-                    )
+                split = int(at[lo])
+                first, last = split == 0 and last != (path, split), (path, split)
+                data = b"\n".join(lines[lo:hi]) + b"\n"
+                rows.append((path, size, split, nth, first, len(data), places(data), places((MARK if first else b"\n") + data)))
+                nth += 1
+            columns = zip(*rows, strict=True) if rows else [()] * len(_BLOCK)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _BLOCK.types, strict=True)], schema=_BLOCK)
 
     return work
 
@@ -40,21 +68,33 @@ def _find_ends(end_id: int, block_tokens: int):
 def documents_in_token_files(spark: SparkSession, path: str, end_id: int, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Every document of the flat token files under ``path``.
 
-    Returns ``path`` of the file, ``nth`` (the document's number in it, from 0), ``start`` (its
+    Returns ``path`` of the file as a URI, ``nth`` (the document's number in it, from 0), ``start`` (its
     first token) and ``n_tokens`` without the end id. Two end ids in a row have an empty document
-    between them. Tokens after the last end id are a document too; an empty file has none. A file
-    is read by one task, so write files of up to about a gigabyte. One with half a token fails.
+    between them. Tokens after the last end id are a document too; an empty file has none. Files may
+    have any size: large ones are read by many tasks. One with half a token fails.
     """
-    files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "content")
-    blocks = files.mapInArrow(_find_ends(end_id, block_tokens), "path string, begin long, until long, ends array<long>")
-    before = Window.partitionBy("path").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
-    last = Window.partitionBy("path").orderBy(F.desc("begin"))
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").cast("binary").alias("line"),
+    )
+    types = "path string, file_size long, split long, nth_block long, first boolean, n_bytes long, even array<long>, odd array<long>"
+    blocks = lines.mapInArrow(_find_ends(end_id, block_tokens), types)
+    order = Window.partitionBy("path").orderBy("split", "nth_block")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    # Fewer bytes than the file has: it started with the mark.
+    marked = F.sum("n_bytes").over(Window.partitionBy("path")) < F.col("file_size")
+    begin = F.coalesce(F.sum("n_bytes").over(before), F.lit(0)) + F.when(marked & ~F.col("first"), len(MARK)).otherwise(0)
+    blocks = blocks.select("*", marked.alias("marked"), begin.alias("begin"), F.lead("split").over(order).isNull().alias("is_last"))
+    places = F.when((F.col("begin") % 2 == 1) | (F.col("first") & F.col("marked")), F.col("odd")).otherwise(F.col("even"))
+    blocks = blocks.withColumn("ends", F.transform(places, lambda i: i + F.shiftright("begin", 1)))
     blocks = blocks.select(
         "path",
         "ends",
         F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("documents_before"),
         F.coalesce(F.max(F.array_max("ends")).over(before) + 1, F.lit(0)).alias("open_since"),
-        F.when(F.row_number().over(last) == 1, F.col("until")).alias("file_end"),
+        F.when(F.col("is_last"), F.shiftright("file_size", 1)).alias("file_end"),
     )
     # Tokens left after the last end id of a file end with the file.
     after_last = F.coalesce(F.array_max("ends") + 1, F.col("open_since"))

@@ -24,6 +24,26 @@ def test_round_trip(spark, scratch, block):
     assert {(os.path.basename(r.path), r.nth, r.start, r.n_tokens) for r in got} == want
 
 
+@pytest.mark.parametrize("begin", [[], [0xBBEF, 0x01BF], [0x0A0A, 0x0A00]])
+def test_one_file_over_many_tasks(spark, scratch, begin):
+    rng = np.random.default_rng(5)
+    tokens = np.concatenate((begin, rng.choice([9, 10, 0x0900, 0x0A09, 0x090A, 0xBBEF, 77], 30_000))).astype("<u2")
+    tokens.tofile(os.path.join(scratch, "all.bin"))
+    limits = {"spark.sql.sources.binaryFile.maxLength": "1000", "spark.sql.files.maxPartitionBytes": "7001"}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    try:
+        for end_id in (9, 10, 0xBBEF):
+            ends = np.flatnonzero(tokens == end_id).tolist()
+            starts = [0, *(e + 1 for e in ends)]
+            want = [(i, a, b - a) for i, (a, b) in enumerate(zip(starts, [*ends, len(tokens)], strict=True)) if i < len(ends) or b > a]
+            got = documents_in_token_files(spark, scratch, end_id, block_tokens=500).orderBy("nth").collect()
+            assert [(r.nth, r.start, r.n_tokens) for r in got] == want
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
+
+
 def test_half_a_token(spark, scratch):
     with open(os.path.join(scratch, "x.bin"), "wb") as f:
         f.write(b"abc")
