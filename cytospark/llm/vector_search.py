@@ -3,12 +3,15 @@
 Rows are dealt at random into shards of bounded size. Each shard links every vector to a few others:
 a greedy search for the vector proposes neighbours, and pruning keeps those that no kept neighbour is
 clearly closer to, which leaves links in every direction. A query walks each shard's graph from a
-fixed start, always on from the best vectors seen, and the shards' best rows are merged.
+fixed start, always on from the best vectors seen, and the shards' best rows are merged. Queries
+stream past a shard's graph, so a task holds one graph and one batch of queries, however many there are.
 
 Vectors get one more coordinate that makes all of them equally long; the largest inner product is
 then the smallest distance, whatever the lengths were. Equal vectors are one point of the graph.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -109,45 +112,64 @@ def build_graph(points: np.ndarray, seed: int = 3) -> tuple[np.ndarray, int]:
     return links, start
 
 
-def _search_shard(k: int, beam: int):
-    """The shard's ``k`` best rows for each query; both come in one table, told apart by ``is_query``."""
+class _Shard:
+    """A shard's rows with the graph of their distinct vectors."""
 
-    def work(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        ids = table.column("vec_id").to_numpy()
-        asks = table.column("is_query").to_numpy()
-        flat = table.column("embedding").combine_chunks().flatten().to_numpy()
-        vectors = flat.reshape(len(ids), -1).astype(np.float64)
-        queries, asked = vectors[asks], ids[asks]
-        vectors, ids = vectors[~asks], ids[~asks]
-        if not len(ids) or not len(queries):
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         order = np.argsort(ids, kind="stable")
-        vectors, ids = vectors[order], ids[order]
-        points, copy_of = np.unique(vectors, axis=0, return_inverse=True)
-        rows = np.argsort(copy_of.ravel(), kind="stable")  # rows of each point, smallest id first
-        count = np.bincount(copy_of.ravel())
-        first = np.cumsum(count) - count
-        squares = (points**2).sum(1)
+        vectors, self.ids = vectors[order], ids[order]
+        self.points, copy_of = np.unique(vectors, axis=0, return_inverse=True)
+        self.rows = np.argsort(copy_of.ravel(), kind="stable")  # rows of each point, smallest id first
+        self.count = np.bincount(copy_of.ravel())
+        self.first = np.cumsum(self.count) - self.count
+        squares = (self.points**2).sum(1)
         long = np.sqrt(squares.max())
-        even = np.column_stack((points, np.sqrt(np.maximum(squares.max() - squares, 0)))) / long
-        even = even.astype(np.float32)
-        links, start = build_graph(even)
+        even = np.column_stack((self.points, np.sqrt(np.maximum(squares.max() - squares, 0)))) / long
+        self.even = even.astype(np.float32)
+        self.links, self.start = build_graph(self.even)
+
+    def best(self, asked: np.ndarray, queries: np.ndarray, k: int, beam: int) -> pa.RecordBatch:
+        """The ``k`` best rows for each query."""
         wanted = np.column_stack((queries / np.linalg.norm(queries, axis=1)[:, None], np.zeros(len(queries)))).astype(np.float32)
         out = []
         for part in np.array_split(np.arange(len(queries)), len(queries) // 1024 + 1):
-            found, _ = _search(even, links, start, wanted[part], max(beam, k + 1))
+            found, _ = _search(self.even, self.links, self.start, wanted[part], max(beam, k + 1))
             for q, near in zip(part, found, strict=True):
                 near = near[near >= 0]
-                scores = points[near] @ queries[q]
+                scores = self.points[near] @ queries[q]
                 # No more than k + 1 copies of a point can be among the k best rows.
-                taken = np.concatenate([rows[first[p] : first[p] + min(count[p], k + 1)] for p in near])
-                score = np.repeat(scores, np.minimum(count[near], k + 1))
-                other = ids[taken] != asked[q]
+                taken = np.concatenate([self.rows[self.first[p] : self.first[p] + min(self.count[p], k + 1)] for p in near])
+                score = np.repeat(scores, np.minimum(self.count[near], k + 1))
+                other = self.ids[taken] != asked[q]
                 taken, score = taken[other], score[other]
-                top = np.lexsort((ids[taken], -score))[:k]
-                out.append((np.full(len(top), asked[q]), ids[taken[top]], score[top]))
-        return pa.table([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], names=["query_id", "vec_id", "score"])
+                top = np.lexsort((self.ids[taken], -score))[:k]
+                out.append((np.full(len(top), asked[q]), self.ids[taken[top]], score[top]))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], names=["query_id", "vec_id", "score"])
+
+
+def _search_shards(k: int, beam: int):
+    """The ``k`` best rows of each shard for each query. A shard's vectors come before its queries."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, shard = None, None
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in batches:
+            keys = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(int) for c in ("length", "shard", "is_query")])
+            cuts = np.flatnonzero((np.diff(keys, axis=0) != 0).any(1)) + 1
+            for lo, hi in zip([0, *cuts], [*cuts, len(keys)], strict=True) if len(keys) else ():
+                length, number, asks = keys[lo].tolist()
+                if at != (length, number):
+                    at, shard, parts = (length, number), None, []
+                run = batch.slice(lo, hi - lo)
+                ids = run.column("vec_id").to_numpy().copy()
+                vectors = run.column("embedding").flatten().to_numpy().reshape(len(ids), -1).astype(np.float64)
+                if not asks:
+                    parts.append((ids, vectors))
+                    continue
+                if parts:
+                    shard, parts = _Shard(*map(np.concatenate, zip(*parts, strict=True))), []
+                if shard:
+                    yield shard.best(ids, vectors, k, beam)
 
     return work
 
@@ -170,7 +192,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int
     length = F.size("embedding").alias("length")
     placed = vectors.select("*", length, F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("is_query"))
     asked = queries.select("*", length, F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("is_query"))
-    found = placed.union(asked).groupBy("length", "shard").applyInArrow(_search_shard(k, beam), "query_id long, vec_id long, score double")
+    dealt = placed.union(asked).repartition("length", "shard").sortWithinPartitions("length", "shard", "is_query")
+    found = dealt.mapInArrow(_search_shards(k, beam), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = saved(found, "shard-results").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -3,7 +3,9 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 
+from cytospark.llm import vector_search
 from cytospark.llm.vector_search import nearest, nearest_embeddings
 
 
@@ -41,6 +43,21 @@ def test_copies_lengths_and_shards(spark):
     assert recall(got, list(range(900)), vectors, range(0, 900, 30)) >= 0.95
 
 
+def test_queries_stream_past_a_graph():
+    rng = np.random.default_rng(2)
+    columns = ["vec_id", "embedding", "length", "shard", "is_query"]
+    taken = []
+
+    def batches():
+        for n in range(12):  # two shards, each with two batches of vectors and four of queries
+            taken.append(n)
+            rows = [(n * 50 + i, rng.normal(0, 1, 4).tolist(), 4, n // 6, n % 6 > 1) for i in range(50)]
+            yield pa.RecordBatch.from_pylist([dict(zip(columns, r, strict=True)) for r in rows])
+
+    seen = [(len(taken), out.num_rows) for out in vector_search._search_shards(5, 64)(batches())]
+    assert seen == [(n, 250) for n in (3, 4, 5, 6, 9, 10, 11, 12)]
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, None), (3, []), (4, [0.0, 0.0]), (5, [nan, 1.0]), (6, [inf, 1.0]), (7, [None, 1.0]), (8, [1.0, 1.0]), (None, [9.0, 9.0]), (9, [1.0])]
