@@ -2,16 +2,21 @@
 
 Each source's documents are cut into blocks of equal length. Block ``i`` of a source with weight
 ``w`` may go out from slot ``floor(i / w)`` on and has to by slot ``ceil((i + 1) / w)``; giving each
-slot to the released block with the earliest deadline meets all deadlines (Pfair scheduling). So at
-every point of the stream each source is less than one block away from its share.
+slot to the released block with the earliest deadline meets all deadlines (Pfair scheduling).
 
-Weights are whole parts of ``period`` slots, after which the schedule repeats. Only one period is
-worked out, on the driver; every block finds its slot by its place in the period.
+The stream is scheduled in periods, so that any block finds its slot without the blocks before it. A
+source's blocks in a period are whole numbers, rounded such that their sum since the start of the
+stream is less than one away from its share. So errors don't add up, and within a period a source is
+less than two blocks away. Sources too light for a block or two in every period share one place in
+the schedule, which is dealt out among them in the same way; they stay within four blocks.
 """
 
 import heapq
 from collections.abc import Sequence
+from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,24 +28,23 @@ BLOCK_CHARS = 65_536
 PARTS = 1024
 
 
-def whole_parts(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Shares of ``period`` slots, rounded to add up to it, with one slot at least for each source."""
-    if len(weights) > period:
-        raise ValueError(f"{len(weights)} sources need a period of as many slots")
-    if any(not w > 0 for w in weights.values()):
-        raise ValueError("weights must be above 0")
-    total, spare = sum(weights.values()), period - len(weights)
-    exact = {s: spare * w / total for s, w in weights.items()}
-    parts = {s: int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (parts[s] - exact[s], s))[: spare - sum(parts.values())]:
-        parts[s] += 1
-    return {s: n + 1 for s, n in parts.items()}
+def _sent(weights: Sequence[float], slots: np.ndarray) -> np.ndarray:
+    """Blocks of each source (a column each) in the first ``slots`` slots; rows add up to ``slots``."""
+    ends = np.cumsum(weights) / np.sum(weights)
+    ends[-1] = 1
+    return np.diff(np.floor(np.multiply.outer(slots, ends)).astype(np.int64), prepend=0)
+
+
+def whole_parts(weights: dict[str, float], period: int, nth: int = 0) -> dict[str, int]:
+    """Blocks of each source in the ``nth`` period."""
+    sent = _sent(list(weights.values()), np.array([nth, nth + 1]) * period)
+    return dict(zip(weights, (sent[1] - sent[0]).tolist(), strict=True))
 
 
 def one_period(parts: dict[str, int]) -> list[tuple[str, int, int]]:
     """``(source, block, slot)`` for every slot of a period, by earliest deadline first."""
     period = sum(parts.values())
-    waiting = [(0, s, 0) for s in sorted(parts)]  # release, source, block
+    waiting = [(0, s, 0) for s in sorted(parts) if parts[s]]  # release, source, block
     heapq.heapify(waiting)
     ready: list[tuple[int, str, int]] = []
     out = []
@@ -55,6 +59,54 @@ def one_period(parts: dict[str, int]) -> list[tuple[str, int, int]]:
     return out
 
 
+@lru_cache(maxsize=256)
+def _slots_in_period(weights: tuple[float, ...], period: int, nth: int) -> dict[tuple[int, int], int]:
+    parts = whole_parts(dict(enumerate(weights)), period, nth)
+    return {(source, block): slot for source, block, slot in one_period(parts)}
+
+
+def _level_slots(weights: tuple[float, ...], period: int, source: int, blocks: np.ndarray) -> np.ndarray:
+    """Slots of the source's ``blocks``."""
+    rate = period * weights[source] / sum(weights)
+    low = np.maximum(np.floor((blocks - 1) / rate).astype(np.int64) - 2, 0)
+    high = np.ceil((blocks + 1) / rate).astype(np.int64) + 2
+    while (low < high).any():  # the first period by whose end the block is out
+        middle = (low + high) // 2
+        out = _sent(weights, (middle + 1) * period)[:, source] > blocks
+        low, high = np.where(out, low, np.minimum(middle + 1, high)), np.where(out, middle, high)
+    nth = blocks - _sent(weights, low * period)[:, source]
+    return np.array([p * period + _slots_in_period(weights, period, p)[source, i] for p, i in zip(low.tolist(), nth.tolist(), strict=True)], np.int64)
+
+
+class Schedule:
+    """Slots of every source's blocks in an endless stream."""
+
+    def __init__(self, weights: dict[str, float], period: int = PERIOD) -> None:
+        if any(not w > 0 for w in weights.values()):
+            raise ValueError("weights must be above 0")
+        self.period = max(period, 2 * len(weights))
+        #: Weights by level; the first of each but the last is that of all later levels together.
+        self.levels: list[tuple[float, ...]] = []
+        self.places: dict[str, tuple[int, int]] = {}
+        rest = weights
+        while rest:
+            least = 2 * sum(rest.values()) / self.period
+            heavy = {s: w for s, w in rest.items() if w >= least} or {s: w for s, w in rest.items() if w == max(rest.values())}
+            rest = {s: w for s, w in rest.items() if s not in heavy}
+            pool = [sum(rest.values())] if rest else []
+            self.places |= {s: (len(self.levels), i) for i, s in enumerate(heavy, len(pool))}
+            self.levels.append((*pool, *heavy.values()))
+
+    def slots(self, source: str, blocks: np.ndarray) -> np.ndarray:
+        if source not in self.places:
+            raise ValueError(f"no weight for source {source}")
+        level, place = self.places[source]
+        blocks, back = np.unique(blocks, return_inverse=True)
+        for weights in self.levels[level::-1]:
+            blocks, place = _level_slots(weights, self.period, place, blocks), 0
+        return blocks[back]
+
+
 def _with_blocks(docs: DataFrame, block_chars: int, keep: Sequence[str]) -> DataFrame:
     """Each document's source, block and ``begin``, the characters of the source before it.
 
@@ -94,19 +146,21 @@ def mixed(
     Sources without a weight raise an error. Columns named in
     ``keep`` come along, unless their name is one of those above; others are not read.
     """
-    parts = whole_parts(weights, period) if weights else {}
+    schedule = Schedule(weights, period)
     result = ("doc_id", "source", "block", "slot", "offset")
     keep = [c for c in keep if c not in result]
     blocks = _with_blocks(docs, block_chars, keep)
-    spark = docs.sparkSession
-    schedule = spark.createDataFrame(one_period(parts), "source string, nth int, slot_in_period int")
-    shares = spark.createDataFrame(list(parts.items()), "source string, known_share int")
-    missing = F.raise_error(F.concat(F.lit("no weight for source "), "source")).cast("int")
-    blocks = blocks.join(shares, "source", "left").withColumn("share", F.coalesce("known_share", missing))
-    out = blocks.withColumn("nth", (F.col("block") % F.col("share")).cast("int")).join(schedule, ["source", "nth"])
-    slot = F.floor(F.col("block") / F.col("share")) * period + F.col("slot_in_period")
+
+    @F.arrow_udf("long")
+    def slot(source: pa.Array, block: pa.Array) -> pa.Array:
+        names, numbers = source.dictionary_encode(), block.to_numpy(zero_copy_only=False)
+        of, out = names.indices.to_numpy(), np.zeros(len(numbers), np.int64)
+        for i, name in enumerate(names.dictionary.to_pylist()):
+            out[of == i] = schedule.slots(name, numbers[of == i])
+        return pa.array(out)
+
     offset = F.col("begin") % block_chars
-    return out.select("doc_id", "source", "block", slot.alias("slot"), offset.alias("offset"), *[F.col("kept")[c].alias(c) for c in keep])
+    return blocks.select("doc_id", "source", "block", slot("source", "block").alias("slot"), offset.alias("offset"), *[F.col("kept")[c].alias(c) for c in keep])
 
 
 def balanced_weights(docs: DataFrame, power: float = 0.5) -> dict[str, float]:

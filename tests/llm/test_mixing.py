@@ -3,11 +3,12 @@
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cytospark.llm.mixing import mixed, mixed_documents, one_period, whole_parts
+from cytospark.llm.mixing import Schedule, mixed, mixed_documents, one_period, whole_parts
 
 
 @settings(max_examples=60, deadline=None)
@@ -24,6 +25,24 @@ def test_less_than_one_block_away(weights):
     assert sent == Counter(parts)
 
 
+@pytest.mark.parametrize(
+    "weights",
+    [[0.3] + [0.7 / 19] * 19, [0.5] + [0.5 / 899] * 899, [1.0] * 1500, [1, 1e-3, 1e-4, 1e-5, 3e-5], np.random.default_rng(1).uniform(0.01, 5, 30).tolist()],
+)
+def test_near_the_weights_asked_for_over_many_periods(weights):
+    schedule, n = Schedule({f"s{i}": w for i, w in enumerate(weights)}), 20_000
+    taken = np.zeros(n, int)
+    for i, w in enumerate(weights):
+        share = w / sum(weights)
+        slots = schedule.slots(f"s{i}", np.arange(int(n * share) + 5))
+        assert (np.diff(slots) > 0).all()
+        slots = slots[slots < n]
+        taken[slots] += 1
+        sent = np.cumsum(np.bincount(slots, minlength=n))
+        assert np.abs(sent - np.arange(1, n + 1) * share).max() < (2 if share * schedule.period >= 2 else 4)
+    assert (taken == 1).all()
+
+
 def test_blocks_follow_the_schedule(spark):
     rows = [(i, "x" * 10, "a" if i % 4 else "b", 0) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, slot int")
