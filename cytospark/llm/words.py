@@ -2,7 +2,7 @@
 
 Texts arrive as Arrow string arrays. Words are found on the UTF-8 bytes with one table lookup a
 byte, and every word gets a 64-bit hash, so shingles and windows can be compared as numbers
-without building a Python string per word. ``A`` to ``Z`` hash as lower case.
+without building a Python string per word. ``A`` to ``Z`` hash as lower case unless asked otherwise.
 """
 
 from functools import lru_cache
@@ -46,10 +46,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
+@lru_cache(maxsize=2)
+def _byte_values(fold_case: bool) -> np.ndarray:
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-    values[65:91] = values[97:123]
+    if fold_case:
+        values[65:91] = values[97:123]
     return values
 
 
@@ -91,11 +92,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def locate_words(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def locate_words(
+    texts: pa.Array, word_bytes: np.ndarray, fold_case: bool = True
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """What ``hash_words`` returns, and the first byte of each word in ``text_bytes(texts)``."""
     data, text_at = text_bytes(texts)
     hashes, starts = [], []
-    values = _byte_values()
+    values = _byte_values(fold_case)
     # Texts follow each other without a gap, so a text's first byte also starts a word.
     first = np.zeros(len(data) + 1, bool)
     first[text_at] = True
@@ -118,9 +121,9 @@ def locate_words(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, n
     return np.concatenate(hashes), np.searchsorted(starts, text_at), starts
 
 
-def hash_words(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: pa.Array, word_bytes: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the index of each text's first word (one more at the end)."""
-    return locate_words(texts, word_bytes)[:2]
+    return locate_words(texts, word_bytes, fold_case)[:2]
 
 
 def rolling(hashes: np.ndarray, n: int) -> np.ndarray:
