@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cytospark.operators.gating import valid_events
 from cytospark.schemas import BOUNDS
+from cytospark.sources.tables import saved
 
 
 def _order(cols: Sequence[Column | str]) -> list[Column]:
@@ -93,3 +94,22 @@ def quota_per_group(
     cut = cut.withColumn("_rn", F.row_number().over(within)).where(F.col("_rn") <= F.col("_left"))
     return whole.select(*df.columns).unionByName(cut.select(*df.columns))
 
+
+def numbered(df: DataFrame, groups: list[str], order: list[str], name: str = "position") -> DataFrame:
+    """Number the rows of every group from 0 in the given order, in a further column ``name``.
+
+    Rows are sorted over all tasks and counted where they lie; only one count for each group and
+    task is added up, so a group of any size is numbered in parallel. Rows that are equal in all
+    these columns share a task: add columns to ``order`` where many are. The sorted rows are saved
+    in the shared folder. ``df`` must have no columns named like ``name`` or ``_task`` and ``_nth``.
+    """
+    keys = [*groups, *order]
+    lay = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    nth = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    lay = saved(lay.select("*", F.spark_partition_id().alias("_task"), nth.alias("_nth")), "sorted")
+    before = Window.partitionBy(*groups).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    counts = lay.groupBy("_task", *groups).agg(F.count("*").alias("_rows"), F.min("_nth").alias("_first"))
+    shift = F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")
+    shifts = counts.select(*(F.col(c).alias(f"_{i}") for i, c in enumerate(["_task", *groups])), shift.alias("_shift"))
+    same = [lay[c].eqNullSafe(shifts[f"_{i}"]) for i, c in enumerate(["_task", *groups])]
+    return lay.join(shifts, same).select(*(lay[c] for c in df.columns), (F.col("_nth") + F.col("_shift")).alias(name))

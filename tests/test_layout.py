@@ -88,3 +88,15 @@ def test_quota_reads_the_events_three_times(spark):
 
     plan = queries.quota_downsample(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert 1 <= len(re.findall(r"Relation \[sample_id#\d+,fsc_a", plan)) <= 4
+
+
+def test_numbered_rows_of_groups_that_span_tasks(spark):
+    rows = [(g, (i * 37) % n) for g, n in ((None, 5), ("a", 1000), ("b", 1), ("c", 300)) for i in range(n)]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(6)
+    got = ranking.numbered(df, ["g"], ["v"])
+    assert got.columns == ["g", "v", "position"]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(((g, v, v) for g, v in rows), key=str)
+    whole = ranking.numbered(df.where("g is not null"), [], ["g", "v"], "n").orderBy("n").collect()
+    assert [r["n"] for r in whole] == list(range(1301))
+    assert [tuple(r)[:2] for r in whole] == sorted(r for r in rows if r[0])
+    assert ranking.numbered(df.limit(0), ["g"], ["v"]).collect() == []
