@@ -105,7 +105,7 @@ def _unpack(data: bytes, columns: int) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), np.int64).reshape(columns, -1)
 
 
-def _send(buckets: int, window: int, minimiser: int):
+def _send(buckets: int, window: int, batch_bytes: int):
     """Packed strings of the windows that may occur elsewhere, a row for each bucket and batch."""
 
     def rows(batch: pa.RecordBatch):
@@ -133,7 +133,7 @@ def _send(buckets: int, window: int, minimiser: int):
             yield int(ids[0] % buckets), b"", b"", _pack(compressor, ids[text[a]], text_ids[text[a]], first, first + b - a + window)
 
         sent = np.flatnonzero(~again)
-        key = _minimisers(words, window, minimiser)[at_word[sent]]
+        key = _minimisers(words, window, MINIMISER)[at_word[sent]]
         a, b = _runs((np.diff(at_word[sent]) == 1) & (key[1:] == key[:-1]))
         bucket = (key[a] % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
@@ -149,7 +149,7 @@ def _send(buckets: int, window: int, minimiser: int):
 
     def work(batches):
         for batch in batches:
-            for lo, hi in slices(batch.column("text"), BATCH_BYTES):
+            for lo, hi in slices(batch.column("text"), batch_bytes):
                 for row in rows(batch.slice(lo, hi - lo)):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([row[0]], pa.int32()), *(pa.array([x], pa.binary()) for x in row[1:])],
@@ -213,8 +213,9 @@ def _keep(batch: pa.RecordBatch) -> pa.RecordBatch:
     last = np.flatnonzero(kept)[np.cumsum(n_kept)[n_kept > 0] - 1]
     bytes_kept[ends[last]] = False
     offsets = np.append(0, np.cumsum(bytes_kept))[np.append(0, ends + 1)[at]]
-    text = pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(data[bytes_kept])])
-    text = pc.if_else(texts.is_valid(), text, None).cast(pa.string())
+    valid = np.packbits(texts.is_valid().to_numpy(zero_copy_only=False), bitorder="little")
+    buffers = [pa.py_buffer(x) for x in (valid, offsets, data[bytes_kept])]
+    text = pa.Array.from_buffers(pa.large_string(), len(texts), buffers).cast(pa.string())
     n_words = np.diff(at)
     columns = [batch.column("row"), text, pa.array(n_words), pa.array(n_words - n_kept)]
     return pa.RecordBatch.from_arrays(columns, ["row", "text", "n_words", "n_removed"])
@@ -231,7 +232,7 @@ def _without_repeats(docs: DataFrame, window: int, others: list[str]) -> DataFra
     texts = docs.select("id", "text_id", "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + OVERLAP * size // BUCKET_BYTES
-    sent = texts.where("text is not null").mapInArrow(_send(buckets, window, MINIMISER), _SENT)
+    sent = texts.where("text is not null").mapInArrow(_send(buckets, window, BATCH_BYTES), _SENT)
     found = sent.groupBy("bucket").applyInArrow(_count(window), "id long, text_id long, first long, after long")
     ranges = found.groupBy("id", "text_id").agg(F.collect_list(F.struct("first", "after")).alias("ranges"))
     joined = docs.join(ranges, ["id", "text_id"], "left").select(
