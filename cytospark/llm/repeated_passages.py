@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cytospark.llm.packing import pack, unpack
 from cytospark.llm.tables import by_text_size, read_table
 from cytospark.llm.words import NON_SPACE, hash_words, rolling, slices, text_bytes
 
@@ -26,7 +27,7 @@ WINDOW = 20
 MINIMISER = 5
 #: Text handled at a time before it is sent, and text that a bucket gets on average.
 BATCH_BYTES = 16 << 20
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 8 << 20
 #: Strings take about this many times the bytes of the texts: a run has nine windows on average.
 OVERLAP = 3
 
@@ -97,14 +98,6 @@ def _minimisers(words: np.ndarray, window: int, size: int) -> np.ndarray:
     return least
 
 
-def _pack(compressor: zstandard.ZstdCompressor, *columns: np.ndarray) -> bytes:
-    return compressor.compress(np.concatenate([np.asarray(c, np.int64) for c in columns]).tobytes())
-
-
-def _unpack(data: bytes, columns: int) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), np.int64).reshape(columns, -1)
-
-
 def _send(buckets: int, window: int, batch_bytes: int):
     """Packed strings of the windows that may occur elsewhere, a row for each bucket and batch."""
 
@@ -130,7 +123,7 @@ def _send(buckets: int, window: int, batch_bytes: int):
             a, b = _runs(np.diff(at_word[settled]) == 1)
             a, b = settled[a], settled[b]
             first = at_word[a] - at[text[a]]
-            yield int(ids[0] % buckets), b"", b"", _pack(compressor, ids[text[a]], text_ids[text[a]], first, first + b - a + window)
+            yield int(ids[0] % buckets), b"", b"", pack(ids[text[a]], text_ids[text[a]], first, first + b - a + window)
 
         sent = np.flatnonzero(~again)
         key = _minimisers(words, window, MINIMISER)[at_word[sent]]
@@ -144,7 +137,7 @@ def _send(buckets: int, window: int, batch_bytes: int):
         for i, j in zip(lo, hi + 1, strict=True):
             strings = b"".join([whole[x:y] for x, y in zip(first[i:j].tolist(), after[i:j].tolist(), strict=True)])
             t = text[a[i:j]]
-            places = _pack(compressor, ids[t], text_ids[t], at_word[a[i:j]] - at[t], n_words[i:j])
+            places = pack(ids[t], text_ids[t], at_word[a[i:j]] - at[t], n_words[i:j])
             yield int(bucket[i]), compressor.compress(strings), places, b""
 
     def work(batches):
@@ -163,13 +156,15 @@ def _count(window: int):
     """Places in a bucket whose words also stand at an earlier place, as ranges of words."""
 
     def work(table: pa.Table) -> pa.Table:
-        found = [_unpack(x, 4) for x in table.column("found").to_pylist() if x]
-        strings = [(zstandard.decompress(s), _unpack(p, 4)) for s, p in zip(table.column("strings").to_pylist(), table.column("places").to_pylist(), strict=True) if s]
+        found = [unpack(x, 4) for x in table.column("found").to_pylist() if x]
+        strings = [(zstandard.decompress(s), unpack(p, 4)) for s, p in zip(table.column("strings").to_pylist(), table.column("places").to_pylist(), strict=True) if s]
         if strings:
             data = np.frombuffer(b"".join(s for s, _ in strings), np.uint8)
             ids, text_ids, first, n_words = np.concatenate([p for _, p in strings], axis=1)
             del strings
-            words, _ = hash_words(pa.array([memoryview(data)], pa.large_binary()).cast(pa.large_string()), NON_SPACE, fold_case=False)
+            offsets = pa.py_buffer(np.array([0, len(data)]))
+            line = pa.Array.from_buffers(pa.large_string(), 1, [None, offsets, pa.py_buffer(data)])
+            words, _ = hash_words(line, NON_SPACE, fold_case=False)
             ends = np.flatnonzero(data == 32)
             begin = np.append(0, ends[:-1] + 1)
             n = n_words - window + 1

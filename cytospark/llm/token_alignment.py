@@ -22,12 +22,12 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from cytospark.llm.packing import pack, unpack
 from cytospark.llm.tables import read_table, saved
 from cytospark.llm.words import slices, text_bytes
 
@@ -190,19 +190,8 @@ class _Encoded:
         return pa.Array.from_buffers(pa.large_binary(), n_pieces, [None, pa.py_buffer(offsets), pa.py_buffer(flat)])
 
 
-def _pack(*columns: np.ndarray) -> bytes:
-    """Whole numbers, compressed: differences, with bytes of the same weight together."""
-    deltas = np.concatenate([np.diff(np.asarray(c, np.int64), prepend=0) for c in columns])
-    return zstandard.ZstdCompressor(level=3).compress(deltas.view(np.uint8).reshape(-1, 8).T.tobytes())
-
-
-def _unpack(data: bytes, columns: int) -> np.ndarray:
-    flat = np.frombuffer(zstandard.decompress(data), np.uint8)
-    return np.cumsum(np.ascontiguousarray(flat.reshape(8, -1).T).view(np.int64).reshape(columns, -1), axis=1)
-
-
 def _blocks(*columns: np.ndarray) -> list[bytes]:
-    return [_pack(*(c[i : i + BLOCK_PAIRS] for c in columns)) for i in range(0, len(columns[0]), BLOCK_PAIRS)]
+    return [pack(*(c[i : i + BLOCK_PAIRS] for c in columns)) for i in range(0, len(columns[0]), BLOCK_PAIRS)]
 
 
 _DIGEST = ["n_a", "n_b", "n_groups", "n_links"]
@@ -259,7 +248,7 @@ def _encode(tokens: list[bytes], model: bytes, batch_bytes: int):
         for r in np.unique(radix[pair]).tolist():
             mine = radix[pair] == r
             ids, n_docs = np.unique(pair[mine], return_counts=True)
-            yield pa.table({"batch": [number], "radix": pa.array([r], pa.int32()), "pairs": [_blocks(known[ids], n_docs)], "documents": [_pack(doc[mine], links[mine])]})
+            yield pa.table({"batch": [number], "radix": pa.array([r], pa.int32()), "pairs": [_blocks(known[ids], n_docs)], "documents": [pack(doc[mine], links[mine])]})
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tools, number, schema = None, TaskContext.get().partitionId() << 32, None
@@ -299,7 +288,7 @@ def merge_runs(runs: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray
 
     def open_next(i: int) -> None:
         if (block := next(rest[i], None)) is not None:
-            opened[i] = _unpack(block, 2)
+            opened[i] = unpack(block, 2)
             heapq.heappush(heap, (int(opened[i][0, -1]), i))
 
     for i in range(len(runs)):
@@ -319,7 +308,7 @@ def merge_runs(runs: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray
 
 def _merge(table: pa.Table) -> pa.Table:
     """One run for all runs of a group."""
-    out = [_pack(*part) for part in merge_runs(table["pairs"].to_pylist())]
+    out = [pack(*part) for part in merge_runs(table["pairs"].to_pylist())]
     return pa.table({"batch": table["batch"][:1], "radix": table["radix"][:1], "pairs": pa.array([out], pa.list_(pa.binary()))})
 
 
@@ -334,11 +323,11 @@ def _give_back(size_b: int):
     """What the pairs of each run add to its documents."""
 
     def work(runs: pa.Table, totals: pa.Table) -> pa.Table:
-        pairs, counts = np.concatenate([_unpack(b, 2) for b in totals["pairs"][0].as_py()], axis=1)
+        pairs, counts = np.concatenate([unpack(b, 2) for b in totals["pairs"][0].as_py()], axis=1)
         best, out = _highest(pairs, counts, size_b), []
         for row in runs.to_pylist():
-            own, n_docs = np.concatenate([_unpack(b, 2) for b in row["pairs"]], axis=1)
-            doc, links = _unpack(row["documents"], 2)
+            own, n_docs = np.concatenate([unpack(b, 2) for b in row["pairs"]], axis=1)
+            doc, links = unpack(row["documents"], 2)
             i = np.repeat(np.searchsorted(pairs, own), n_docs)
             keys, n_best = _total(doc, links * best[i])
             out.append((np.full(len(keys), row["batch"]), keys, n_best, _total(doc, links * counts[i])[1]))
@@ -383,7 +372,7 @@ def linked_tokens(docs: DataFrame, tokenizer: str, pieces: str) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for blocks in batch.column("pairs").to_pylist():
-                pairs, counts = np.concatenate([_unpack(b, 2) for b in blocks], axis=1)
+                pairs, counts = np.concatenate([unpack(b, 2) for b in blocks], axis=1)
                 columns = [pairs // size_b, pairs % size_b, counts, _highest(pairs, counts, size_b)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "n_documents", "best"])
 
