@@ -26,7 +26,7 @@ WINDOW = 20
 #: Words of a minimiser. Each window has ``WINDOW - MINIMISER + 1`` of them to choose from.
 MINIMISER = 5
 #: Text handled at a time before it is sent, and text that a bucket gets on average.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 BUCKET_BYTES = 8 << 20
 #: Strings take about this many times the bytes of the texts: a run has nine windows on average.
 OVERLAP = 3
