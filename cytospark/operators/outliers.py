@@ -10,9 +10,9 @@ scans that all stay distributed:
 2. one aggregate that counts exactly how many points fall below and inside
    the bracket, which proves the bracket holds the cut (otherwise the whole
    cluster is ranked, so the answer is exact either way);
-3. points below the bracket are kept as they stream by; only the thin band
-   inside it is ranked with a window, and the band's size is a small
-   multiple of ``n / accuracy``.
+3. points below the bracket are kept as they stream by; only the band inside
+   it is ranked. It mostly holds a small multiple of ``n / accuracy`` points,
+   but more where many lie at one distance, so all tasks share the ranking.
 
 Residual order puts NaN after every number and null after NaN.
 """
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cytospark.functions.geometry import euclidean_distance, legacy_residual, squared_distance
+from cytospark.operators.ranking import numbered
 from cytospark.schemas import CLUSTER_FEATURES, DEFAULT_KEEP
 
 _INF = float("inf")
@@ -190,14 +191,11 @@ def trim_outliers(
     brackets = cut_brackets(scored, keep, key, value, accuracy)
     j, below, inside = _bands(scored, brackets, key, value)
     kept_below = j.where(below).select(*cols)
-    order = [F.col(value).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tiebreak]
-    w = Window.partitionBy(key).orderBy(*order)
-    kept_band = (
-        j.where(inside)
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") <= F.col("need") - F.col("n_below"))
-        .select(*cols)
-    )
+    order = [F.col(c).asc_nulls_last() for c in (value, *tiebreak)]
+    # Saturated markers put many points at one distance, or make them equal: the band may hold a large
+    # part of a group. It is numbered over all tasks, equal points in any order.
+    band = j.where(inside).select(*cols, (F.col("need") - F.col("n_below")).alias("_left"), F.rand(0).alias("_any"))
+    kept_band = numbered(band, [key], [*order, F.col("_any")], "_rank").where("_rank < _left").select(*cols)
     return kept_below.unionByName(kept_band)
 
 

@@ -95,7 +95,7 @@ def quota_per_group(
     return whole.select(*df.columns).unionByName(cut.select(*df.columns))
 
 
-def numbered(df: DataFrame, groups: list[str], order: list[str], name: str = "position") -> DataFrame:
+def numbered(df: DataFrame, groups: list[str], order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Number the rows of every group from 0 in the given order, in a further column ``name``.
 
     Rows are sorted over all tasks and counted where they lie; only one count for each group and

@@ -1,21 +1,18 @@
-"""A researcher totals table maintained by merging batches, each batch once.
-
-The table lives in one folder. Every batch's totals are a folder of their own,
-and a commit record names it; reading adds the committed folders up. Addition
-needs no order, so merges may overlap: none builds on what another one is
-about to replace. A merge interrupted before its commit is simply redone, a
-batch already committed is skipped, and nothing is overwritten or deleted.
-After many batches a merge also writes their sum, which readers then use.
+"""A researcher totals table maintained by merging batches, each of which counts once.
+
+The table is a folder with a partition for every batch. Reading adds the batches up. Addition needs no
+order, so merges may overlap, and a merge that failed or is repeated is simply written again: of a
+batch's rows for one researcher, one counts. Nothing is overwritten or deleted.
 """
 
 import os
+from urllib.parse import quote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cytospark.sources.commits import CommitLog, write_new_folder
-
 
 class TotalsTable:
     def __init__(self, spark: SparkSession, path: str, key: str = "researcher", value: str = "n_measurements"):
@@ -23,30 +20,25 @@ class TotalsTable:
         self.path = path
         self.key = key
         self.value = value
-        self.log = CommitLog(spark, os.path.join(path, "commits"))
         self.schema = T.StructType([T.StructField(key, T.StringType()), T.StructField(value, T.LongType())])
 
-    def merged_batches(self) -> set[str]:
-        return self.log.names()
-
     def _summed(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self.key).agg(F.sum(self.value).cast("long").alias(self.value))
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        return self._summed(self.spark.read.schema(self.schema).parquet(*folders))
-
-    def read(self) -> DataFrame:
-        folders = self.log.folders()
-        return self._read(folders) if folders else self.spark.createDataFrame([], self.schema)
-
-    def merge(self, batch_id: str, batch: DataFrame) -> bool:
-        """Add a batch's per-researcher totals; returns False if it was merged before.
+    def merge(self, batch_id: str, batch: DataFrame) -> None:
+        """Add a batch's totals: to those of known researchers, and new researchers as they are.
 
-        Existing researchers get the batch's total added, new ones are
-        inserted.
+        A batch that is merged again must have the same totals.
         """
-        if batch_id in self.merged_batches():
-            return False
-        self.log.commit(batch_id, write_new_folder(self._summed(batch), os.path.join(self.path, "batches"), "batch"))
-        self.log.summarise(lambda folders: write_new_folder(self._read(folders), os.path.join(self.path, "sums"), "sum"))
-        return True
+        # Each batch is written into its partition's own folder, so that writers don't meet.
+        self._summed(batch).write.mode("append").parquet(os.path.join(self.path, f"batch_id={quote(batch_id, safe='')}"))
+
+    def read(self) -> DataFrame:
+        try:
+            rows = self.spark.read.schema(T.StructType([*self.schema, T.StructField("batch_id", T.StringType())])).parquet(self.path)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], self.schema)
+        once = rows.groupBy("batch_id", self.key).agg(F.max(self.value).alias(self.value))
+        return self._summed(once)

@@ -9,10 +9,9 @@ twice.
 
 Append-only outputs go to Spark's file sink, whose commit log makes them
 exactly-once. Running aggregates emit only the keys a micro-batch changed
-(update mode); each micro-batch is written to a fresh folder and then
-committed in a small log. A replayed batch adds an identical folder under
-the same batch id, readers use one committed folder per batch id and take
-each key's row from its latest batch, and nothing is overwritten.
+(update mode), and each micro-batch is a partition of the output table. A
+replayed batch adds the same rows to its partition once more; readers take
+each key's row from its latest batch, so that changes nothing.
 """
 
 import os
@@ -25,7 +24,6 @@ from cytospark.functions.gate import valid_scatter_filter
 from cytospark.operators.kmeans import collect_centres, label_column
 from cytospark.operators.summary import researcher_sample_pairs
 from cytospark.schemas import BOUNDS, CLUSTER_FEATURES, MEASUREMENT_SCHEMA
-from cytospark.sources.commits import CommitLog, write_new_folder
 
 
 def read_measurement_stream(
@@ -73,38 +71,23 @@ def append_to_table(stream: DataFrame, target_dir: str, checkpoint_dir: str) ->
     )
 
 
-def _upsert_batches(target_dir: str, key: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        log = CommitLog(spark, os.path.join(target_dir, "commits"))
-        rows = batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        log.commit(str(batch_id), write_new_folder(rows, os.path.join(target_dir, "batches"), f"batch-{int(batch_id)}"))
-        log.summarise(lambda folders: write_new_folder(_latest(spark, folders, key), os.path.join(target_dir, "latest"), "rows"))
+def _write_batch(target_dir: str) -> Callable[[DataFrame, int], None]:
+    return lambda batch, batch_id: batch.write.mode("append").parquet(os.path.join(target_dir, f"batch_id={batch_id}"))
 
-    return write
 
-
-def _latest(spark: SparkSession, folders: list[str], key: str) -> DataFrame:
-    """Each key's row from the latest micro-batch among ``folders``."""
-    rows = spark.read.parquet(*folders)
-    value = [c for c in rows.columns if c not in (key, "batch_id")]
-    latest = rows.groupBy(key).agg(F.max_by(F.struct(*value), "batch_id").alias("_row"), F.max("batch_id").alias("batch_id"))
-    return latest.select(key, "_row.*", "batch_id")
-
-
-def update_table(stream: DataFrame, target_dir: str, checkpoint_dir: str, key: str) -> None:
+def update_table(stream: DataFrame, target_dir: str, checkpoint_dir: str) -> None:
     """Write a running aggregate's changed rows per micro-batch, replay-safe."""
     _run(
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_upsert_batches(target_dir, key))
+        .foreachBatch(_write_batch(target_dir))
     )
 
 
 def read_latest(spark: SparkSession, target_dir: str, key: str, value: str) -> DataFrame:
-    """Each key's value from the latest committed micro-batch that changed it."""
-    folders = CommitLog(spark, os.path.join(target_dir, "commits")).folders()
-    return _latest(spark, folders, key).select(key, value)
+    """Each key's value from the latest micro-batch that changed it."""
+    rows = spark.read.parquet(target_dir)
+    return rows.groupBy(key).agg(F.max_by(value, "batch_id").alias(value))
 
 
 def ingest(spark: SparkSession, input_dir: str, target_dir: str, checkpoint_dir: str, max_files_per_trigger=None) -> None:
@@ -120,7 +103,7 @@ def valid_counts(spark: SparkSession, input_dir: str, target_dir: str, checkpoin
         .groupBy("sample_id")
         .agg(F.count(F.lit(1)).alias("n_measurements"))
     )
-    update_table(counts, target_dir, checkpoint_dir, "sample_id")
+    update_table(counts, target_dir, checkpoint_dir)
 
 
 def read_researcher_totals(spark: SparkSession, target_dir: str, experiments: DataFrame) -> DataFrame:

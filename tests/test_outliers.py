@@ -5,8 +5,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from cytospark.operators import outliers
+from cytospark.operators import outliers, ranking
 
 SCHEMA = "cluster_id int, ly6c double, cd11b double, sca1 double, residual double"
 
@@ -104,6 +105,23 @@ def test_legacy_join_back_matches_brute_force(spark, seed, accuracy):
     assert nan_safe(got) == nan_safe(brute_legacy(rows))
 
 
+def test_half_a_cluster_at_one_distance_is_ranked_by_all_tasks(spark, monkeypatch):
+    # Made-up saturated markers: 3,000 different points and 3,000 equal ones at distance 5.
+    rows = [(1, i % 97, i, 0, i / 1000) for i in range(4000)] + [(1, i, -i, 0, 5) for i in range(3000)] + [(1, 7, 7, 7, 5)] * 3000
+    shares = []
+
+    def counted(df, keys, order, name):
+        keys_and_order = [*keys, *order]
+        shares.extend(r["count"] for r in df.repartitionByRange(8, *keys_and_order).groupBy(F.spark_partition_id()).count().collect())
+        return ranking.numbered(df, keys, order, name)
+
+    monkeypatch.setattr(outliers, "numbered", counted)
+    got = rows_of(outliers.trim_outliers(scored(spark, rows)))
+    assert got == brute_trim([tuple(map(float, r)) for r in rows])
+    assert sum(shares) >= 6000
+    assert max(shares) < sum(shares) / 4
+
+
 def test_brackets_are_proven_or_fall_back_to_the_whole_group(spark):
     rows = random_rows(7, size=(200, 400))
     b = outliers.cut_brackets(scored(spark, rows), accuracy=3).collect()

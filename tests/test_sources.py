@@ -133,44 +133,42 @@ def test_day_partitioned_export_with_writers_per_day(spark, scratch):
 
 
 def test_totals_table_merges_each_batch_once(spark, scratch):
-    from cytospark.sources.commits import write_new_folder
     from cytospark.sources.totals_table import TotalsTable
 
     schema = "researcher string, n_measurements long"
     table = TotalsTable(spark, os.path.join(scratch, "totals"))
-    assert table.read().count() == 0
-    assert table.merge("b1", spark.createDataFrame([("Ann", 2), ("Bo", 3)], schema))
-    # A snapshot written without its commit, as after a crash, stays invisible.
-    write_new_folder(spark.createDataFrame([("Ann", 100)], schema), os.path.join(scratch, "totals", "snapshots"), "v2")
-    assert table.merge("b2", spark.createDataFrame([("Bo", 1), ("Cy", 4)], schema))
-    assert not table.merge("b2", spark.createDataFrame([("Bo", 1), ("Cy", 4)], schema))
-    assert sorted(tuple(r) for r in table.read().collect()) == [("Ann", 2), ("Bo", 4), ("Cy", 4)]
-    assert table.merged_batches() == {"b1", "b2"}
+    assert table.read().collect() == []
+    table.merge("2026/01", spark.createDataFrame([("Ann", 2), ("Bo", 3), (None, 1)], schema))
+    for _ in range(2):
+        table.merge("02", spark.createDataFrame([("Bo", 1), ("Cy", 4)], schema))
+    table.merge("2", spark.createDataFrame([("Cy", 10)], schema))
+    table.merge("none", spark.createDataFrame([], schema))
+    assert {tuple(r) for r in table.read().collect()} == {("Ann", 2), ("Bo", 4), ("Cy", 14), (None, 1)}
 
 
-def test_overlapping_merges_lose_nothing(spark, scratch):
-    from cytospark.sources.totals_table import TotalsTable
-
-    schema = "researcher string, n_measurements long"
-    table, other = (TotalsTable(spark, os.path.join(scratch, "totals")) for _ in range(2))
-    commit = table.log.commit
-
-    def late(*args):  # the other merge runs from start to end before this one commits
-        other.merge("b2", spark.createDataFrame([("Ann", 10)], schema))
-        commit(*args)
-
-    table.log.commit = late
-    table.merge("b1", spark.createDataFrame([("Ann", 1)], schema))
-    assert [tuple(r) for r in table.read().collect()] == [("Ann", 11)]
+def test_a_corrected_day_leaves_only_its_new_rows(spark, scratch):
+    from datetime import date, datetime
 
-
-def test_many_batches_are_read_from_few_folders(spark, scratch, monkeypatch):
-    from cytospark.sources.totals_table import TotalsTable
-
-    monkeypatch.setattr("cytospark.sources.commits.MOST_PIECES", 2)
-    table = TotalsTable(spark, os.path.join(scratch, "totals"))
-    for i in range(6):
-        assert table.merge(f"b{i}", spark.createDataFrame([("Ann", 10**i)], "researcher string, n_measurements long"))
-        assert len(table.log.folders()) <= 3
-    assert [tuple(r) for r in table.read().collect()] == [("Ann", 111111)]
-    assert not table.merge("b0", table.read())
+    from cytospark.schemas import MEASUREMENT_SCHEMA
+    from cytospark.sources.daily_load import load_uploads, read_ledger, read_loaded
+
+    def events(*rows):
+        values = [{"sample_id": s, "fsc_a": fsc, "ssc_a": 5, "event_no": i, "acquired_at": datetime(2025, 1, day)} for i, (s, fsc, day) in enumerate(rows)]
+        return spark.createDataFrame([[v.get(c) for c in MEASUREMENT_SCHEMA.names] for v in values], MEASUREMENT_SCHEMA)
+
+    runs = [("A", date(2025, 1, 1), datetime(2025, 1, 2)), ("B", date(2025, 1, 1), datetime(2025, 1, 3))]
+    uploads = spark.createDataFrame(runs, "sample_id string, acquired_on date, uploaded_at timestamp_ntz")
+    out = os.path.join(scratch, "load")
+
+    def loaded():
+        tables = [sorted((r["load_day"].day, r["sample_id"]) for r in read_loaded(spark, out, t).collect()) for t in ("events", "quarantine")]
+        return [*tables, sorted((r["load_day"].day, *r[1:]) for r in read_ledger(spark, out).collect())]
+
+    load_uploads(events(("A", 0, 1), ("A", 7, 1), ("B", 7, 1)), uploads, out)
+    assert loaded() == [[(2, "A"), (3, "B")], [(2, "A")], [(2, 1, 2, 0, 1, 1), (3, 1, 1, 0, 1, 0)]]
+    load_uploads(events(("A", 9, 1)), uploads, out, day=date(2025, 1, 2))
+    assert loaded() == [[(2, "A"), (3, "B")], [], [(2, 1, 1, 0, 1, 0), (3, 1, 1, 0, 1, 0)]]
+    load_uploads(events(("B", 9, 1)), uploads, out, day=date(2025, 1, 2))
+    assert loaded() == [[(3, "B")], [], [(3, 1, 1, 0, 1, 0)]]
+    load_uploads(events(("A", 9, 1)), uploads, out)
+    assert loaded() == [[(2, "A")], [], [(2, 1, 1, 0, 1, 0)]]
