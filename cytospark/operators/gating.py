@@ -18,6 +18,11 @@ def valid_events(measurements: DataFrame, bounds=BOUNDS) -> DataFrame:
     return measurements.where(valid_scatter_filter(bounds=bounds))
 
 
+def cell_events(measurements: DataFrame, bead_well: str = "QC", bounds=BOUNDS) -> DataFrame:
+    """Valid events of samples, without those of the calibration beads."""
+    return valid_events(measurements, bounds).where(~F.col("well").eqNullSafe(bead_well))
+
+
 def gate_rejects(measurements: DataFrame, bounds=BOUNDS) -> DataFrame:
     """The rows the gate drops, each with the first check it failed."""
     return measurements.where(~is_valid_scatter(bounds=bounds)).select(

@@ -95,21 +95,46 @@ def quota_per_group(
     return whole.select(*df.columns).unionByName(cut.select(*df.columns))
 
 
-def numbered(df: DataFrame, groups: list[str], order: Sequence[Column | str], name: str = "position") -> DataFrame:
+def _in_order(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """``df`` sorted over all tasks and saved, with each row's ``_task`` and its place ``_nth`` in it."""
+    keys = [*groups, *order]
+    lay = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    nth = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    return saved(lay.select("*", F.spark_partition_id().alias("_task"), nth.alias("_nth")), "sorted")
+
+
+def _with_shifts(lay: DataFrame, groups: Sequence[str], shifts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Join what the tasks before add up to in a row's group: columns ``names`` of ``shifts``."""
+    keys = ["_task", *groups]
+    shifts = shifts.select(*(F.col(c).alias(f"_key{i}") for i, c in enumerate(keys)), *names)
+    return lay.join(shifts, [lay[c].eqNullSafe(shifts[f"_key{i}"]) for i, c in enumerate(keys)])
+
+
+def numbered(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Number the rows of every group from 0 in the given order, in a further column ``name``.
 
     Rows are sorted over all tasks and counted where they lie; only one count for each group and
     task is added up, so a group of any size is numbered in parallel. Rows that are equal in all
     these columns share a task: add columns to ``order`` where many are. The sorted rows are saved
-    in the shared folder. ``df`` must have no columns named like ``name`` or ``_task`` and ``_nth``.
+    in the shared folder.
     """
-    keys = [*groups, *order]
-    lay = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    nth = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    lay = saved(lay.select("*", F.spark_partition_id().alias("_task"), nth.alias("_nth")), "sorted")
+    lay = _in_order(df, groups, order)
     before = Window.partitionBy(*groups).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     counts = lay.groupBy("_task", *groups).agg(F.count("*").alias("_rows"), F.min("_nth").alias("_first"))
     shift = F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")
-    shifts = counts.select(*(F.col(c).alias(f"_{i}") for i, c in enumerate(["_task", *groups])), shift.alias("_shift"))
-    same = [lay[c].eqNullSafe(shifts[f"_{i}"]) for i, c in enumerate(["_task", *groups])]
-    return lay.join(shifts, same).select(*(lay[c] for c in df.columns), (F.col("_nth") + F.col("_shift")).alias(name))
+    out = _with_shifts(lay, groups, counts.withColumn("_shift", shift), ["_shift"])
+    return out.select(*(lay[c] for c in df.columns), (F.col("_nth") + F.col("_shift")).alias(name))
+
+
+def running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]) -> DataFrame:
+    """For each of ``amounts`` its sum up to and with each row of a group, as ``upto_<amount>``.
+
+    Works in parallel within groups, like ``numbered``.
+    """
+    lay = _in_order(df, groups, order)
+    before = Window.partitionBy(*groups).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    sums = lay.groupBy("_task", *groups).agg(*(F.sum(a).alias(f"_sum_{a}") for a in amounts))
+    earlier = {f"_before_{a}": F.coalesce(F.sum(f"_sum_{a}").over(before), F.lit(0)) for a in amounts}
+    out = _with_shifts(lay, groups, sums.withColumns(earlier), list(earlier))
+    here = Window.partitionBy(*(lay[c] for c in ("_task", *groups))).orderBy(lay["_nth"]).rowsBetween(Window.unboundedPreceding, 0)
+    return out.select(*(lay[c] for c in df.columns), *((F.sum(lay[a]).over(here) + F.col(f"_before_{a}")).alias(f"upto_{a}") for a in amounts))

@@ -11,7 +11,19 @@ they wrote, read back.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cytospark.operators import gating, kmeans, layout, outliers, quality, ranking, stats, summary
+from cytospark.operators import (
+    acquisition,
+    distributions,
+    gating,
+    kmeans,
+    layout,
+    outliers,
+    populations,
+    quality,
+    ranking,
+    stats,
+    summary,
+)
 from cytospark.plans import jobs
 from cytospark.schemas import CLUSTER_FEATURES, MEASUREMENT_SCHEMA
 from cytospark.sources import tables
@@ -477,3 +489,57 @@ def recluster_population_map(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = moved.groupBy("saved_cluster_id", F.col("cluster_id").cast("int").alias("new_cluster_id")).agg(F.count(F.lit(1)).alias("n_points"))
     whole = F.sum("n_points").over(Window.partitionBy("saved_cluster_id"))
     return counts.withColumn("fraction", F.col("n_points") / whole)
+
+
+# Acquisition.
+
+
+def acquisition_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return acquisition.acquisition_sessions(_measurements(spark, sf_dir))
+
+
+def steady_acquisition_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cell events of steady stretches; those removed are written to a table of their own."""
+    steady, unsteady = acquisition.steady_and_unsteady_events(_measurements(spark, sf_dir))
+    tables.saved(unsteady, "unsteady-events")
+    return steady
+
+
+def overlapping_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return acquisition.overlapping_runs(_measurements(spark, sf_dir), tables.uploads(spark, sf_dir))
+
+
+# Distributions and populations.
+
+
+def quantile_normalised_markers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return distributions.quantile_normalised_markers(_measurements(spark, sf_dir))
+
+
+def treatment_shift_test(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return distributions.treatment_shift_test(_measurements(spark, sf_dir), tables.experiments(spark, sf_dir))
+
+
+def sample_phenotype_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts at cuts found in the data, which are written to a table first."""
+    cells = gating.cell_events(_measurements(spark, sf_dir))
+    return distributions.sample_phenotype_counts(cells, tables.saved(distributions.marker_cuts(cells), "marker-cuts"))
+
+
+def density_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The report on dense regions; all points are written with their cluster."""
+    report, labelled = populations.density_clusters(gating.finite_points(gating.valid_events(_measurements(spark, sf_dir))))
+    tables.saved(labelled, "density-labelled-points")
+    return report
+
+
+def gaussian_mixture_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return populations.gaussian_mixture_fit(gating.finite_points(gating.valid_events(_measurements(spark, sf_dir))), _init(spark, sf_dir))
+
+
+def marker_principal_axes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return populations.marker_principal_axes(_measurements(spark, sf_dir))
+
+
+def rare_population_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return populations.rare_population_sample(_measurements(spark, sf_dir))
