@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytospark.llm.tables import by_text_size, read_table, saved, texts_of
+from cytospark.llm.tables import by_text_size, packed, read_table, saved, texts_of, unpacked
 from cytospark.llm.words import ALPHANUMERIC, hash_words, rolling
 
 WINDOW = 13
@@ -133,8 +133,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id has no text that ``benchmark_overlap`` marks, unchanged."""
-    bad = benchmark_overlap(docs, benchmark).where("contaminated").select(F.col("doc_id").alias("_bad")).distinct()
-    return docs.join(bad, docs["doc_id"].cast("long").eqNullSafe(F.col("_bad")), "left_anti")
+    bad = benchmark_overlap(docs, benchmark).where("contaminated").select(F.col("doc_id").alias("bad")).distinct()
+    return unpacked(packed(docs).join(bad, F.col("doc_id").eqNullSafe(F.col("bad")), "left_anti"), docs)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ few license notices. A match at word ``d`` of a document and word ``t`` of a not
 diagonal ``d - t``, the word where the notice would start. A complete notice puts all its votes on
 one diagonal; one with words added or left out spreads them over neighbouring diagonals, which are
 merged. What gathers enough of a notice's votes within about its length is compared with the notice:
-the words that tell licenses apart have to be the same.
+the words that tell licenses apart have to be the same. Where found notices overlap, the one that fits
+best stands; so the wording of a similar license, or one that grants nothing, isn't taken for another.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,9 +32,19 @@ NOTICES = {
     "licensed under cc by nc 4 0": "cc-by-nc-4.0",
     "released under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy": "boost",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "subject to the terms of the mozilla public license": "mpl",
 }
+#: Wordings close to a notice that refuse what it grants.
+REFUSALS = [
+    "permission is not granted free of charge to any person obtaining a copy",
+    "permission is hereby not granted free of charge to any person obtaining a copy",
+    "redistribution and use in source and binary forms with or without modification are not permitted",
+    "redistribution and use in source and binary forms with or without modification is not permitted",
+    "not subject to the terms of the mozilla public license",
+    "not released under the mit license",
+]
 #: Share of a notice's word pairs that has to be found.
 ENOUGH = 0.8
 #: Words that may be missing or added between two parts of a notice.
@@ -75,7 +86,7 @@ def license_notices(docs: DataFrame) -> DataFrame:
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"])
     # Rows with the same id are told apart by their texts.
     key = F.xxhash64("doc_id", "text").alias("key")
-    known = [(t, label, t in PHRASES) for t, label in (PHRASES | NOTICES).items()]
+    known = [(t, label, t in PHRASES) for t, label in (PHRASES | NOTICES | dict.fromkeys(REFUSALS)).items()]
     known = spark.createDataFrame(known, "notice string, label string, exact boolean").withColumn("words", _words(F.col("notice")))
     known = known.withColumn("pairs", F.size("words") - 1)
     variant = _variant(F.col("words"))
@@ -85,7 +96,7 @@ def license_notices(docs: DataFrame) -> DataFrame:
 
     worded = texts.select(key, _words(F.col("text")).alias("words"))
     # Only places where a notice's pair stands leave a row, with the words from there on.
-    split = [n.split() for n in PHRASES | NOTICES]
+    split = [n.split() for n in [*PHRASES, *NOTICES, *REFUSALS]]
     firsts, both = ({" ".join(w[i : i + n]) for w in split for i in range(len(w) - 1)} for n in (1, 2))
     word, after = (lambda d: F.get("words", d)), (lambda d: F.get("words", d + 1))
     at = F.filter(F.sequence(F.lit(0), F.size("words")), lambda d: word(d).isin(firsts) & F.concat_ws(" ", word(d), after(d)).isin(both))
@@ -115,6 +126,15 @@ def license_notices(docs: DataFrame) -> DataFrame:
     span = F.slice(F.col("first.ahead"), F.lit(1), F.greatest(F.col("end.diagonal") + F.col("pairs") + 1 - F.col("first.d"), F.lit(0)))
     spans = spans.where(F.col("variant").isNull() | (F.col("straight") == F.col("pairs")) | (_variant(span) == F.col("variant")))
 
+    # Of notices that overlap, the best match stands. Phrases don't compete.
+    along = Window.partitionBy("key", "exact").orderBy("start", "notice")
+    reach = F.max(F.col("start") + F.col("pairs")).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("apart", F.coalesce(F.col("start") > reach, F.lit(True)).cast("int"))
+    spans = spans.withColumn("place", F.sum("apart").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+    fit = F.struct("share", "pairs")
+    spans = spans.withColumn("best", F.max(fit).over(Window.partitionBy("key", "exact", "place")))
+    spans = spans.where((F.col("exact") | (fit == F.col("best"))) & F.col("label").isNotNull())
+
     base = F.col("exact")
     found = spans.groupBy("key").agg(
         F.count_if(base).alias("n_base"),

@@ -4,16 +4,13 @@ Each source's documents are cut into blocks of equal length. Block ``i`` of a so
 ``w`` may go out from slot ``floor(i / w)`` on and has to by slot ``ceil((i + 1) / w)``; giving each
 slot to the released block with the earliest deadline meets all deadlines (Pfair scheduling).
 
-The stream is scheduled in periods, so that any block finds its slot without the blocks before it. A
-source's blocks in a period are whole numbers, rounded such that their sum since the start of the
-stream is less than one away from its share. So errors don't add up, and within a period a source is
-less than two blocks away. Sources too light for a block or two in every period share one place in
-the schedule, which is dealt out among them in the same way; they stay within four blocks.
+A period has as many slots as the sources' shares add up to, and each source sends its share of whole
+blocks in it. At the end of a period every source has had exactly its part, so the schedule repeats, no
+error adds up, and at every slot each source is less than one block away from its share.
 """
 
 import heapq
 from collections.abc import Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,23 +19,33 @@ from pyspark.sql import functions as F
 
 from cytospark.llm.tables import read_table
 
+#: Slots of a period, unless there are very many sources.
 PERIOD = 1000
 BLOCK_CHARS = 65_536
 #: Parts in which documents of one source are numbered, so that a large source fills many tasks.
 PARTS = 1024
 
 
-def _sent(weights: Sequence[float], slots: np.ndarray) -> np.ndarray:
-    """Blocks of each source (a column each) in the first ``slots`` slots; rows add up to ``slots``."""
-    ends = np.cumsum(weights) / np.sum(weights)
-    ends[-1] = 1
-    return np.diff(np.floor(np.multiply.outer(slots, ends)).astype(np.int64), prepend=0)
+def whole_shares(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
+    """Weights as whole numbers of blocks that add up to ``period``, or to twice the sources if that is more.
 
-
-def whole_parts(weights: dict[str, float], period: int, nth: int = 0) -> dict[str, int]:
-    """Blocks of each source in the ``nth`` period."""
-    sent = _sent(list(weights.values()), np.array([nth, nth + 1]) * period)
-    return dict(zip(weights, (sent[1] - sent[0]).tolist(), strict=True))
+    A source with less than a block gets one. Others are rounded down, and the blocks left go to those
+    that lost most. Larger periods follow decimal weights more closely.
+    """
+    if any(not w > 0 for w in weights.values()):
+        raise ValueError("weights must be above 0")
+    if not weights:
+        return {}
+    period, total = max(period, 2 * len(weights)), sum(weights.values())
+    light = {s: 1 for s, w in weights.items() if w * period < total}
+    if light:
+        heavy = {s: w for s, w in weights.items() if s not in light}
+        return light | whole_shares(heavy, period - len(light))
+    parts = {s: w / total * period for s, w in weights.items()}
+    shares = {s: int(x) for s, x in parts.items()}
+    for s in sorted(parts, key=lambda s: (shares[s] - parts[s], s))[: period - sum(shares.values())]:
+        shares[s] += 1
+    return shares
 
 
 def one_period(parts: dict[str, int]) -> list[tuple[str, int, int]]:
@@ -59,52 +66,23 @@ def one_period(parts: dict[str, int]) -> list[tuple[str, int, int]]:
     return out
 
 
-@lru_cache(maxsize=256)
-def _slots_in_period(weights: tuple[float, ...], period: int, nth: int) -> dict[tuple[int, int], int]:
-    parts = whole_parts(dict(enumerate(weights)), period, nth)
-    return {(source, block): slot for source, block, slot in one_period(parts)}
-
-
-def _level_slots(weights: tuple[float, ...], period: int, source: int, blocks: np.ndarray) -> np.ndarray:
-    """Slots of the source's ``blocks``."""
-    rate = period * weights[source] / sum(weights)
-    low = np.maximum(np.floor((blocks - 1) / rate).astype(np.int64) - 2, 0)
-    high = np.ceil((blocks + 1) / rate).astype(np.int64) + 2
-    while (low < high).any():  # the first period by whose end the block is out
-        middle = (low + high) // 2
-        out = _sent(weights, (middle + 1) * period)[:, source] > blocks
-        low, high = np.where(out, low, np.minimum(middle + 1, high)), np.where(out, middle, high)
-    nth = blocks - _sent(weights, low * period)[:, source]
-    return np.array([p * period + _slots_in_period(weights, period, p)[source, i] for p, i in zip(low.tolist(), nth.tolist(), strict=True)], np.int64)
-
-
 class Schedule:
-    """Slots of every source's blocks in an endless stream."""
-
-    def __init__(self, weights: dict[str, float], period: int = PERIOD) -> None:
-        if any(not w > 0 for w in weights.values()):
-            raise ValueError("weights must be above 0")
-        self.period = max(period, 2 * len(weights))
-        #: Weights by level; the first of each but the last is that of all later levels together.
-        self.levels: list[tuple[float, ...]] = []
-        self.places: dict[str, tuple[int, int]] = {}
-        rest = weights
-        while rest:
-            least = 2 * sum(rest.values()) / self.period
-            heavy = {s: w for s, w in rest.items() if w >= least} or {s: w for s, w in rest.items() if w == max(rest.values())}
-            rest = {s: w for s, w in rest.items() if s not in heavy}
-            pool = [sum(rest.values())] if rest else []
-            self.places |= {s: (len(self.levels), i) for i, s in enumerate(heavy, len(pool))}
-            self.levels.append((*pool, *heavy.values()))
+    """Slots of every source's blocks in an endless stream, for whole shares of a period."""
+
+    def __init__(self, shares: dict[str, int]) -> None:
+        if any(n < 1 or n != int(n) for n in shares.values()):
+            raise ValueError("shares must be whole numbers from 1 on; whole_shares makes them of weights")
+        self.period = sum(shares.values())
+        self.slots_of: dict[str, list[int]] = {s: [] for s in shares}
+        for source, _, slot in one_period(shares):
+            self.slots_of[source].append(slot)
 
     def slots(self, source: str, blocks: np.ndarray) -> np.ndarray:
-        if source not in self.places:
-            raise ValueError(f"no weight for source {source}")
-        level, place = self.places[source]
-        blocks, back = np.unique(blocks, return_inverse=True)
-        for weights in self.levels[level::-1]:
-            blocks, place = _level_slots(weights, self.period, place, blocks), 0
-        return blocks[back]
+        if source not in self.slots_of:
+            raise ValueError(f"no share for source {source}")
+        first = np.array(self.slots_of[source])
+        periods, nth = np.divmod(blocks, len(first))
+        return periods * self.period + first[nth]
 
 
 def _with_blocks(docs: DataFrame, block_chars: int, keep: Sequence[str]) -> DataFrame:
@@ -117,7 +95,7 @@ def _with_blocks(docs: DataFrame, block_chars: int, keep: Sequence[str]) -> Data
         docs["doc_id"].cast("long").alias("doc_id"),
         source.alias("source"),
         F.coalesce(F.length("text"), F.lit(0)).alias("chars"),
-        F.struct(*[docs[c] for c in keep], F.lit(None).cast("int").alias("_none")).alias("kept"),
+        F.struct(*([docs[f"`{c}`"] for c in keep] or [F.lit(0).alias("nothing")])).alias("kept"),
     )
     keyed = keyed.withColumn("part", F.pmod(F.xxhash64("doc_id", "chars"), F.lit(PARTS)))
     order = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -131,22 +109,21 @@ def _with_blocks(docs: DataFrame, block_chars: int, keep: Sequence[str]) -> Data
 
 def mixed(
     docs: DataFrame,
-    weights: dict[str, float],
+    shares: dict[str, int],
     block_chars: int = BLOCK_CHARS,
-    period: int = PERIOD,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Give every document its place in a stream that follows the weights of its source.
+    """Give every document its place in a stream that follows the sources' shares.
 
     Returns a row for each row of ``docs``: ``doc_id, source, block`` (of ``block_chars`` characters
     within the source), ``slot`` (of the stream) and ``offset`` (characters into the block). Sorting
     by ``slot, offset, doc_id`` gives the stream. A document belongs to the block where it begins.
     Nothing is left out or repeated: when a source has ended, its slots stay free and the others go
     on at their own pace. A null source counts as the source ``""`` and a null text as empty.
-    Sources without a weight raise an error. Columns named in
+    ``shares`` are whole numbers (see ``whole_shares``); sources without one raise an error. Columns named in
     ``keep`` come along, unless their name is one of those above; others are not read.
     """
-    schedule = Schedule(weights, period)
+    schedule = Schedule(shares)
     result = ("doc_id", "source", "block", "slot", "offset")
     keep = [c for c in keep if c not in result]
     blocks = _with_blocks(docs, block_chars, keep)
@@ -163,11 +140,11 @@ def mixed(
     return blocks.select("doc_id", "source", "block", slot("source", "block").alias("slot"), offset.alias("offset"), *[F.col("kept")[c].alias(c) for c in keep])
 
 
-def balanced_weights(docs: DataFrame, power: float = 0.5) -> dict[str, float]:
-    """Weights that favour small sources: each source's characters to the power ``power``."""
+def balanced_weights(docs: DataFrame, power: float = 0.5, period: int = PERIOD) -> dict[str, int]:
+    """Whole shares that favour small sources: by each source's characters to the power ``power``."""
     source = F.coalesce(docs["source"].cast("string"), F.lit(""))
     sizes = docs.groupBy(source.alias("source")).agg(F.sum(F.length("text")).alias("chars")).collect()
-    return {r["source"]: float(max(r["chars"] or 0, 1)) ** power for r in sizes}
+    return whole_shares({r["source"]: float(max(r["chars"] or 0, 1)) ** power for r in sizes}, period)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

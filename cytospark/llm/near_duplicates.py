@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytospark.llm.components import connected_components
-from cytospark.llm.tables import by_text_size, read_table, saved, texts_of
+from cytospark.llm.tables import by_text_size, packed, read_table, saved, texts_of, unpacked
 from cytospark.llm.words import NON_SPACE, hash_words, mix, rolling
 
 SIGNATURE = 64
@@ -182,12 +182,14 @@ def near_duplicates(
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row of ``docs``, unchanged, for each group of near-duplicates: that with the smallest id.
 
-    Of rows that repeat both id and text, one stays.
+    Of rows that repeat both id and text, one stays. An id names a document: if it comes with different
+    texts, what one of them is like counts for all, and they stay or go together.
     """
     groups = near_duplicates(docs, words, percent)
-    dropped = groups.where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    out = docs.join(dropped, docs["doc_id"].cast("long") == F.col("_dropped"), "left_anti")
-    return out.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    dropped = groups.where("not kept").select(F.col("doc_id").alias("dropped")).distinct()
+    rows = packed(docs).join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
+    rows = rows.withColumn("text_id", F.xxhash64("text")).dropDuplicates(["doc_id", "text_id"])
+    return unpacked(rows, docs)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

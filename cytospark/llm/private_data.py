@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytospark.llm.tables import read_table
+from cytospark.llm.tables import packed, read_table, unpacked
 
 #: Characters before and after a span that the context labeler reads.
 CONTEXT = 30
@@ -244,7 +244,7 @@ def masked(docs: DataFrame) -> DataFrame:
 
     Spans that overlap are replaced together. All columns and all rows stay.
     """
-    out = with_private_spans(docs, learn_accepted(docs))
+    out = with_private_spans(packed(docs).drop("doc_id"), learn_accepted(docs))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
     def mask(so_far: Column, span: Column) -> Column:
@@ -257,7 +257,7 @@ def masked(docs: DataFrame) -> DataFrame:
 
     rest = F.aggregate("_spans", start, mask, lambda s: F.concat(s["done"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
     text = F.when(F.size("_spans") > 0, rest).otherwise(F.col("text"))
-    return out.withColumn("text", text).drop("_spans")
+    return unpacked(out, docs, text)
 
 
 def private_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:

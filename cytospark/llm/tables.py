@@ -3,12 +3,13 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cytospark.llm.words import slices
 from cytospark.sources.tables import read_table, saved
 
-__all__ = ["by_text_size", "read_table", "saved", "texts_of"]
+__all__ = ["by_text_size", "packed", "read_table", "saved", "texts_of", "unpacked"]
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -16,6 +17,17 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"])
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Whole rows as ``row``, beside ``doc_id`` (as a long) and ``text``, so that no name can clash."""
+    row = F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row")
+    return docs.select(row, docs["doc_id"].cast("long").alias("doc_id"), docs["text"])
+
+
+def unpacked(rows: DataFrame, like: DataFrame, text: Column | None = None) -> DataFrame:
+    """The rows that ``packed`` made of ``like``, with another ``text`` if given."""
+    return rows.select(*(text.alias(c) if c == "text" and text is not None else rows["row"].getField(c).alias(c) for c in like.columns))
+
+
 def by_text_size(
     work: Callable[[pa.RecordBatch], pa.RecordBatch], column: str = "text"
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

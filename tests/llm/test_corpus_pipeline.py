@@ -29,3 +29,15 @@ def test_odd_rows(spark):
         assert {r.doc_id for r in frame.collect()} <= {1, 3, 4, None}
     columns = corpus_pipeline.STAGES[1][1](spark, docs, folder)
     assert columns.columns == docs.columns and columns.count() == 4
+
+
+def test_columns_of_any_name_pass_every_stage_unchanged(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    names = ["row", "_text", "_bad", "_dropped", "_spans", "a.b", "_none", "key", "Text_id"]
+    texts = [f"number {i} of some short and clean texts about the weather in town {i}" for i in range(5)]
+    schema = ", ".join(["doc_id int, text string, source string", *(f"`{n}` string" for n in names)])
+    docs = spark.createDataFrame([(i, t, "s", *(f"{n} {i}" for n in names)) for i, t in enumerate(texts)], schema)
+    want = sorted(docs.collect())
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, folder)
+        assert sorted(docs.select("doc_id", "text", "source", *(f"`{n}`" for n in names)).collect()) == want

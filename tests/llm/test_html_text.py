@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 from html import unescape
 
 import pytest
@@ -19,6 +20,14 @@ PAGES = {
     "<p title='the hidden truth'>a</p><p class=\"nav hidden md:flex\">b</p><p data-style='display:none'>c": "a\n\nb\n\nc",
     "<section style='overflow: hidden !important'>a</section><i title=\"style='display:none'\">b</i>": "a\nb",
     "a<i HIDDEN=''>b</i><i class=x hidden>c</i><i style=display:none>d</i><i style='color:red; Visibility : hidden!important'>e</i>f": "af",
+    # A cell over two rows, one over two columns, and one that is wrapped in its column.
+    "<table><tr><th rowspan=2>day<th colspan=2>count<tr><th>a<th>b<tr><td>1<td>2<td>3</table>": "day  count\n     a      b\n1    2      3",
+    "<table><tr><td rowspan=0>x<td>1<tr><td>2<tr><td>3</table>": "x  1\n   2\n   3",
+    f"<table><tr><td>{'word ' * 12}<td>n<tr><td>short<td>m</table>": f"{' '.join(['word'] * 8)}  n\n{' '.join(['word'] * 4)}\nshort{' ' * 34}  m",
+    f"<table><tr><td>{'x' * 60}<td>n<tr><td>short<td>m</table>": f"{'x' * 60}  n\nshort{' ' * 55}  m",
+    "<ol start=1000><li>a<li>b</ol><ol start=-1><li>c</ol>": "1000. a\n1001. b\n\n-1. c",
+    "<ul><li>a<p>b</p><ul><li>c<br>d</ul></ul>": "- a\n\n  b\n\n  - c\n    d",
+    "a<div style='visibility:hidden'>b<b style='visibility: visible'>c</b>d<p hidden><i style='visibility:visible'>e</i></div>f": "a\nc\nf",
     "<pre>  x\n    y</pre>z": "  x\n    y\n\nz",
     "x &amp;lt; &eacute; &#128512; 1 < 2 <": "x &lt; é \U0001f600 1 < 2 <",
     "a</b></p></nothing>b<c d='>'>e<img alt=f>g": "abeg",
@@ -40,6 +49,16 @@ def test_long_and_deep_pages():
     assert visible_text("<a <a " * 20_000) == ""
 
 
+@pytest.mark.parametrize("tag", ["div", "p", "span", "ul><li", "table><tr><td", "section"])
+def test_time_grows_with_the_page(tag):
+    def seconds(n):
+        begin = time.process_time()
+        assert visible_text(f"<{tag}>a" * n).count("a") == n
+        return time.process_time() - begin
+
+    assert seconds(50_000 if tag in ("div", "p", "span", "section") else 5_000) < 10
+
+
 def test_every_visible_word_of_the_table(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}

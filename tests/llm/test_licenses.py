@@ -65,6 +65,15 @@ def test_words_that_tell_licenses_apart(spark):
         "licensed under CC BY-NC-SA 4.0": "cc-by",
         "licensed under the Apache License, Version 2 (the License)": "apache,apache-2.0",
         "licensed under the Apache License, Version 2.1": "apache",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this": "mit",
+        "Permission is hereby granted free of charge to any person who is obtaining a copy": "mit",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy": "boost",
+        "Permission is not granted free of charge to any person obtaining a copy": "",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "Redistribution and use of it in source and binary forms, with or without modification, are permitted": "bsd",
+        "Redistribution and use in source and binary forms, with or without modification, are not permitted": "",
+        "This is subject to the terms of the Mozilla Public License, v. 2.0": "mpl",
+        "released under the MIT license, and not subject to the terms of the Mozilla Public License": "mit",
         "licensed under CC BY 4.0 and, for code, licensed under the GNU General Public License version 2": "cc-by,cc-by-4.0,gpl,gpl-2.0",
     }
     docs = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
