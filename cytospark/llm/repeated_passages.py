@@ -116,7 +116,7 @@ def _send(buckets: int, window: int, batch_bytes: int):
         begin = np.append(0, ends[:-1] + 1)
         start, length = begin[at_word], ends[at_word + window - 1] - begin[at_word]
         again = occurs_before(rolling(words, window)[at_word], at_word, data, start, length)
-        compressor = zstandard.ZstdCompressor(level=3)
+        compressor = zstandard.ZstdCompressor(level=7)
 
         settled = np.flatnonzero(again)
         if len(settled):

@@ -35,7 +35,7 @@ from cytospark.llm.words import slices, text_bytes
 RADIX = 16
 FAN_IN = 64
 BLOCK_PAIRS = 1 << 16
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 #: The split pattern of byte-level tokenizers that have no other in their file.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
