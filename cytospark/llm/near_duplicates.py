@@ -6,13 +6,15 @@ posted under each coordinate and its value, and pairs with enough collisions are
 postings have to be merged for that: with the rarest values first, two signatures with at least
 ``min_collisions`` in common must meet within their first ``64 - min_collisions + 1`` entries.
 Values that are frequent because many texts share a passage come last and are skipped, and a
-document whose first entries are all its own leaves at once. Candidates are then compared by their
-full shingle sets.
+document whose first entries are all its own leaves at once. Within what these postings connect,
+collisions are counted, and only pairs with enough of them have their full shingle sets compared.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytospark.llm.components import connected_components
@@ -24,6 +26,8 @@ SIGNATURE = 64
 MIN_COLLISIONS = 34
 #: Shingles of the texts compared by one task. Larger groups are compared part by part.
 PART_SHINGLES = 1_000_000
+#: Signatures compared by one task, likewise.
+PART_SIGNATURES = 100_000
 
 _SKETCH = "doc_id long, n_shingles long, set_sum long, set_xor long, signature array<int>"
 
@@ -51,26 +55,30 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles, np.searchsorted(owner, np.arange(len(n) + 1))
 
 
-def _sketch(words: int):
-    """Set size, two sums that identify the set, and the signature of each text."""
+def signatures_of(shingles: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The signature of each set of hashes; sets stand end to end, begin at ``start`` and aren't empty."""
     factors = (mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     flips = mix(np.arange(101, SIGNATURE + 101, dtype=np.uint64)).astype(np.uint32)
+    lows = np.zeros((len(start), SIGNATURE), np.uint32)
+    short = shingles.astype(np.uint32)
+    for i in range(SIGNATURE if len(start) else 0):
+        lows[:, i] = np.minimum.reduceat((short ^ flips[i]) * factors[i], start)
+    return lows.view(np.int32)
+
+
+def _sketch(words: int):
+    """Set size, two sums that identify the set, and the signature of each text."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         shingles, at = shingle_sets(batch.column("text"), words)
         full = np.flatnonzero(np.diff(at))
         size = np.diff(at)
         sums = np.zeros((2, len(size)), np.int64)
-        lows = np.zeros((len(full), SIGNATURE), np.uint32)
         if len(full):
-            start = at[full]
-            sums[0, full] = np.add.reduceat(mix(shingles), start).view(np.int64)
-            sums[1, full] = np.bitwise_xor.reduceat(shingles, start).view(np.int64)
-            short = shingles.astype(np.uint32)
-            for i in range(SIGNATURE):
-                lows[:, i] = np.minimum.reduceat((short ^ flips[i]) * factors[i], start)
+            sums[0, full] = np.add.reduceat(mix(shingles), at[full]).view(np.int64)
+            sums[1, full] = np.bitwise_xor.reduceat(shingles, at[full]).view(np.int64)
         ends = np.concatenate(([0], np.cumsum(np.where(size > 0, SIGNATURE, 0)))).astype(np.int32)
-        signature = pa.ListArray.from_arrays(ends, lows.ravel().view(np.int32))
+        signature = pa.ListArray.from_arrays(ends, signatures_of(shingles, at[full]).ravel())
         columns = [batch.column("doc_id"), size.astype(np.int64), sums[0], sums[1], signature]
         names = ["doc_id", "n_shingles", "set_sum", "set_xor", "signature"]
         return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names)
@@ -99,45 +107,126 @@ def candidate_links(signatures: DataFrame, min_collisions: int) -> DataFrame:
     return kept.join(least, "entry").select(F.col("doc_id").alias("a"), "b").where("a <> b").distinct()
 
 
-def _confirmed(words: int, percent: int):
-    """Link texts whose full sets are similar enough, one link for each text that joins a group."""
+class Collisions:
+    """Counts equal coordinates of signatures, for rows that have not joined a group yet.
+
+    A row's postings are merged from the shortest on. Partners with enough collisions must be in the
+    first ones, so the longest are skipped and only looked at for partners that the others gave.
+    """
+
+    def __init__(self, signatures: np.ndarray, min_collisions: int) -> None:
+        self.min_collisions = min_collisions
+        self.entries = np.empty(signatures.shape, np.int64)
+        self.n_entries = 0
+        for i, column in enumerate(signatures.T):
+            values, self.entries[:, i] = np.unique(column, return_inverse=True)
+            self.entries[:, i] += self.n_entries
+            self.n_entries += len(values)
+        self.waiting = np.ones(len(signatures), bool)
+        self.n_waiting = len(signatures)
+        self._post()
+
+    def _post(self) -> None:
+        self.posted = np.flatnonzero(self.waiting)
+        entries = self.entries[self.posted].ravel()
+        self.members = self.posted[np.argsort(entries, kind="stable") // self.entries.shape[1]]
+        self.count = np.bincount(entries, minlength=self.n_entries)
+        self.first = np.cumsum(self.count) - self.count
+
+    def partners(self, row: int) -> np.ndarray:
+        """Waiting rows with at least ``min_collisions`` coordinates equal to those of ``row``."""
+        if 2 * self.n_waiting < len(self.posted):  # leave out rows that have joined a group
+            self._post()
+        mine = self.entries[row]
+        merged = mine[np.argsort(self.count[mine], kind="stable")[: len(mine) - self.min_collisions + 1]]
+        if self.count[merged].sum() < len(self.posted):
+            near = np.concatenate([self.members[self.first[e] : self.first[e] + self.count[e]] for e in merged])
+            near = np.unique(near[self.waiting[near]])
+        else:
+            near = self.posted[self.waiting[self.posted]]
+        return near[(self.entries[near] == mine).sum(1) >= self.min_collisions]
+
+    def join(self, rows: np.ndarray) -> None:
+        self.waiting[rows] = False
+        self.n_waiting -= len(rows)
+
+
+def _links(ids: np.ndarray, collisions: Collisions, similar: Callable[[int, np.ndarray], np.ndarray] | None = None) -> pa.Table:
+    """One link for each row that joins a group. ``similar`` picks from a row's partners those that count."""
+    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for start in range(len(ids)):
+        if not collisions.waiting[start]:
+            continue
+        collisions.join(np.array([start]))
+        queue = [start]
+        while queue and collisions.n_waiting:
+            row = queue.pop()
+            found = collisions.partners(row)
+            if similar and len(found):
+                found = similar(row, found)
+            collisions.join(found)
+            queue.extend(found.tolist())
+            a.append(ids[found])
+            b.append(np.full(len(found), ids[row]))
+    return pa.table({"a": pa.array(np.concatenate(a), pa.int64()), "b": pa.array(np.concatenate(b), pa.int64())})
+
+
+def _matched(min_collisions: int):
+    """Link signatures with enough collisions."""
+
+    def work(table: pa.Table) -> pa.Table:
+        signatures = table.column("signature").combine_chunks().flatten().to_numpy().reshape(-1, SIGNATURE)
+        return _links(table.column("doc_id").to_numpy(), Collisions(signatures, min_collisions))
+
+    return work
+
+
+def _confirmed(words: int, percent: int, min_collisions: int):
+    """Link texts with enough collisions whose full sets are similar enough."""
 
     def work(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        ids = table.column("doc_id").to_numpy()
         shingles, at = shingle_sets(table.column("text").combine_chunks(), words)
-        _, shingles = np.unique(shingles, return_inverse=True)
         size = np.diff(at)
-        seen = np.zeros(shingles.max() + 1 if len(shingles) else 1, bool)
-        waiting, a, b = np.ones(len(ids), bool), [], []
-        rest, rest_shingles, rest_at = np.arange(len(ids)), shingles, at[:-1]
-        for start in range(len(ids)):
-            if not waiting[start]:
-                continue
-            waiting[start] = False
-            queue = [start]
-            while queue and waiting.any():
-                x = queue.pop()
-                if waiting.sum() < len(rest) // 2:  # leave out texts that have joined a group
-                    rest = np.flatnonzero(waiting)
-                    rest_shingles = np.concatenate([shingles[at[i] : at[i + 1]] for i in rest])
-                    rest_at = np.cumsum(size[rest]) - size[rest]
-                own = shingles[at[x] : at[x + 1]]
-                seen[own] = True
-                both = np.add.reduceat(seen[rest_shingles], rest_at, dtype=np.int64)
-                seen[own] = False
-                close = waiting[rest] & (100 * both >= percent * (size[x] + size[rest] - both))
-                found = rest[close]
-                waiting[found] = False
-                queue.extend(found.tolist())
-                a.append(ids[found])
-                b.append(np.full(len(found), ids[x]))
-        joined = [np.concatenate(c) if c else np.zeros(0, np.int64) for c in (a, b)]
-        return pa.table({"a": pa.array(joined[0], pa.int64()), "b": pa.array(joined[1], pa.int64())})
+        full = np.flatnonzero(size)  # an id that repeats may bring a text without words
+        collisions = Collisions(signatures_of(shingles, at[full]), min_collisions)
+        _, shingles = np.unique(shingles, return_inverse=True)
+        seen = np.zeros(shingles.max(initial=0) + 1, bool)
+
+        def similar(row: int, partners: np.ndarray) -> np.ndarray:
+            row, others = full[row], full[partners]
+            own = shingles[at[row] : at[row + 1]]
+            seen[own] = True
+            theirs = seen[np.concatenate([shingles[at[i] : at[i + 1]] for i in others])]
+            both = np.add.reduceat(theirs, np.cumsum(size[others]) - size[others], dtype=np.int64)
+            seen[own] = False
+            return partners[100 * both >= percent * (size[row] + size[others] - both)]
+
+        return _links(table.column("doc_id").to_numpy()[full], collisions, similar)
 
     return work
 
 
+def _parts(members: DataFrame, weight: Column, bound: int) -> DataFrame:
+    """Deal the ``doc_id`` of each ``component`` to parts of about ``bound`` in weight.
+
+    Every two parts meet: a row comes once for each pair ``p, q`` that its own part is in.
+    """
+    parts = members.groupBy("component").agg(F.ceil(F.sum(weight) / bound).alias("parts"))
+    dealt = members.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return met.withColumns({"p": F.least("part", "other"), "q": F.greatest("part", "other")}).drop("parts", "part", "other")
+
+
+def matching_groups(signatures: DataFrame, min_collisions: int = MIN_COLLISIONS) -> DataFrame:
+    """Groups of ``doc_id, signature`` rows that chains of pairs with enough collisions connect.
+
+    Returns ``node, component`` for every row with such a partner.
+    """
+    near = connected_components(candidate_links(signatures, min_collisions)).withColumnRenamed("node", "doc_id")
+    met = _parts(near, F.lit(1), PART_SIGNATURES).join(signatures, "doc_id").select("component", "p", "q", "doc_id", "signature")
+    return connected_components(met.groupBy("component", "p", "q").applyInArrow(_matched(min_collisions), "a long, b long"))
+
+
 def near_duplicates(
     docs: DataFrame, words: int = 5, percent: int = 80, min_collisions: int = MIN_COLLISIONS
 ) -> DataFrame:
@@ -158,17 +247,11 @@ def near_duplicates(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.any_value("signature").alias("signature")
     )
     sets = saved(sets, "shingle-sets")
-    links = candidate_links(sets.select(F.col("first_id").alias("doc_id"), "signature"), min_collisions)
-    groups = connected_components(links)
-    sized = groups.join(sets.select(F.col("first_id").alias("node"), "n_shingles"), "node")
-    parts = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    members = groups.join(parts, "component").select(F.col("node").alias("doc_id"), "component", "parts", part.alias("part"))
-    # Every two parts of a group meet in one task.
-    texts = texts_of(docs).join(members, "doc_id")
-    pairs = texts.select("doc_id", "text", "component", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    pairs = pairs.select("doc_id", "text", "component", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"))
-    confirmed = pairs.groupBy("component", "p", "q").applyInArrow(_confirmed(words, percent), "a long, b long")
+    groups = matching_groups(sets.select(F.col("first_id").alias("doc_id"), "signature"), min_collisions)
+    sized = groups.join(sets, F.col("first_id") == F.col("node")).select(F.col("node").alias("doc_id"), "component", "n_shingles")
+    met = _parts(sized, F.col("n_shingles"), PART_SHINGLES).drop("n_shingles").distinct()
+    pairs = texts_of(docs).join(met, "doc_id")
+    confirmed = pairs.groupBy("component", "p", "q").applyInArrow(_confirmed(words, percent, min_collisions), "a long, b long")
     found = connected_components(confirmed)
     # Only sets with copies or links need a look-up; all other documents stand alone.
     named = sets.join(found, F.col("first_id") == F.col("node"), "left").where("copies > 1 or component is not null")

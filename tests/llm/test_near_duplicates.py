@@ -3,9 +3,10 @@
 import os
 import re
 
+import numpy as np
 import pytest
 
-from cytospark.llm.near_duplicates import near_duplicate_documents, near_duplicates
+from cytospark.llm.near_duplicates import SIGNATURE, Collisions, matching_groups, near_duplicate_documents, near_duplicates
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 
@@ -75,3 +76,41 @@ def test_odd_rows(spark, rows):
     got = near_duplicates(docs).collect()
     assert len(got) == len(rows)
     assert all(r.kept and r.component_id == r.doc_id for r in got)
+
+
+def made_up_signatures():
+    """Chains of rows that differ in a few coordinates, and rows that share a single rare one."""
+    rng = np.random.default_rng(5)
+    rows = rng.integers(0, 1 << 30, (300, SIGNATURE), dtype=np.int32)
+    for i in range(1, 120):
+        changed = rng.permutation(SIGNATURE)[: rng.integers(5, 40)]
+        new = rows[i, changed].copy()
+        rows[i] = rows[i - 1]
+        rows[i, changed] = new
+    rows[200:, 7] = rows[200, 7]
+    return rows
+
+
+def test_partners_are_all_rows_with_enough_collisions():
+    rows = made_up_signatures()
+    collisions = Collisions(rows, 34)
+    for gone in ([], range(0, 300, 2), range(1, 250, 2)):
+        collisions.join(np.array(gone, int))
+        for i, row in enumerate(rows):
+            expected = np.flatnonzero(((rows == row).sum(1) >= 34) & collisions.waiting)
+            assert collisions.partners(i).tolist() == expected.tolist()
+
+
+@pytest.mark.parametrize("part", [100_000, 40])
+def test_texts_with_one_equal_coordinate_are_not_grouped(spark, monkeypatch, part):
+    monkeypatch.setattr("cytospark.llm.near_duplicates.PART_SIGNATURES", part)
+    rows = made_up_signatures()
+    label = list(range(len(rows)))
+    for i, row in enumerate(rows):
+        for j in np.flatnonzero((rows == row).sum(1) >= 34):
+            old, new = max(label[i], label[j]), min(label[i], label[j])
+            label = [new if x == old else x for x in label]
+    expected = {(i, x) for i, x in enumerate(label) if label.count(x) > 1}
+    signatures = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "doc_id long, signature array<int>")
+    assert {tuple(r) for r in matching_groups(signatures, 34).collect()} == expected
+    assert max(i for i, _ in expected) < 120
