@@ -29,6 +29,7 @@ from cytospark.schemas import CLUSTER_FEATURES, MEASUREMENT_SCHEMA
 from cytospark.sources import tables
 from cytospark.sources.csv import read_lines, read_points_csv, write_csv
 from cytospark.sources.daily_load import load_uploads, read_ledger
+from cytospark.sources.study_release import pack_studies, read_manifest
 
 DEFAULT_SET = "k5_a"
 
@@ -543,3 +544,10 @@ def marker_principal_axes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rare_population_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     return populations.rare_population_sample(_measurements(spark, sf_dir))
+
+
+def study_release(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The manifest of all studies, packed for publication in folders of their own."""
+    out = tables.fresh_output_dir(spark, "study-release")
+    pack_studies(_measurements(spark, sf_dir), tables.experiments(spark, sf_dir), out)
+    return read_manifest(spark, out)

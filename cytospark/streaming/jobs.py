@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytospark.functions.gate import valid_scatter_filter
+from cytospark.operators.bead_levels import bead_drifts, daily_bead_sums
 from cytospark.operators.kmeans import collect_centres, label_column
 from cytospark.operators.summary import researcher_sample_pairs
 from cytospark.schemas import BOUNDS, CLUSTER_FEATURES, MEASUREMENT_SCHEMA
@@ -166,3 +167,24 @@ def hourly_counts_with_watermark(
         .select("sample_id", hour_start.alias("window_start"), "n_events")
     )
     append_to_table(counts, target_dir, checkpoint_dir)
+
+
+def bead_alarms(spark: SparkSession, input_dir: str, target_dir: str, checkpoint_dir: str, max_files_per_trigger=None) -> None:
+    """Watch the calibration beads and raise an alarm when a marker's level has moved for good.
+
+    The stream keeps sums for each day, so rows may come in any order and however late. Each
+    micro-batch writes the drifts as they stand then: new ones are raised while the stream runs,
+    and one that late rows refute is gone from the next batch on.
+    """
+    write = _write_batch(target_dir)
+    _run(
+        daily_bead_sums(read_measurement_stream(spark, input_dir, max_files_per_trigger))
+        .writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(lambda sums, batch_id: write(bead_drifts(sums), batch_id))
+    )
+
+
+def read_bead_alarms(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The alarms that ``bead_alarms`` upholds: ``marker, started_on, alarm_on, ended_on, direction``."""
+    return read_latest(spark, target_dir, "marker", "drifts").select("marker", F.inline("drifts"))

@@ -172,3 +172,38 @@ def test_a_corrected_day_leaves_only_its_new_rows(spark, scratch):
     assert loaded() == [[(3, "B")], [], [(3, 1, 1, 0, 1, 0)]]
     load_uploads(events(("A", 9, 1)), uploads, out)
     assert loaded() == [[(2, "A")], [], [(2, 1, 1, 0, 1, 0)]]
+
+
+def test_a_study_is_packed_again_and_others_stay(spark, scratch):
+    from cytospark.schemas import EXPERIMENT_SCHEMA, MEASUREMENT_SCHEMA
+    from cytospark.sources.study_release import pack_studies, read_manifest, read_study
+
+    def measured(*rows):
+        fields = [f.name for f in MEASUREMENT_SCHEMA]
+        values = [{"sample_id": s, "fsc_a": fsc, "ssc_a": 9, "event_no": n} for s, fsc, n in rows]
+        return spark.createDataFrame([tuple(v.get(c) for c in fields) for v in values], MEASUREMENT_SCHEMA)
+
+    def sheet(*rows):
+        return spark.createDataFrame([(s, study, *[None] * (len(EXPERIMENT_SCHEMA) - 2)) for s, study in rows], EXPERIMENT_SCHEMA)
+
+    def manifest():
+        return {r.study: tuple(r)[1:4] for r in read_manifest(spark, scratch).collect()}
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(scratch) for f in names if f.endswith(".parquet")}
+
+    m = measured(("a", 5, 1), ("a", 5, 1), ("a", 0, 2), ("b", 5, 1), (None, 5, 1), ("x", 5, 1))
+    e = sheet(("a", "A/1"), ("a", "A/1"), ("b", "A/1"), ("b", "A_1"), ("c", "A_1"), ("b", ""), (None, "none"), ("x", None))
+    pack_studies(m, e, scratch)
+    before, old = manifest(), files()
+    assert before == {"A/1": (2, 0, 2), "A_1": (2, 1, 1), "": (1, 0, 1), "none": (0, 0, 0)}
+    assert read_study(spark, scratch, "none", "samples", e).count() == 1
+    pack_studies(measured(("a", 5, 1), ("a", 5, 3), ("b", 5, 1), ("b", 5, 2)), e, scratch, ["A/1"])
+    assert manifest() == before | {"A/1": (2, 0, 4)}
+    assert old < files()
+    assert len({f.split("folder=")[1].split("/")[0] for f in files() - old if "folder=" in f}) == 1
+    for study, n in (("A/1", 4), ("A_1", 1), ("", 1)):
+        events = read_study(spark, scratch, study, "events", m)
+        assert events.count() == n and events.columns == m.columns
+    with pytest.raises(ValueError, match="not been packed"):
+        read_study(spark, scratch, "B", "events", m)

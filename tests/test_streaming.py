@@ -100,3 +100,55 @@ def test_wall_clock_instant_keeps_the_stored_hour(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     want = int((datetime.datetime(2025, 3, 4, 5, 6, 7, 123456) - datetime.datetime(1970, 1, 1)).total_seconds() * 1e6)
     assert got == want
+
+
+def test_bead_alarms_are_raised_and_corrected(spark, scratch):
+    """Made-up bead levels: steady for 30 days, then 9 high ones. Late rows then turn the fifth of them low."""
+    import datetime
+
+    target, ck, source = (os.path.join(scratch, x) for x in ("t", "ck", "in"))
+    first = datetime.datetime(2025, 1, 1, 12)
+
+    def arrive(levels, well="QC"):
+        rows = [(5, 5, well, float(v), first + datetime.timedelta(days=d)) for d, v in levels]
+        df = spark.createDataFrame(rows, "fsc_a int, ssc_a int, well string, cd3 double, acquired_at timestamp_ntz")
+        df.coalesce(1).write.mode("append").parquet(source)
+        jobs.bead_alarms(spark, source, target, ck)
+        got = jobs.read_bead_alarms(spark, target).collect()
+        return sorted((r.marker, *((day - first.date()).days for day in r[1:4]), r.direction) for r in got)
+
+    assert arrive([(d, 2 + d % 2) for d in range(0, 60, 2)]) == []
+    assert arrive([(d, 9) for d in range(70, 79)] + [(79, float("nan"))]) == [("cd3", 70, 77, 78, "above")]
+    assert arrive([(74, -900), (90, 1)]) == []
+    assert arrive([(d, 0) for d in range(91, 99)]) == [("cd3", 90, 97, 98, "below")]
+    assert arrive([(94, 50)], well="A1") == [("cd3", 90, 97, 98, "below")]
+
+
+def test_bead_drifts_match_a_plain_loop(spark):
+    """All days of the table, with a short base and short runs so that there are drifts to find."""
+    from collections import defaultdict
+    from math import fsum, isfinite
+
+    from cytospark.operators.bead_levels import bead_drifts, daily_bead_sums
+    from cytospark.schemas import MARKERS
+
+    m = tables.measurements(spark, data_dir("sf0.01"))
+    got = bead_drifts(daily_bead_sums(m), base_days=5, run_days=2).select("marker", F.inline("drifts"))
+    values = defaultdict(list)
+    for r in m.where("well = 'QC' and fsc_a between 1 and 150000 and ssc_a between 1 and 150000").collect():
+        for c in MARKERS:
+            if r[c] is not None and isfinite(r[c]):
+                values[c, r.acquired_at.date()].append(r[c])
+    expected = []
+    for c in MARKERS:
+        levels = [(d, fsum(v) / len(v)) for (marker, d), v in sorted(values.items()) if marker == c]
+        base = fsum(v for _, v in levels[:5]) / 5
+        run, side = [], None
+        for d, v in [*levels[5:], (None, base)]:
+            now = "above" if v > base else "below" if v < base else None
+            if now != side:
+                if side and len(run) >= 2:
+                    expected.append((c, run[0], run[1], run[-1], side))
+                run, side = [], now
+            run.append(d)
+    assert expected and sorted(map(tuple, got.collect())) == sorted(expected)
