@@ -6,7 +6,8 @@ Spark's line reader splits a file of any size over many tasks. What it takes for
 bytes up to the next byte 10, so a block of them starts right after such a byte. Whether that is
 within a token shows only when the sizes of the blocks before are added up; each block is searched
 for the end id both ways. A document may run over any number of blocks: a running maximum over the
-blocks of a file gives the last end before each of them.
+blocks of a file gives the last end before each of them. These running values take one small row for
+each block, so a file of any size fits; the ends themselves stay with their blocks.
 """
 
 from collections.abc import Iterator
@@ -16,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cytospark.llm.tables import saved
+
 BLOCK_TOKENS = 1 << 20
 
 
@@ -80,27 +83,45 @@ def documents_in_token_files(spark: SparkSession, path: str, end_id: int, block_
         F.col("value").cast("binary").alias("line"),
     )
     types = "path string, file_size long, split long, nth_block long, first boolean, n_bytes long, even array<long>, odd array<long>"
-    blocks = lines.mapInArrow(_find_ends(end_id, block_tokens), types)
+    blocks = saved(lines.mapInArrow(_find_ends(end_id, block_tokens), types), "token-blocks")
+    found = blocks.join(_running(blocks), ["path", "split", "nth_block"])
+    ends = F.transform(F.when(F.col("from_odd"), F.col("odd")).otherwise(F.col("even")), lambda i: i + F.col("tokens_before"))
+    found = found.select("path", "documents_before", "open_since", F.concat(ends, "unended").alias("ends"))
+    start = F.concat(F.array("open_since"), F.transform("ends", lambda end: end + 1))
+    pairs = F.zip_with("ends", F.slice(start, F.lit(1), F.size("ends")), lambda end, start: F.struct(start.alias("start"), (end - start).alias("n_tokens")))
+    found = found.select("path", "documents_before", F.posexplode(pairs).alias("i", "document"))
+    return found.select("path", (F.col("documents_before") + F.col("i")).alias("nth"), "document.start", "document.n_tokens")
+
+
+def _running(blocks: DataFrame) -> DataFrame:
+    """What each block must know of those before it in its file.
+
+    ``from_odd`` tells how to read it and ``tokens_before`` where it begins. ``documents_before`` have
+    ended by then, and one is ``open_since`` that token. ``unended`` holds the end of the file if a
+    document ends there without an end id.
+    """
+    counted = [F.size(c).alias(f"n_{c}") for c in ("even", "odd")] + [F.array_max(c).alias(f"last_{c}") for c in ("even", "odd")]
+    small = blocks.select("path", "file_size", "split", "nth_block", "first", "n_bytes", *counted)
     order = Window.partitionBy("path").orderBy("split", "nth_block")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     # Fewer bytes than the file has: it started with the mark.
     marked = F.sum("n_bytes").over(Window.partitionBy("path")) < F.col("file_size")
     begin = F.coalesce(F.sum("n_bytes").over(before), F.lit(0)) + F.when(marked & ~F.col("first"), len(MARK)).otherwise(0)
-    blocks = blocks.select("*", marked.alias("marked"), begin.alias("begin"), F.lead("split").over(order).isNull().alias("is_last"))
-    places = F.when((F.col("begin") % 2 == 1) | (F.col("first") & F.col("marked")), F.col("odd")).otherwise(F.col("even"))
-    blocks = blocks.withColumn("ends", F.transform(places, lambda i: i + F.shiftright("begin", 1)))
-    blocks = blocks.select(
+    small = small.select("*", marked.alias("marked"), begin.alias("begin"), F.lead("split").over(order).isNull().alias("is_last"))
+    small = small.withColumn("from_odd", (F.col("begin") % 2 == 1) | (F.col("first") & F.col("marked")))
+    small = small.withColumn("tokens_before", F.shiftright("begin", 1))
+    n_ends, last_end = (F.when(F.col("from_odd"), F.col(f"{c}_odd")).otherwise(F.col(f"{c}_even")) for c in ("n", "last"))
+    small = small.withColumns({"n_ends": n_ends, "last_end": last_end + F.col("tokens_before")})
+    open_since = F.coalesce(F.max("last_end").over(before) + 1, F.lit(0))
+    file_end = F.shiftright("file_size", 1)
+    unended = F.col("is_last") & (file_end > F.coalesce(F.col("last_end") + 1, open_since))
+    return small.select(
         "path",
-        "ends",
-        F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("documents_before"),
-        F.coalesce(F.max(F.array_max("ends")).over(before) + 1, F.lit(0)).alias("open_since"),
-        F.when(F.col("is_last"), F.shiftright("file_size", 1)).alias("file_end"),
+        "split",
+        "nth_block",
+        "from_odd",
+        "tokens_before",
+        F.coalesce(F.sum("n_ends").over(before), F.lit(0)).alias("documents_before"),
+        open_since.alias("open_since"),
+        F.when(unended, F.array(file_end)).otherwise(F.array().cast("array<long>")).alias("unended"),
     )
-    # Tokens left after the last end id of a file end with the file.
-    after_last = F.coalesce(F.array_max("ends") + 1, F.col("open_since"))
-    unended = F.when(F.col("file_end") > after_last, F.array("file_end")).otherwise(F.array().cast("array<long>"))
-    blocks = blocks.withColumn("ends", F.concat("ends", unended))
-    start = F.concat(F.array("open_since"), F.transform("ends", lambda end: end + 1))
-    pairs = F.zip_with("ends", F.slice(start, F.lit(1), F.size("ends")), lambda end, start: F.struct(start.alias("start"), (end - start).alias("n_tokens")))
-    found = blocks.select("path", "documents_before", F.posexplode(pairs).alias("i", "document"))
-    return found.select("path", (F.col("documents_before") + F.col("i")).alias("nth"), "document.start", "document.n_tokens")
