@@ -39,23 +39,33 @@ def test_copies_lengths_and_shards(spark):
     vectors = rng.normal(0, 1, (900, 16)) * rng.uniform(0.1, 3, (900, 1))
     vectors[:300] = vectors[0]
     docs = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, rank int")
-    got = nearest(docs, docs.where("vec_id % 30 = 0"), shard_rows=400).collect()
-    assert recall(got, list(range(900)), vectors, range(0, 900, 30)) >= 0.95
+    for held in (1, 2, 9):  # graphs that a task may hold
+        room = held * 100 * (12 * 16 + 4 * vector_search.LINKS + 32)
+        got = nearest(docs, docs.where("vec_id % 30 = 0"), shard_rows=100, task_bytes=room).collect()
+        assert recall(got, list(range(900)), vectors, range(0, 900, 30)) >= 0.95
 
 
-def test_queries_stream_past_a_graph():
+def test_queries_stream_past_graphs():
     rng = np.random.default_rng(2)
-    columns = ["vec_id", "embedding", "length", "shard", "is_query"]
     taken = []
 
-    def batches():
-        for n in range(12):  # two shards, each with two batches of vectors and four of queries
+    def vectors(shard):
+        columns = [pa.array(np.arange(50) + 50 * shard), vector_search._lists(rng.normal(0, 1, (50, 4)), pa.float64())]
+        return pa.RecordBatch.from_arrays([*columns, *(pa.array(np.full(50, x)) for x in (4, shard))], ["vec_id", "embedding", "length", "shard"])
+
+    graphs = list(vector_search._build_graphs(vectors(shard) for shard in range(4)))
+    assert [g.num_rows for g in graphs] == [50] * 4
+
+    def batches():  # two tasks, each with two graphs and then three batches of queries
+        for n in range(10):
             taken.append(n)
-            rows = [(n * 50 + i, rng.normal(0, 1, 4).tolist(), 4, n // 6, n % 6 > 1) for i in range(50)]
-            yield pa.RecordBatch.from_pylist([dict(zip(columns, r, strict=True)) for r in rows])
+            task, step = divmod(n, 5)
+            rows = graphs[2 * task + step] if step < 2 else graphs[0]
+            flags = {"task": task, "is_query": step >= 2}
+            yield pa.RecordBatch.from_pydict({c: rows.column(c) for c in rows.schema.names} | {k: pa.array([v] * 50) for k, v in flags.items()})
 
-    seen = [(len(taken), out.num_rows) for out in vector_search._search_shards(5, 64)(batches())]
-    assert seen == [(n, 250) for n in (3, 4, 5, 6, 9, 10, 11, 12)]
+    seen = [(len(taken), out.num_rows) for out in vector_search._search_graphs(5, 64)(batches())]
+    assert seen == [(n, 250) for n in (3, 4, 5, 8, 9, 10)]
 
 
 def test_odd_vectors(spark):
