@@ -1,8 +1,8 @@
 """Quality scores by attention over passages.
 
 A text is a bag of passages of 50 words with one label for the whole. Each passage is described by
-its make-up (letters, capitals, digits, symbols, word lengths, repetition), encoded by a small
-network, and weighed by gated attention, which learns which passages tell good texts from bad. The
+its words (hashed into bins, so that any word has a place) and its make-up (capitals, digits, symbols,
+word lengths, repetition), encoded by a small network, and weighed by gated attention, which learns which passages tell good texts from bad. The
 weighted mean of the encodings gives the score. Encoder, attention and output are trained together.
 """
 
@@ -19,6 +19,10 @@ from cytospark.llm.words import NON_SPACE, locate_words, mix, rolling, text_byte
 
 PASSAGE_WORDS = 50
 HIDDEN = 16
+#: Bins that words are hashed into.
+WORD_BINS = 128
+#: Added to the spread of every feature, so that rare words don't outweigh the rest.
+SCALE_FLOOR = 0.1
 #: A text counts as good from this score on.
 THRESHOLD = 0.3
 
@@ -63,7 +67,10 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         (np.sqrt(shares / np.maximum(length, 1)[:, None]), new_word / full, new_triple / full, np.log1p(length / full) / 3, size / PASSAGE_WORDS)
     )
     features[size == 0] = 0
-    return features, owner
+    word_bin = word_passage * WORD_BINS + (mix(hashes) % np.uint64(WORD_BINS)).astype(np.int64)
+    words = np.bincount(word_bin, minlength=len(owner) * WORD_BINS).reshape(-1, WORD_BINS).astype(np.float32)
+    words /= full[:, None].astype(np.float32)
+    return np.concatenate((features.astype(np.float32), np.sqrt(words, out=words)), 1), owner
 
 
 @dataclass
@@ -76,7 +83,8 @@ class QualityModel:
         """All layers for passages ``x``, sorted by their text ``owner``, each text having one or more."""
         w = self.w
         first = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
-        code = np.tanh((x - w["mean"]) / w["scale"] @ w["encode"] + w["encode0"])
+        encode = w["encode"] / w["scale"][:, None]
+        code = np.tanh(x @ encode.astype(x.dtype) - w["mean"] @ encode + w["encode0"])
         view, gate = np.tanh(code @ w["view"]), sigmoid(code @ w["gate"])
         odds = (view * gate) @ w["attend"]
         weight = np.exp(odds - np.maximum.reduceat(odds, first)[owner])
@@ -88,13 +96,13 @@ class QualityModel:
         return self.forward(*passage_features(texts))["score"] if len(texts) else np.zeros(0)
 
 
-def train(texts: pa.Array, good: np.ndarray, steps: int = 600, seed: int = 5) -> QualityModel:
+def train(texts: pa.Array, good: np.ndarray, steps: int = 300, seed: int = 5) -> QualityModel:
     """Fit the network to texts labelled 1 (good) or 0, by Adam over all passages at once."""
     rng = np.random.default_rng(seed)
-    x, owner = passage_features(texts) if len(texts) else (np.zeros((0, len(KINDS) + 4)), np.zeros(0, int))
+    x, owner = passage_features(texts) if len(texts) else (np.zeros((0, len(KINDS) + 4 + WORD_BINS)), np.zeros(0, int))
     shape = {"encode": (x.shape[1], HIDDEN), "view": (HIDDEN, HIDDEN), "gate": (HIDDEN, HIDDEN), "attend": (HIDDEN,), "out": (HIDDEN,)}
     w = {k: rng.normal(0, 1 / np.sqrt(v[0]), v) for k, v in shape.items()} | {"encode0": np.zeros(HIDDEN), "out0": np.zeros(1)}
-    usual = (x.mean(0), x.std(0) + 1e-3) if len(x) else (np.zeros(x.shape[1]), np.ones(x.shape[1]))
+    usual = (x.mean(0), x.std(0) + SCALE_FLOOR) if len(x) else (np.zeros(x.shape[1]), np.ones(x.shape[1]))
     model = QualityModel(w | dict(zip(("mean", "scale"), usual, strict=True)))
     if len(np.unique(good)) < 2:
         return model

@@ -2,7 +2,10 @@
 
 import os
 
-from cytospark.llm.quality import document_quality, quality_scores
+import numpy as np
+import pyarrow as pa
+
+from cytospark.llm.quality import document_quality, quality_scores, train
 
 
 def test_held_out_accuracy(spark):
@@ -17,6 +20,16 @@ def test_held_out_accuracy(spark):
     assert sum(bad) <= 0.1 * len(bad)
 
 
+def test_words_count_where_the_make_up_is_equal():
+    # Made-up words of four small letters; only the words tell good from bad.
+    rng = np.random.default_rng(7)
+    words = np.array(["".join(rng.choice(list("abcdefghij"), 4)) for _ in range(60)])
+    good = np.arange(400) % 2
+    texts = pa.array([" ".join(rng.choice(words[:40] if g else words[20:], 120)) for g in good])
+    model = train(texts[:300], good[:300])
+    assert ((model.score(texts[300:]) >= 0.5) == good[300:]).mean() >= 0.95
+
+
 def test_odd_rows(spark):
     # Good and bad texts are made up for the test.
     rows = [(i, f"word{i} and other text {i * 7} follows here" if i % 2 else "BUY!! " * (5 + i % 70)) for i in range(300)]
