@@ -44,13 +44,14 @@ def points_with_centroids(
     """Pair each labelled point with its own cluster's centroid coordinates.
 
     Points whose id has no centroid (such as -1) drop out. The centroid table
-    has one row per cluster.
+    has one row per cluster and goes to every task, so the points stay where
+    they are and a large cluster never meets in one task.
     """
     cs = centroids.select(
         F.col("cluster_id").cast("int").alias("cluster_id"),
         *[F.col(f).alias(c) for f, c in zip(features, centre_columns(features))],
     )
-    return labelled.join(cs, "cluster_id", "inner").select(
+    return labelled.join(F.broadcast(cs), "cluster_id", "inner").select(
         "cluster_id", *features, *centre_columns(features)
     )
 
@@ -138,7 +139,7 @@ def cut_brackets(
             ]
         ),
     )
-    j = scored.join(brackets, key)
+    j = scored.join(F.broadcast(brackets), key)
     checks = j.groupBy(key).agg(
         F.sum((ov < F.col("lo")).cast("long")).alias("n_below"),
         F.sum(((ov >= F.col("lo")) & (ov <= F.col("hi"))).cast("long")).alias("n_mid"),
@@ -167,7 +168,7 @@ def cut_brackets(
 
 def _bands(scored: DataFrame, brackets: DataFrame, key: str, value: str):
     ov = _order_value(F.col(value))
-    j = scored.join(brackets, key)
+    j = scored.join(F.broadcast(brackets), key)
     below = ~F.col("whole") & (ov < F.col("lo"))
     inside = F.col("whole") | ((ov >= F.col("lo")) & (ov <= F.col("hi")))
     return j, below, inside

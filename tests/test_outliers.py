@@ -122,6 +122,16 @@ def test_half_a_cluster_at_one_distance_is_ranked_by_all_tasks(spark, monkeypatc
     assert max(shares) < sum(shares) / 4
 
 
+def test_one_large_cluster_stays_spread_over_the_tasks(spark):
+    points = spark.range(0, 8000, 1, 8).selectExpr("1 as cluster_id", "double(id) as ly6c", "0D as cd11b", "0D as sca1")
+    centroids = spark.createDataFrame([(1, 0.0, 0.0, 0.0)], "cluster_id int, ly6c double, cd11b double, sca1 double")
+    distances = outliers.euclidean_residuals(points, centroids)
+    for df, n in ((distances, 8000), (outliers.trim_outliers(distances), 7200)):
+        shares = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(shares) == n
+        assert max(shares) <= 1000
+
+
 def test_brackets_are_proven_or_fall_back_to_the_whole_group(spark):
     rows = random_rows(7, size=(200, 400))
     b = outliers.cut_brackets(scored(spark, rows), accuracy=3).collect()
